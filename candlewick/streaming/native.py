@@ -1,0 +1,45 @@
+"""The candle job on Spark's own event-time watermark.
+
+``withWatermark("trade_time", lateness)`` with a windowed aggregation in
+append mode: Spark holds open windows in its state store, drops a trade whose
+window has already closed, and emits each window once when the watermark
+(largest trade time of earlier micro-batches minus ``lateness``) passes its
+end. With one micro-batch per trigger this equals the arrival-slice rule of
+``candlewick.streaming.candles``; under a backlog Spark's watermark moves per
+micro-batch, so results then depend on batch sizes.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from candlewick.operators.candles import OHLCV_COLUMNS, ohlcv_measures
+from candlewick.operators.decode import aggregatable_trades, conform_storage_types, decode_wire_records, is_storable
+from candlewick.plans.work import write_stamp
+from candlewick.schemas import STORAGE_DECIMAL
+from candlewick.streaming.sinks import overwrite_batch
+
+
+def windowed_candles(log_stream: DataFrame, interval: str = "5 seconds", lateness: str = "10 seconds",
+                     slide: str | None = None) -> DataFrame:
+    """Streaming candles with Spark's watermark. The watermark node sits before
+    the storability filter, so every usable trade moves it."""
+    trades = aggregatable_trades(decode_wire_records(log_stream, keep=()))
+    trades = trades.withColumn("trade_time", F.timestamp_millis("trade_time_ms")).withWatermark("trade_time", lateness)
+    trades = conform_storage_types(trades.filter(is_storable()))
+    window = F.window("trade_time", interval, slide) if slide else F.window("trade_time", interval)
+    agg = trades.groupBy(window.alias("w"), "symbol").agg(*ohlcv_measures())
+    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "symbol",
+                      *[F.col(c) for c in OHLCV_COLUMNS]).withColumn(
+        "total_volume", F.col("total_volume").try_cast(STORAGE_DECIMAL))
+
+
+def start_native_candle_stream(log_stream: DataFrame, sink_path: str, checkpoint: str, interval: str = "5 seconds",
+                               lateness: str = "10 seconds", trigger: dict | None = None):
+    """Append each closed candle once to the candles table (batch-keyed, so a
+    replayed batch is harmless); offsets and state in ``checkpoint``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overwrite_batch(batch.withColumn("processed_at", write_stamp()), sink_path, batch_id)
+
+    return (windowed_candles(log_stream, interval, lateness).writeStream.outputMode("append")
+            .foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
