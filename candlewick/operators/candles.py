@@ -82,9 +82,11 @@ def candles(trades: DataFrame, interval_s: int = 5, slide_s: int | None = None)
 
 def average_price_bars(trades: DataFrame, interval_s: int = 5) -> DataFrame:
     """Plain (not volume-weighted) mean of the non-null prices, volume and trade
-    count per symbol and window."""
+    count per symbol and window. The mean is the exact decimal sum as a double
+    divided by the count (a decimal average would round to 12 places, too
+    coarse for prices of 1e-5)."""
     grouped = assign_windows(trades, interval_s).groupBy("symbol", "ws_ms").agg(
-        F.avg("price").cast("double").alias("avg_price"),
+        (F.sum("price").cast("double") / F.count("price")).alias("avg_price"),
         F.sum("quantity").alias("total_volume"),
         F.count(F.lit(1)).alias("trade_count"))
     return _with_bounds(grouped, interval_s).select(

@@ -1,0 +1,269 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return, over views
+named after the input tables. Tests compare each job with its statement.
+
+The log decoder mirrors the permissive wire parse: payload bytes as UTF-8
+(an invalid byte becomes U+FFFD), one JSON object, each field taken only when
+its JSON type fits (integers for ids and times, numbers for price and
+quantity, a string for the symbol).
+"""
+
+# Decoded log records: partition, offset, timestamp, the six trade fields, and
+# the usability flags of complete and aggregatable trades.
+DECODED_LOG = r"""
+WITH raw AS (
+  SELECT "partition", "offset", "timestamp",
+         CASE WHEN value IS NULL THEN NULL
+              WHEN try(decode(value)) IS NOT NULL THEN decode(value)
+              ELSE replace(replace(regexp_replace(CAST(value AS VARCHAR), '\\x[89A-F][0-9A-F]', '""" + "�" + r"""', 'g'),
+                                   '\x22', '"'), '\x5C', '\') END AS txt
+  FROM trade_log),
+parsed AS (
+  SELECT *, CASE WHEN json_valid(txt) AND json_type(txt::JSON) = 'OBJECT' THEN txt::JSON END AS j FROM raw),
+decoded AS (
+  SELECT "partition", "offset", "timestamp",
+    CASE WHEN json_type(j, '$.trade_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.trade_id') AS BIGINT) END AS trade_id,
+    CASE WHEN json_type(j, '$.symbol') = 'VARCHAR' THEN json_extract_string(j, '$.symbol') END AS symbol,
+    CASE WHEN json_type(j, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.price') AS DOUBLE) END AS price,
+    CASE WHEN json_type(j, '$.quantity') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.quantity') AS DOUBLE) END AS quantity,
+    CASE WHEN json_type(j, '$.event_time_ms') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.event_time_ms') AS BIGINT) END AS event_time_ms,
+    CASE WHEN json_type(j, '$.trade_time_ms') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.trade_time_ms') AS BIGINT) END AS trade_time_ms
+  FROM parsed),
+flagged AS (
+  SELECT *,
+    coalesce(trade_id IS NOT NULL AND symbol IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL
+      AND trade_time_ms >= 946684800000 AND trade_time_ms < 4102444800000, false) AS aggregatable,
+    coalesce(trade_id IS NOT NULL AND symbol IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL
+      AND trade_time_ms >= 946684800000 AND trade_time_ms < 4102444800000
+      AND event_time_ms >= 946684800000 AND event_time_ms < 4102444800000, false) AS complete,
+    (isnan(price) OR TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(20,8)) IS NOT NULL)
+      AND (isnan(quantity) OR TRY_CAST(CAST(quantity AS VARCHAR) AS DECIMAL(20,8)) IS NOT NULL) AS storable
+  FROM decoded),
+candle_trades AS (
+  SELECT symbol, trade_id, trade_time_ms,
+         TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(20,8)) AS price,
+         TRY_CAST(CAST(quantity AS VARCHAR) AS DECIMAL(20,8)) AS quantity
+  FROM flagged WHERE aggregatable AND storable)
+"""
+
+
+def _candles_over(width_ms: int) -> str:
+    return f"""
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + {width_ms}) * 1000) AS window_end, symbol,
+       first(price ORDER BY trade_time_ms, trade_id, price NULLS FIRST) AS open_price,
+       max(price) AS high_price, min(price) AS low_price,
+       last(price ORDER BY trade_time_ms, trade_id, price NULLS FIRST) AS close_price,
+       sum(quantity) AS total_volume, count(*) AS trade_count
+FROM (SELECT *, trade_time_ms - (trade_time_ms % {width_ms}) AS ws FROM candle_trades)
+GROUP BY symbol, ws
+"""
+
+
+# OHLCV candles per symbol and epoch-aligned 5 s / 1 min / 1 h window.
+CANDLES_5S = DECODED_LOG + _candles_over(5000)
+CANDLES_1M = DECODED_LOG + _candles_over(60000)
+CANDLES_1H = DECODED_LOG + _candles_over(3600000)
+
+# 10 s candles starting every 5 s: each trade counted in its two windows.
+CANDLES_SLIDING = DECODED_LOG + """
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 10000) * 1000) AS window_end, symbol,
+       first(price ORDER BY trade_time_ms, trade_id, price NULLS FIRST) AS open_price,
+       max(price) AS high_price, min(price) AS low_price,
+       last(price ORDER BY trade_time_ms, trade_id, price NULLS FIRST) AS close_price,
+       sum(quantity) AS total_volume, count(*) AS trade_count
+FROM (SELECT t.*, t.trade_time_ms - (t.trade_time_ms % 5000) - k.k * 5000 AS ws
+      FROM candle_trades t, (VALUES (0), (1)) AS k(k))
+GROUP BY symbol, ws
+"""
+
+# Plain mean price, volume and count per symbol and 5 s window.
+AVERAGE_PRICE_BARS = DECODED_LOG + """
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end, symbol,
+       CAST(sum(price) AS DOUBLE) / count(price) AS avg_price, sum(quantity) AS total_volume, count(*) AS trade_count
+FROM (SELECT *, trade_time_ms - (trade_time_ms % 5000) AS ws FROM candle_trades)
+GROUP BY symbol, ws
+"""
+
+# One summary row per symbol over the whole log.
+SYMBOL_SESSION_SUMMARY = DECODED_LOG + """
+SELECT symbol, min(trade_time_ms) AS first_trade_ms, max(trade_time_ms) AS last_trade_ms,
+       first(price ORDER BY trade_time_ms, trade_id, price NULLS FIRST) AS open_price,
+       max(price) AS high_price, min(price) AS low_price,
+       last(price ORDER BY trade_time_ms, trade_id, price NULLS FIRST) AS close_price,
+       sum(quantity) AS total_volume, count(*) AS trade_count
+FROM candle_trades GROUP BY symbol
+"""
+
+# Decoded records, and those kept by the complete / aggregatable filters.
+DECODE_WIRE_RECORDS = DECODED_LOG + """
+SELECT "partition", "offset", trade_id, symbol, price, quantity, event_time_ms, trade_time_ms FROM decoded
+"""
+COMPLETE_TRADES = DECODED_LOG + """
+SELECT "partition", "offset", trade_id, symbol, price, quantity, event_time_ms, trade_time_ms FROM flagged WHERE complete
+"""
+AGGREGATABLE_TRADES = DECODED_LOG + """
+SELECT "partition", "offset", trade_id, symbol, price, quantity, event_time_ms, trade_time_ms FROM flagged WHERE aggregatable
+"""
+
+# Exact instants of the epoch-millisecond fields of complete trades.
+TRADE_TIMESTAMPS = DECODED_LOG + """
+SELECT "partition", "offset", event_time_ms, trade_time_ms,
+       make_timestamp(event_time_ms * 1000) AS event_time, make_timestamp(trade_time_ms * 1000) AS trade_time
+FROM flagged WHERE complete
+"""
+
+# Storage decimals of complete, storable trades.
+CONFORM_STORAGE_TYPES = DECODED_LOG + """
+SELECT "partition", "offset", TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(20,8)) AS price,
+       TRY_CAST(CAST(quantity AS VARCHAR) AS DECIMAL(20,8)) AS quantity
+FROM flagged WHERE complete AND storable
+"""
+
+# Per-partition offsets, arrival span and unusable records.
+LOG_PARTITION_SUMMARY = DECODED_LOG + """
+SELECT "partition", count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(*) AS offset_gaps,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
+       count(*) FILTER (WHERE trade_id IS NULL AND symbol IS NULL AND price IS NULL AND quantity IS NULL
+                        AND event_time_ms IS NULL AND trade_time_ms IS NULL) AS unreadable,
+       count(*) FILTER (WHERE NOT complete) AS incomplete
+FROM flagged GROUP BY "partition"
+"""
+
+# Lateness of arrival per symbol.
+LATE_ARRIVAL_PROFILE = DECODED_LOG + """
+SELECT symbol, count(*) AS records,
+       count(*) FILTER (WHERE lag_ms > 10000) AS late_10s, count(*) FILTER (WHERE lag_ms > 60000) AS late_60s,
+       count(*) FILTER (WHERE lag_ms > 600000) AS late_600s, max(lag_ms) AS max_lag_ms
+FROM (SELECT *, epoch_us("timestamp") // 1000 - trade_time_ms AS lag_ms FROM flagged WHERE aggregatable)
+GROUP BY symbol
+"""
+
+# Event time minus trade time, bucketed.
+EXCHANGE_DELAY_HISTOGRAM = DECODED_LOG + """
+SELECT symbol, CASE WHEN d < 0 THEN 'negative' WHEN d < 10 THEN '0-9' WHEN d < 50 THEN '10-49'
+                    WHEN d < 100 THEN '50-99' WHEN d < 1000 THEN '100-999' ELSE '1000+' END AS bucket,
+       count(*) AS trades
+FROM (SELECT *, event_time_ms - trade_time_ms AS d FROM flagged WHERE complete) GROUP BY ALL
+"""
+
+# Missing runs of trade ids per symbol.
+TRADE_ID_GAPS = DECODED_LOG + """
+SELECT symbol, trade_id + 1 AS gap_first, nxt - 1 AS gap_last, nxt - trade_id - 1 AS missing
+FROM (SELECT symbol, trade_id, lead(trade_id) OVER (PARTITION BY symbol ORDER BY trade_id) AS nxt
+      FROM (SELECT DISTINCT symbol, trade_id FROM flagged WHERE complete))
+WHERE nxt - trade_id > 1
+"""
+
+# Trades delivered more than once.
+DUPLICATE_WIRE_RECORDS = DECODED_LOG + """
+SELECT symbol, trade_id, count(*) AS copies,
+       count(DISTINCT (CASE WHEN isnan(price) THEN 'nan' ELSE CAST(price AS VARCHAR) END,
+                       CASE WHEN isnan(quantity) THEN 'nan' ELSE CAST(quantity AS VARCHAR) END,
+                       event_time_ms, trade_time_ms)) = 1 AS identical,
+       min("timestamp") AS first_arrival, max("timestamp") AS last_arrival
+FROM flagged WHERE complete GROUP BY symbol, trade_id HAVING count(*) >= 2
+"""
+
+# Dashboard and audit queries over the stored tables.
+LATEST_TRADES = """
+SELECT CAST(row_number() OVER (ORDER BY trade_time DESC NULLS LAST, trade_id DESC NULLS LAST, symbol ASC NULLS LAST,
+       processed_at DESC NULLS LAST, price NULLS LAST, quantity NULLS LAST, event_time_ms NULLS LAST,
+       trade_time_ms NULLS LAST, event_time NULLS LAST) AS INTEGER) AS position,
+       trade_id, symbol, price, quantity, trade_time, processed_at
+FROM trade_store
+ORDER BY position LIMIT 50
+"""
+LATEST_TRADES_FOR_SYMBOL = LATEST_TRADES.replace("FROM trade_store", "FROM trade_store WHERE symbol = 'ZELUSDX'")
+
+LATEST_CANDLES = """
+SELECT CAST(row_number() OVER (ORDER BY window_start DESC NULLS LAST, symbol ASC NULLS LAST, processed_at DESC NULLS LAST,
+       trade_count DESC NULLS LAST, window_end NULLS LAST, open_price NULLS LAST, high_price NULLS LAST,
+       low_price NULLS LAST, close_price NULLS LAST, total_volume NULLS LAST) AS INTEGER) AS position, *
+FROM kline_store
+ORDER BY position LIMIT 100
+"""
+
+TRADE_STORE_DUPLICATES = """
+SELECT symbol, trade_id, count(*) AS copies,
+       count(DISTINCT (price, quantity, event_time_ms, trade_time_ms, event_time, trade_time)) AS versions,
+       min(processed_at) AS first_processed_at, max(processed_at) AS last_processed_at
+FROM trade_store GROUP BY symbol, trade_id HAVING count(*) >= 2
+"""
+
+KLINE_STORE_CONFLICTS = """
+SELECT symbol, window_start, count(*) AS copies,
+       count(DISTINCT (window_end, open_price, high_price, low_price, close_price, total_volume, trade_count)) AS versions,
+       min(trade_count) AS min_trade_count, max(trade_count) AS max_trade_count,
+       min(processed_at) AS first_processed_at, max(processed_at) AS last_processed_at
+FROM kline_store GROUP BY symbol, window_start HAVING count(*) >= 2
+"""
+
+KLINE_STORE_COMPACTION = """
+SELECT window_start, window_end, symbol, open_price, high_price, low_price, close_price, total_volume, trade_count, processed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY trade_count DESC, processed_at DESC,
+             window_end NULLS LAST, open_price NULLS LAST, high_price NULLS LAST, low_price NULLS LAST,
+             close_price NULLS LAST, total_volume NULLS LAST) AS rn FROM kline_store)
+WHERE rn = 1
+"""
+
+TRADE_STORE_DEDUP = """
+SELECT trade_id, symbol, price, quantity, event_time_ms, trade_time_ms, event_time, trade_time, processed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_id ORDER BY processed_at, price NULLS LAST,
+             quantity NULLS LAST, event_time_ms NULLS LAST, trade_time_ms NULLS LAST, event_time NULLS LAST,
+             trade_time NULLS LAST) AS rn FROM trade_store)
+WHERE rn = 1
+"""
+
+CANDLE_GAPS = """
+SELECT symbol, ws + INTERVAL 5 SECOND AS gap_start, nxt AS gap_end,
+       CAST((epoch_us(nxt) - epoch_us(ws)) // 5000000 - 1 AS BIGINT) AS missing_windows
+FROM (SELECT symbol, ws, lead(ws) OVER (PARTITION BY symbol ORDER BY ws) AS nxt
+      FROM (SELECT DISTINCT symbol, window_start AS ws FROM kline_store))
+WHERE epoch_us(nxt) - epoch_us(ws) > 5000000
+"""
+
+CANDLES_FROM_TRADE_STORE = """
+WITH firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_id ORDER BY processed_at, price NULLS LAST,
+                 quantity NULLS LAST) AS rn FROM trade_store WHERE trade_time_ms IS NOT NULL) WHERE rn = 1)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end, symbol,
+       first(price ORDER BY trade_time_ms, trade_id, price NULLS FIRST) AS open_price,
+       max(price) AS high_price, min(price) AS low_price,
+       last(price ORDER BY trade_time_ms, trade_id, price NULLS FIRST) AS close_price,
+       sum(quantity) AS total_volume, count(*) AS trade_count
+FROM (SELECT *, trade_time_ms - (trade_time_ms % 5000) AS ws FROM firsts)
+GROUP BY symbol, ws
+"""
+
+LATEST_QUOTE_PER_SYMBOL = """
+SELECT symbol, trade_id, price, trade_time, trade_count FROM (
+  SELECT *, count(*) OVER (PARTITION BY symbol) AS trade_count,
+         row_number() OVER (PARTITION BY symbol ORDER BY trade_time DESC, trade_id DESC, processed_at DESC,
+                            price NULLS LAST, quantity NULLS LAST, event_time_ms NULLS LAST, trade_time_ms NULLS LAST,
+                            event_time NULLS LAST) AS rn
+  FROM trade_store) WHERE rn = 1
+"""
+
+FEED_RECONNECT_REPLAYS = """
+SELECT arg_min(recv_id, (received_at, recv_id)) AS first_recv_id, count(*) AS copies,
+       count(DISTINCT conn_id) AS connections,
+       CAST((epoch_us(max(received_at)) - epoch_us(min(received_at))) // 1000 AS BIGINT) AS span_ms
+FROM feed_messages GROUP BY value HAVING count(*) >= 2
+"""
+
+# Job name -> statement, for the jobs whose result SQL states exactly.
+BY_JOB = {
+    "candles_5s": CANDLES_5S, "candles_1m": CANDLES_1M, "candles_1h": CANDLES_1H,
+    "candles_sliding": CANDLES_SLIDING, "average_price_bars": AVERAGE_PRICE_BARS,
+    "symbol_session_summary": SYMBOL_SESSION_SUMMARY, "decode_wire_records": DECODE_WIRE_RECORDS,
+    "complete_trades": COMPLETE_TRADES, "aggregatable_trades": AGGREGATABLE_TRADES,
+    "trade_timestamps": TRADE_TIMESTAMPS, "conform_storage_types": CONFORM_STORAGE_TYPES,
+    "log_partition_summary": LOG_PARTITION_SUMMARY, "late_arrival_profile": LATE_ARRIVAL_PROFILE,
+    "exchange_delay_histogram": EXCHANGE_DELAY_HISTOGRAM, "trade_id_gaps": TRADE_ID_GAPS,
+    "duplicate_wire_records": DUPLICATE_WIRE_RECORDS, "latest_trades": LATEST_TRADES,
+    "latest_trades_for_symbol": LATEST_TRADES_FOR_SYMBOL, "latest_candles": LATEST_CANDLES,
+    "trade_store_duplicates": TRADE_STORE_DUPLICATES, "kline_store_conflicts": KLINE_STORE_CONFLICTS,
+    "kline_store_compaction": KLINE_STORE_COMPACTION, "trade_store_dedup": TRADE_STORE_DEDUP,
+    "candle_gaps": CANDLE_GAPS, "candles_from_trade_store": CANDLES_FROM_TRADE_STORE,
+    "latest_quote_per_symbol": LATEST_QUOTE_PER_SYMBOL, "feed_reconnect_replays": FEED_RECONNECT_REPLAYS,
+}
