@@ -1,12 +1,13 @@
 """The candle job on Spark's own event-time watermark.
 
 ``withWatermark("trade_time", lateness)`` with a windowed aggregation in
-append mode: Spark holds open windows in its state store, drops a trade whose
-window has already closed, and emits each window once when the watermark
-(largest trade time of earlier micro-batches minus ``lateness``) passes its
-end. With one micro-batch per trigger this equals the arrival-slice rule of
-``candlewick.streaming.candles``; under a backlog Spark's watermark moves per
-micro-batch, so results then depend on batch sizes.
+append mode: Spark holds open windows in its state store and emits each window
+once when the watermark (largest trade time of earlier micro-batches minus
+``lateness``) passes its end. Spark judges late input against the watermark of
+the *previous* micro-batch, one batch behind the watermark it evicts with, and
+its watermark moves per micro-batch, so under a backlog the result depends on
+how the engine batched the input. ``candlewick.streaming.candles`` applies the
+arrival-slice rule instead, which gives the same candles for any batching.
 """
 
 from pyspark.sql import DataFrame

@@ -1,0 +1,15 @@
+"""Each job with reference SQL against DuckDB over the same tables."""
+
+import pytest
+
+from candlewick.plans import queries
+from candlewick.plans.reference_sql import BY_JOB
+from tests.compare import mismatch
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job", sorted(BY_JOB))
+def test_job_matches_reference_sql(spark, data_dir, job, folder):
+    tables = f"{data_dir}/{folder}"
+    result = getattr(queries, job)(spark, tables)
+    assert mismatch(result, tables, BY_JOB[job]) is None
