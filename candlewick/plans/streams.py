@@ -80,17 +80,25 @@ def stream_kline_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def batch_report(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Per-slice outcome of a candle stream, plus the final no-data batch."""
-    slices = read_table(spark, checkpoint + "/report/slices")
-    emits = read_table(spark, checkpoint + "/report/emits")
+    """Per-slice outcome of a candle stream, plus the final no-data batch.
+
+    A slice split over two micro-batches has two report rows, and candles
+    emitted for the slice after a micro-batch are reported with that next
+    slice, so rows are summed per batch index."""
+    report = read_table(spark, checkpoint + "/report")
     progress = read_batches(spark, checkpoint + "/state/progress")
-    last = progress.orderBy(F.col("_batch").desc()).limit(1).select(
-        F.col("n_slices").alias("batch_index"), F.lit(0).cast("bigint").alias("input_records"),
-        F.lit(0).cast("bigint").alias("late_dropped"), "watermark_ms")
-    rows = slices.select("batch_index", "input_records", "late_dropped", "watermark_ms").unionByName(last)
-    written = emits.groupBy("batch_index").agg(F.sum("candles_written").cast("bigint").alias("candles_written"))
-    out = rows.join(written, "batch_index", "left").withColumn(
-        "candles_written", F.coalesce("candles_written", F.lit(0)).cast("bigint"))
+    final = progress.orderBy(F.col("_batch").desc()).limit(1).select(
+        F.col("n_slices").alias("batch_index"), F.col("watermark_ms").alias("final_watermark_ms"))
+    per_index = report.groupBy("batch_index").agg(
+        F.sum("input_records").cast("bigint").alias("input_records"),
+        F.sum("late_dropped").cast("bigint").alias("late_dropped"),
+        F.max("watermark_ms").alias("watermark_ms"),
+        F.sum("candles_written").cast("bigint").alias("candles_written"))
+    out = per_index.join(final, "batch_index", "full_outer").select(
+        "batch_index", F.coalesce("input_records", F.lit(0)).cast("bigint").alias("input_records"),
+        F.coalesce("late_dropped", F.lit(0)).cast("bigint").alias("late_dropped"),
+        F.coalesce("watermark_ms", "final_watermark_ms").alias("watermark_ms"),
+        F.coalesce("candles_written", F.lit(0)).cast("bigint").alias("candles_written"))
     return out.withColumn("outcome", F.when(F.col("candles_written") == 0, "no data").otherwise("written"))
 
 
