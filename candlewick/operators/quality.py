@@ -109,15 +109,18 @@ def price_quantiles(trades: DataFrame) -> DataFrame:
                     F.col("q")[1].alias("p50"), F.col("q")[2].alias("p99")))
 
 
-def approx_distinct_trades(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Records and an estimate of distinct trade ids per symbol and hour
-    (HyperLogLog++, capped at the record count)."""
+def approx_distinct_trades(trades: DataFrame) -> DataFrame:
+    """Records and distinct trade ids per symbol and hour.
+
+    A HyperLogLog sketch is off by one on groups of a dozen trades, more than
+    the 5 % this report promises, so the count is exact: a first aggregation
+    on (symbol, hour, trade_id) combines copies map-side and spreads evenly
+    (trade ids differ), the second counts keys per group."""
     hour = F.timestamp_millis(bucket_start_ms(F.col("trade_time_ms"), 3_600_000))
-    return (trades.groupBy("symbol", hour.alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("trade_id", rsd).alias("est"))
-        .select("symbol", "hour_start", "records",
-                F.least("est", "records").alias("distinct_trades")))
+    per_id = trades.groupBy("symbol", hour.alias("hour_start"), "trade_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_id.groupBy("symbol", "hour_start").agg(
+        F.sum("n").cast("bigint").alias("records"),
+        F.count(F.lit(1)).alias("distinct_trades"))
 
 
 def delay_bucket(delay: Column) -> Column:

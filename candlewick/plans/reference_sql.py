@@ -251,6 +251,129 @@ SELECT arg_min(recv_id, (received_at, recv_id)) AS first_recv_id, count(*) AS co
 FROM feed_messages GROUP BY value HAVING count(*) >= 2
 """
 
+# Records and exact distinct trade ids per symbol and hour.
+APPROX_DISTINCT_TRADES = DECODED_LOG + """
+SELECT symbol, make_timestamp((trade_time_ms - trade_time_ms % 3600000) * 1000) AS hour_start,
+       count(*) AS records, count(DISTINCT trade_id) AS distinct_trades
+FROM flagged WHERE complete GROUP BY ALL
+"""
+
+# 5 s, 1 min and 1 h candles in one output, tagged with the interval.
+CANDLES_MULTI_INTERVAL = (
+    DECODED_LOG + "SELECT 5 AS interval_s, * FROM (" + _candles_over(5000) + ")"
+    + " UNION ALL SELECT 60 AS interval_s, * FROM (" + _candles_over(60000) + ")"
+    + " UNION ALL SELECT 3600 AS interval_s, * FROM (" + _candles_over(3600000) + ")")
+
+# Settled 5 s candles rolled up to minutes.
+CANDLE_ROLLUP_1M = """
+WITH settled AS (""" + KLINE_STORE_COMPACTION + """)
+SELECT make_timestamp(m * 1000) AS window_start, make_timestamp((m + 60000) * 1000) AS window_end, symbol,
+       first(open_price ORDER BY window_start) AS open_price, max(high_price) AS high_price,
+       min(low_price) AS low_price, last(close_price ORDER BY window_start) AS close_price,
+       sum(total_volume) AS total_volume, sum(trade_count) AS trade_count
+FROM (SELECT *, epoch_us(window_start) // 1000 - (epoch_us(window_start) // 1000) % 60000 AS m FROM settled)
+GROUP BY symbol, m
+"""
+
+# Rule breaches of stored candles, one row per row and rule.
+KLINE_STORE_CHECK = """
+SELECT window_start, symbol, processed_at, rule FROM (
+  SELECT window_start, symbol, processed_at, 'window' AS rule FROM kline_store
+   WHERE epoch_us(window_start) % 5000000 <> 0 OR epoch_us(window_end) <> epoch_us(window_start) + 5000000
+  UNION ALL
+  SELECT window_start, symbol, processed_at, 'range' FROM kline_store
+   WHERE (low_price > high_price) IS TRUE
+      OR (open_price < low_price) IS TRUE OR (open_price > high_price) IS TRUE
+      OR (close_price < low_price) IS TRUE OR (close_price > high_price) IS TRUE
+  UNION ALL
+  SELECT window_start, symbol, processed_at, 'count' FROM kline_store WHERE trade_count IS NULL OR trade_count < 1
+  UNION ALL
+  SELECT window_start, symbol, processed_at, 'volume' FROM kline_store WHERE total_volume IS NULL OR total_volume < 0
+  UNION ALL
+  SELECT window_start, symbol, processed_at, 'missing' FROM kline_store
+   WHERE open_price IS NULL OR high_price IS NULL OR low_price IS NULL OR close_price IS NULL)
+"""
+
+# Settled candles of the hot symbol in one hour, oldest first.
+SYMBOL_CANDLES_RANGE = """
+SELECT window_start, window_end, open_price, high_price, low_price, close_price, total_volume, trade_count
+FROM (""" + KLINE_STORE_COMPACTION + """)
+WHERE symbol = 'ZELUSDX' AND window_start >= TIMESTAMP '2025-06-02 09:00:00' AND window_start < TIMESTAMP '2025-06-02 10:00:00'
+"""
+
+# The newest stored trade (one row, nulls when the table is empty).
+LATEST_QUOTE = """
+SELECT max(symbol) AS symbol, max(trade_id) AS trade_id, max(price) AS price, max(trade_time) AS trade_time
+FROM (""" + LATEST_TRADES.replace("LIMIT 50", "LIMIT 1") + """)
+"""
+
+# The newest 100 candles numbered oldest first.
+_CHART_ROWS = "(SELECT CAST(count(*) OVER () + 1 - position AS INTEGER) AS pos, * FROM (" + LATEST_CANDLES + "))"
+CANDLESTICK_SERIES = ("SELECT pos AS position, window_start, symbol, open_price, high_price, low_price, close_price FROM "
+                      + _CHART_ROWS)
+VOLUME_SERIES = "SELECT pos AS position, window_start, symbol, total_volume FROM " + _CHART_ROWS
+TRADE_COUNT_SERIES = "SELECT pos AS position, window_start, symbol, trade_count FROM " + _CHART_ROWS
+
+# Headline texts of the hot symbol.
+HEADLINE = """
+SELECT 'ZELUSDX' AS symbol,
+       coalesce(format('{:,.2f}', CAST(max(price) AS DOUBLE)), 'No Data') AS price_text,
+       coalesce(strftime(max(trade_time), '%Y-%m-%d %H:%M:%S.%f'), 'No Data') AS time_text
+FROM (""" + LATEST_TRADES_FOR_SYMBOL.replace("LIMIT 50", "LIMIT 1") + """)
+"""
+
+# The arrival-slice rule: slices of 5 s append time, each slice's watermark is
+# the largest usable trade time of earlier slices minus the delay.
+_SLICED = DECODED_LOG.rstrip() + """,
+sliced AS (SELECT *, epoch_us("timestamp") // 1000 // 5000 AS slice FROM flagged),
+per_slice AS (SELECT slice, count(*) AS input_records,
+                     max(CASE WHEN aggregatable THEN trade_time_ms END) AS smax FROM sliced GROUP BY slice),
+marks AS (SELECT slice, input_records, smax,
+                 max(smax) OVER (ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior,
+                 row_number() OVER (ORDER BY slice) - 1 AS batch_index FROM per_slice),
+judged AS (SELECT s.*, m.prior, m.batch_index, s.trade_time_ms - s.trade_time_ms % 5000 + 5000 AS wend
+           FROM sliced s JOIN marks m USING (slice) WHERE s.aggregatable AND s.storable)
+"""
+
+# Trades the 5 s candle stream drops as late.
+STREAM_LATE_TRADES = _SLICED + """
+SELECT "partition", "offset", symbol, trade_id, trade_time_ms, prior - 10000 AS watermark_ms, batch_index
+FROM judged WHERE wend <= prior - 10000
+"""
+
+# Per-slice outcome of the 5 s candle stream, plus the final no-data batch.
+STREAM_BATCH_REPORT = _SLICED + """,
+candles AS (SELECT symbol, wend FROM judged WHERE prior IS NULL OR wend > prior - 10000 GROUP BY symbol, wend),
+final AS (SELECT count(*) AS n, max(smax) - 10000 AS w FROM marks),
+emitted AS (
+  SELECT coalesce((SELECT min(m.batch_index) FROM marks m WHERE m.prior - 10000 >= c.wend), (SELECT n FROM final)) AS batch_index
+  FROM candles c WHERE c.wend <= (SELECT w FROM final)),
+rows AS (
+  SELECT batch_index, input_records, prior - 10000 AS watermark_ms FROM marks
+  UNION ALL SELECT n, 0, w FROM final)
+SELECT r.batch_index, CAST(r.input_records AS BIGINT) AS input_records,
+       CAST((SELECT count(*) FROM judged j WHERE j.batch_index = r.batch_index AND j.wend <= j.prior - 10000) AS BIGINT) AS late_dropped,
+       r.watermark_ms,
+       CAST((SELECT count(*) FROM emitted e WHERE e.batch_index = r.batch_index) AS BIGINT) AS candles_written,
+       CASE WHEN (SELECT count(*) FROM emitted e WHERE e.batch_index = r.batch_index) = 0 THEN 'no data' ELSE 'written' END AS outcome
+FROM rows r
+"""
+
+# Late drops and emitted, short and missing candles under six watermark delays.
+WATERMARK_SENSITIVITY = _SLICED + """,
+delays(d) AS (VALUES (0), (5), (10), (30), (60), (300)),
+top AS (SELECT max(smax) AS t FROM marks),
+per_window AS (
+  SELECT d.d, j.symbol, j.wend, count(*) AS n,
+         count(*) FILTER (WHERE j.prior IS NULL OR j.wend > j.prior - d.d * 1000) AS k
+  FROM judged j, delays d GROUP BY d.d, j.symbol, j.wend)
+SELECT CAST(d AS INTEGER) AS delay_s, CAST(sum(n - k) AS BIGINT) AS late_dropped,
+       CAST(count(*) FILTER (WHERE k > 0 AND wend <= (SELECT t FROM top) - d * 1000) AS BIGINT) AS candles_emitted,
+       CAST(count(*) FILTER (WHERE k > 0 AND k < n AND wend <= (SELECT t FROM top) - d * 1000) AS BIGINT) AS candles_short,
+       CAST(count(*) FILTER (WHERE k = 0 AND wend <= (SELECT t FROM top) - d * 1000) AS BIGINT) AS candles_missing
+FROM per_window GROUP BY d
+"""
+
 # Job name -> statement, for the jobs whose result SQL states exactly.
 BY_JOB = {
     "candles_5s": CANDLES_5S, "candles_1m": CANDLES_1M, "candles_1h": CANDLES_1H,
@@ -266,4 +389,11 @@ BY_JOB = {
     "kline_store_compaction": KLINE_STORE_COMPACTION, "trade_store_dedup": TRADE_STORE_DEDUP,
     "candle_gaps": CANDLE_GAPS, "candles_from_trade_store": CANDLES_FROM_TRADE_STORE,
     "latest_quote_per_symbol": LATEST_QUOTE_PER_SYMBOL, "feed_reconnect_replays": FEED_RECONNECT_REPLAYS,
+    "approx_distinct_trades": APPROX_DISTINCT_TRADES, "candles_multi_interval": CANDLES_MULTI_INTERVAL,
+    "candle_rollup_1m": CANDLE_ROLLUP_1M, "kline_store_check": KLINE_STORE_CHECK,
+    "symbol_candles_range": SYMBOL_CANDLES_RANGE, "latest_quote": LATEST_QUOTE,
+    "candlestick_series": CANDLESTICK_SERIES, "volume_series": VOLUME_SERIES,
+    "trade_count_series": TRADE_COUNT_SERIES, "headline": HEADLINE,
+    "stream_late_trades": STREAM_LATE_TRADES, "stream_batch_report": STREAM_BATCH_REPORT,
+    "watermark_sensitivity": WATERMARK_SENSITIVITY,
 }

@@ -2,7 +2,7 @@
 
 import pytest
 
-from candlewick.plans import queries
+from candlewick.plans import queries, streams
 from candlewick.plans.reference_sql import BY_JOB
 from tests.compare import mismatch
 
@@ -11,5 +11,6 @@ from tests.compare import mismatch
 @pytest.mark.parametrize("job", sorted(BY_JOB))
 def test_job_matches_reference_sql(spark, data_dir, job, folder):
     tables = f"{data_dir}/{folder}"
-    result = getattr(queries, job)(spark, tables)
+    job_fn = getattr(queries, job, None) or getattr(streams, job)
+    result = job_fn(spark, tables)
     assert mismatch(result, tables, BY_JOB[job]) is None
