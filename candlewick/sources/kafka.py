@@ -19,8 +19,9 @@ def subscribe_options(servers: str, topic: str, starting_offsets: str = "latest"
 
 def read_trade_log_stream(spark: SparkSession, servers: str, topic: str,
                           starting_offsets: str = "latest", **extra) -> DataFrame:
-    """The trade log as a stream (``maxOffsetsPerTrigger`` and other Kafka
-    options may be passed through)."""
+    """The trade log as a stream. Kafka options pass through: ``minPartitions``
+    splits topic partitions into more Spark tasks when a backlog must be
+    parsed in parallel, ``maxOffsetsPerTrigger`` bounds a micro-batch."""
     return spark.readStream.format("kafka").options(**subscribe_options(servers, topic, starting_offsets, **extra)).load()
 
 

@@ -12,14 +12,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores (a
+    small table written as one row group) over all cores before the parse-heavy
+    work. Large inputs already have many splits and are returned unchanged, so
+    no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The message log with its fixed record schema."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    return spread(spark.read.schema(LOG_SCHEMA).parquet(path))
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Raw exchange messages with their declared schema."""
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+    return spread(spark.read.schema(FEED_SCHEMA).parquet(path))
 
 
 def read_trades(spark: SparkSession, path: str) -> DataFrame:
