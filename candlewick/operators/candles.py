@@ -62,11 +62,18 @@ def ohlcv_measures() -> list[Column]:
     ]
 
 
-def _with_bounds(df: DataFrame, interval_s: int) -> DataFrame:
-    return df.select(
-        F.timestamp_millis("ws_ms").alias("window_start"),
-        F.timestamp_millis(F.col("ws_ms") + F.lit(int(interval_s * 1000))).alias("window_end"),
-        *[c for c in df.columns if c != "ws_ms"])
+def _with_bounds(df: DataFrame, interval_s) -> DataFrame:
+    """Window bounds from ``window_start``; ``interval_s`` is a number or a column."""
+    width = F.lit(int(interval_s)) if isinstance(interval_s, int) else interval_s
+    return df.withColumn("window_end", F.col("window_start") + F.make_dt_interval(secs=width))
+
+
+def _grouped(trades_with_windows: DataFrame, measures, extra_keys=()) -> DataFrame:
+    """Aggregate per (symbol, window_start[, extra keys]). Grouping on the
+    timestamp itself leaves the result hash-partitioned on the key that later
+    joins use, so a join on (symbol, window_start) needs no second shuffle."""
+    start = F.timestamp_millis("ws_ms").alias("window_start")
+    return trades_with_windows.groupBy("symbol", start, *extra_keys).agg(*measures)
 
 
 def candles(trades: DataFrame, interval_s: int = 5, slide_s: int | None = None) -> DataFrame:
@@ -75,7 +82,7 @@ def candles(trades: DataFrame, interval_s: int = 5, slide_s: int | None = None)
     Columns: window_start, window_end, symbol, open_price, high_price,
     low_price, close_price, total_volume (exact DECIMAL sum), trade_count.
     """
-    grouped = assign_windows(trades, interval_s, slide_s).groupBy("symbol", "ws_ms").agg(*ohlcv_measures())
+    grouped = _grouped(assign_windows(trades, interval_s, slide_s), ohlcv_measures())
     return _with_bounds(grouped, interval_s).select(
         "window_start", "window_end", "symbol", *OHLCV_COLUMNS)
 
@@ -85,10 +92,10 @@ def average_price_bars(trades: DataFrame, interval_s: int = 5) -> DataFrame:
     count per symbol and window. The mean is the exact decimal sum as a double
     divided by the count (a decimal average would round to 12 places, too
     coarse for prices of 1e-5)."""
-    grouped = assign_windows(trades, interval_s).groupBy("symbol", "ws_ms").agg(
+    grouped = _grouped(assign_windows(trades, interval_s), [
         (F.sum("price").cast("double") / F.count("price")).alias("avg_price"),
         F.sum("quantity").alias("total_volume"),
-        F.count(F.lit(1)).alias("trade_count"))
+        F.count(F.lit(1)).alias("trade_count")])
     return _with_bounds(grouped, interval_s).select(
         "window_start", "window_end", "symbol", "avg_price", "total_volume", "trade_count")
 
@@ -98,30 +105,30 @@ def roll_up(candles_df: DataFrame, interval_s: int) -> DataFrame:
     close of the latest, extremes of the extremes, sums of volume and count.
     The coarse interval must be a whole multiple of the fine one."""
     ws_ms = bucket_start_ms(F.unix_millis("window_start"), int(interval_s * 1000))
-    grouped = candles_df.withColumn("ws_ms", ws_ms).groupBy("symbol", "ws_ms").agg(
-        F.min_by("open_price", "window_start").alias("open_price"),
+    grouped = candles_df.withColumn("ws_ms", ws_ms).withColumnRenamed("window_start", "fine_start")
+    grouped = _grouped(grouped, [
+        F.min_by("open_price", "fine_start").alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
-        F.max_by("close_price", "window_start").alias("close_price"),
+        F.max_by("close_price", "fine_start").alias("close_price"),
         F.sum("total_volume").cast("decimal(30,8)").alias("total_volume"),
-        F.sum("trade_count").cast("bigint").alias("trade_count"))
+        F.sum("trade_count").cast("bigint").alias("trade_count")])
     return _with_bounds(grouped, interval_s).select(
         "window_start", "window_end", "symbol", *OHLCV_COLUMNS)
 
 
 def multi_interval_candles(trades: DataFrame, intervals_s=(5, 60, 3600)) -> DataFrame:
-    """Candles at several intervals from one pass over the trades: the finest
-    candles are aggregated from trades, coarser ones rolled up from them.
-    Tagged with ``interval_s``."""
-    base_s = intervals_s[0]
-    base = candles(trades, base_s)
-    parts = [base.select(F.lit(base_s).cast("int").alias("interval_s"), "*")]
-    for width in intervals_s[1:]:
-        parts.append(roll_up(base, width).select(F.lit(width).cast("int").alias("interval_s"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("total_volume", F.col("total_volume").cast("decimal(30,8)"))
+    """Candles at several intervals from one pass over the trades: each trade
+    is paired with its window at every interval and one aggregation, keyed by
+    (symbol, interval, window), computes them all. Tagged with ``interval_s``."""
+    ttm = F.col("trade_time_ms")
+    pairs = F.array(*[F.struct(F.lit(int(w)).alias("interval_s"),
+                               bucket_start_ms(ttm, int(w) * 1000).alias("ws_ms")) for w in intervals_s])
+    tagged = trades.withColumn("_w", F.explode(pairs)).select("*", "_w.interval_s", "_w.ws_ms").drop("_w")
+    grouped = _grouped(tagged, ohlcv_measures(), extra_keys=("interval_s",))
+    out = _with_bounds(grouped, F.col("interval_s"))
+    return out.select(F.col("interval_s").cast("int"), "window_start", "window_end", "symbol",
+                      *OHLCV_COLUMNS).withColumn("total_volume", F.col("total_volume").cast("decimal(30,8)"))
 
 
 def session_summary(trades: DataFrame) -> DataFrame:
