@@ -17,8 +17,8 @@ from candlewick.functions.wire import encode_wire
 from candlewick.operators import decode as dec
 from candlewick.operators.normalize import read_messages
 from candlewick.plans.work import write_stamp
-from candlewick.schemas import STORED_TRADE_COLUMNS, TRADE_FIELDS
-from candlewick.streaming.sinks import overwrite_batch, read_versions_before
+from candlewick.schemas import STORED_TRADE_COLUMNS
+from candlewick.streaming.sinks import overwrite_batch
 
 log = logging.getLogger(__name__)
 
@@ -57,61 +57,58 @@ class CleaningBatchWriter:
         tagged.unpersist()
 
 
+def first_copies(log_stream: DataFrame) -> DataFrame:
+    """Per trade (symbol, trade_id): the earliest-arriving clean copy
+    (timestamp, partition, offset) and the batch times the key was first and
+    last seen. As a streaming aggregation in update mode, Spark keeps one
+    entry per trade in its state store and each batch touches only its own
+    keys, so the cost of a batch does not grow with the trades already
+    stored."""
+    decoded = dec.decode_wire_records(log_stream, keep=("partition", "offset", "timestamp"))
+    clean = dec.trade_timestamps(dec.conform_storage_types(dec.complete_trades(decoded)))
+    body = [c for c in STORED_TRADE_COLUMNS if c not in ("symbol", "trade_id", "processed_at")]
+    clean = clean.withColumn("_seen", F.current_timestamp())
+    return clean.groupBy("symbol", "trade_id").agg(
+        F.min_by(F.struct(*body), F.struct("timestamp", "partition", "offset")).alias("first"),
+        F.min("_seen").alias("first_seen"),
+        F.max("_seen").alias("last_seen"))
+
+
 class FirstCopyBatchWriter:
-    """Cleaning that stores each trade (symbol, trade_id) once: within a batch
-    the earliest-arriving copy (timestamp, partition, offset) wins, and keys
-    already stored by earlier batches are skipped. The stored keys are read
-    from the trades table itself (earlier batch partitions only), so a replay
-    sees exactly what the first attempt saw."""
+    """Appends the trades first seen in this batch (their earliest copy); keys
+    seen in earlier batches are already stored and are skipped."""
 
-    def __init__(self, trades_path: str, checkpoint: str):
+    def __init__(self, trades_path: str):
         self.trades_path = trades_path
-        self.root = checkpoint.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = dec.decode_wire_records(batch, keep=("partition", "offset", "timestamp"))
-        clean = self._clean_with_arrival(decoded)
-        body = [c for c in STORED_TRADE_COLUMNS if c not in ("symbol", "trade_id")]
-        first = (clean.groupBy("symbol", "trade_id")
-                 .agg(F.min_by(F.struct(*body), F.struct("timestamp", "partition", "offset")).alias("k"))
-                 .select("symbol", "trade_id", *[F.col("k." + c).alias(c) for c in body]))
-        stored = read_versions_before(spark, self.trades_path, batch_id)
-        if stored is not None:
-            first = first.join(stored.select("symbol", "trade_id"), ["symbol", "trade_id"], "left_anti")
-        overwrite_batch(first.select(*STORED_TRADE_COLUMNS), self.trades_path, batch_id)
-
-    @staticmethod
-    def _clean_with_arrival(decoded: DataFrame) -> DataFrame:
-        trades = dec.trade_timestamps(dec.conform_storage_types(dec.complete_trades(decoded)))
-        return dec.with_processed_at(trades, write_stamp())
+        new = batch.filter(F.col("first_seen") == F.col("last_seen"))
+        rows = new.select("symbol", "trade_id", "first.*").withColumn("processed_at", write_stamp())
+        overwrite_batch(rows.select(*STORED_TRADE_COLUMNS), self.trades_path, batch_id)
+
+
+def latest_quotes(log_stream: DataFrame) -> DataFrame:
+    """Per symbol: the clean trade with the largest (trade_time_ms, trade_id),
+    ties to the last arrival. A streaming aggregation in update mode: Spark
+    keeps one entry per symbol in its state store and emits the symbols each
+    batch touched."""
+    decoded = dec.decode_wire_records(log_stream, keep=("partition", "offset", "timestamp"))
+    trades = dec.conform_storage_types(dec.complete_trades(decoded))
+    rank = F.struct("trade_time_ms", "trade_id", "timestamp", "partition", "offset")
+    return (trades.groupBy("symbol").agg(F.max_by(F.struct("trade_id", "price", "trade_time_ms"), rank).alias("w"))
+            .select("symbol", "w.trade_id", "w.price", "w.trade_time_ms"))
 
 
 class LatestQuoteBatchWriter:
-    """Live latest price per symbol: the trade with the largest
-    (trade_time_ms, trade_id), ties to the last arrival. Each batch writes the
-    new winner of every symbol it changed; the current table is, per symbol,
-    the row of the latest batch that wrote it (see ``read_latest_quotes``)."""
+    """Upserts the symbols a batch changed: each batch writes its symbols' new
+    rows into its own partition, and the current table holds, per symbol, the
+    row of the latest batch that wrote it (``read_latest_quotes``)."""
 
     def __init__(self, table_path: str):
         self.table_path = table_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = dec.decode_wire_records(batch, keep=("partition", "offset", "timestamp"))
-        trades = dec.conform_storage_types(dec.complete_trades(decoded))
-        rank = F.struct("trade_time_ms", "trade_id", "timestamp", "partition", "offset")
-        winners = trades.groupBy("symbol").agg(F.max_by(F.struct("trade_id", "price", "trade_time_ms", "timestamp",
-                                                                 "partition", "offset"), rank).alias("w"))
-        winners = winners.select("symbol", "w.*")
-        held = read_versions_before(spark, self.table_path, batch_id)
-        if held is not None:
-            current = _latest_version(held)
-            winners = winners.unionByName(current.join(winners.select("symbol"), "symbol", "left_semi"))
-            winners = winners.groupBy("symbol").agg(F.max_by(F.struct("trade_id", "price", "trade_time_ms", "timestamp",
-                                                                      "partition", "offset"), rank).alias("w")).select(
-                "symbol", "w.*")
-        overwrite_batch(winners, self.table_path, batch_id)
+        overwrite_batch(batch, self.table_path, batch_id)
 
 
 def _latest_version(held: DataFrame) -> DataFrame:
@@ -160,11 +157,23 @@ def start_cleaning(source: DataFrame, trades_path: str, checkpoint: str, trigger
 
 
 def start_first_copy_cleaning(source: DataFrame, trades_path: str, checkpoint: str, trigger: dict | None = None):
-    return start(source, FirstCopyBatchWriter(trades_path, checkpoint), checkpoint, trigger, "dedup_trades")
+    """Cleaning that stores each trade once (first arrival), with the seen keys
+    in the state store under ``checkpoint``."""
+    writer = (first_copies(source).writeStream.outputMode("update")
+              .foreachBatch(FirstCopyBatchWriter(trades_path))
+              .option("checkpointLocation", f"{checkpoint.rstrip('/')}/offsets").queryName("dedup_trades"))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
 
 
 def start_latest_quotes(source: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
-    return start(source, LatestQuoteBatchWriter(table_path), checkpoint, trigger, "latest_quotes")
+    writer = (latest_quotes(source).writeStream.outputMode("update")
+              .foreachBatch(LatestQuoteBatchWriter(table_path))
+              .option("checkpointLocation", f"{checkpoint.rstrip('/')}/offsets").queryName("latest_quotes"))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
 
 
 def start_feed_producer(source: DataFrame, log_folder: str, checkpoint: str, trigger: dict | None = None):

@@ -190,3 +190,37 @@ def test_stream_matches_a_brute_force_reading(spark, data_dir):
     log = read_log(spark, f"{data_dir}/sf0.001/trade_log.parquet")
     sens = {r["delay_s"]: r for r in watermark_sensitivity(log).collect()}
     assert sens[10]["late_dropped"] == len(expected_late) and sens[10]["candles_emitted"] == len(expected)
+
+
+def test_first_copy_stream_across_batches_and_restart(spark, scratch):
+    from candlewick.schemas import LOG_SCHEMA
+    src = scratch + "/src"
+
+    def drop(payloads, arrivals, first_offset):
+        spark.createDataFrame(log_rows(payloads, arrivals, first_offset=first_offset), LOG_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(src)
+
+    def run():
+        cleaning.start_first_copy_cleaning(streams.log_stream(spark, src, 1), scratch + "/trades", scratch + "/ck",
+                                           DRAIN).awaitTermination()
+
+    drop([wire(1, "A", 10.0, 1.0, B), wire(1, "A", 11.0, 1.0, B)], [B + 100, B + 200], 0)
+    run()
+    drop([wire(1, "A", 12.0, 1.0, B), wire(2, "A", 20.0, 1.0, B + 10)], [B + 300, B + 400], 10)
+    run()
+    rows = sorted((r["trade_id"], float(r["price"])) for r in read_table(spark, scratch + "/trades").collect())
+    assert rows == [(1, 10.0), (2, 20.0)]
+
+
+def test_latest_quote_stream_across_batches(spark, scratch):
+    from candlewick.schemas import LOG_SCHEMA
+    src = scratch + "/src"
+    for k, payloads in enumerate([[wire(5, "A", 10.0, 1.0, B + 100), wire(1, "B", 1.0, 1.0, B)],
+                                  [wire(4, "A", 9.0, 1.0, B + 50), wire(2, "B", 2.0, 1.0, B + 1)]]):
+        spark.createDataFrame(log_rows(payloads, [B + 1000 * (k + 1)] * 2, first_offset=10 * k), LOG_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(src)
+    cleaning.start_latest_quotes(streams.log_stream(spark, src, 1), scratch + "/q", scratch + "/ck",
+                                 DRAIN).awaitTermination()
+    got = sorted((r["symbol"], r["trade_id"], float(r["price"])) for r in
+                 cleaning.read_latest_quotes(spark, scratch + "/q").collect())
+    assert got == [("A", 5, 10.0), ("B", 2, 2.0)]
