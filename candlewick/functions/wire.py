@@ -24,7 +24,7 @@ def _bare_non_finite(json_text: Column) -> Column:
         json_text, r'"(price|quantity)":"(NaN|Infinity|-Infinity)"', "\"$1\":$2")
 
 
-def encode_wire(df_or_cols=None) -> Column:
+def encode_wire() -> Column:
     """JSON text of the six trade fields of the current row (nulls kept as null)."""
     payload = F.to_json(F.struct(*[F.col(c) for c in TRADE_FIELDS]), {"ignoreNullFields": "false"})
     return _bare_non_finite(payload)

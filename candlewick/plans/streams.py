@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlewick.plans.work import run_folder, use_utc
 from candlewick.schemas import FEED_SCHEMA, LOG_SCHEMA
-from candlewick.streaming import cleaning
+from candlewick.streaming import cleaning, fanout
 from candlewick.streaming.candles import CandleSpec, start_candle_stream
 from candlewick.sources.logfolder import read_log_folder
 from candlewick.streaming.sinks import read_batches, read_table
@@ -147,18 +147,9 @@ def fan_out(spark: SparkSession, source_glob: str, run: str) -> DataFrame:
     """Start the cleaning and candle streams together on one log, each with its
     own checkpoint and sink, wait until both have drained it, and reconcile
     per symbol what each stored."""
-    clean_q = cleaning.start_cleaning(log_stream(spark, source_glob), run + "/trades", run + "/clean_ck", DRAIN)
-    candle_q = start_candle_stream(log_stream(spark, source_glob), run + "/candles", run + "/candle_ck",
-                                   CandleSpec(), DRAIN)
-    pending = {clean_q.id: clean_q, candle_q.id: candle_q}
-    while pending:
-        spark.streams.awaitAnyTermination()
-        for qid, q in list(pending.items()):
-            if not q.isActive:
-                if q.exception() is not None:
-                    raise q.exception()
-                del pending[qid]
-        spark.streams.resetTerminated()
+    started = fanout.start_all(lambda: log_stream(spark, source_glob), run + "/trades", run + "/candles",
+                               run + "/checkpoints", CandleSpec(), DRAIN)
+    fanout.await_all(spark, started)
     stored = read_table(spark, run + "/trades").groupBy("symbol").agg(F.count(F.lit(1)).alias("stored_trades"))
     emitted = read_table(spark, run + "/candles").groupBy("symbol").agg(
         F.sum("trade_count").cast("bigint").alias("candle_trades"))

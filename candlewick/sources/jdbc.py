@@ -36,3 +36,14 @@ def append(df: DataFrame, url: str, table: str, properties: dict | None = None,
 
 def read_table(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
     return spark.read.format("jdbc").options(**_options(url, table, properties)).load()
+
+
+def batch_appender(url: str, table: str, properties: dict | None = None, batchsize: int = 1000,
+                   num_partitions: int | None = None):
+    """A ``foreachBatch`` body that appends each non-empty micro-batch to a JDBC
+    table. Plain inserts are at-least-once: a batch replayed after a failure is
+    inserted again, which the settling jobs (compaction, de-duplication) undo."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            append(batch, url, table, properties, batchsize, num_partitions)
+    return write

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.schemas import (CANDLE_COLUMNS, CANDLE_SCHEMA, FEED_SCHEMA, LOG_SCHEMA,
+from candlewick.schemas import (CANDLE_COLUMNS, CANDLE_SCHEMA, FEED_SCHEMA, LOG_SCHEMA, PRICE_BAR_SCHEMA,
                                 STORED_TRADE_COLUMNS, STORED_TRADE_SCHEMA)
 
 
@@ -58,3 +58,14 @@ def append(df: DataFrame, path: str, partition_by=None) -> None:
 
 def stamp_literal(ts) -> "F.Column":
     return F.lit(ts).cast("timestamp")
+
+
+def ensure_serving_tables(spark: SparkSession, folder: str) -> dict:
+    """Create the trades, candles and price-bars tables under ``folder`` if
+    they are missing (existing tables are left alone); returns their paths."""
+    schemas = {"trades": STORED_TRADE_SCHEMA, "candles": CANDLE_SCHEMA, "price_bars": PRICE_BAR_SCHEMA}
+    paths = {}
+    for name, schema in schemas.items():
+        paths[name] = table_path(folder, name)
+        ensure_table(spark, paths[name], schema)
+    return paths

@@ -4,7 +4,6 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from candlewick.plans import streams
 from candlewick.streaming import cleaning
