@@ -4,6 +4,8 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from candlewick.plans import streams
 from candlewick.streaming import cleaning
@@ -223,3 +225,33 @@ def test_latest_quote_stream_across_batches(spark, scratch):
     got = sorted((r["symbol"], r["trade_id"], float(r["price"])) for r in
                  cleaning.read_latest_quotes(spark, scratch + "/q").collect())
     assert got == [("A", 5, 10.0), ("B", 2, 2.0)]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_any_batching_gives_the_same_candles(spark, scratch, data_dir, seed):
+    """Cut the arrival-ordered log at random records (also inside a 5 s slice)
+    into micro-batches: candles, late trades and the per-slice report must
+    equal those of a single micro-batch."""
+    import random
+    from pyspark.sql import Window
+    log = read_log(spark, f"{data_dir}/sf0.001/trade_log.parquet")
+    ordered = log.withColumn("_i", F.row_number().over(Window.orderBy("timestamp", "partition", "offset")))
+    n = log.count()
+    rng = random.Random(seed)
+    cuts = sorted(rng.sample(range(2, n), 5)) + [n + 1]
+    lo = 1
+    for hi in cuts:
+        ordered.filter((F.col("_i") >= lo) & (F.col("_i") < hi)).drop("_i").coalesce(1).write.mode("append").parquet(
+            scratch + "/src")
+        lo = hi
+    run_engine(spark, scratch + "/src", scratch, files_per_batch=1)
+    split = read_table(spark, scratch + "/sink").drop("processed_at")
+    whole = streams.stream_candles_5s(spark, f"{data_dir}/sf0.001").drop("processed_at")
+    assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+    late_split = read_table(spark, scratch + "/ck/late").select("partition", "offset", "watermark_ms", "batch_index")
+    late_whole = streams.stream_late_trades(spark, f"{data_dir}/sf0.001").select(
+        "partition", "offset", "watermark_ms", "batch_index")
+    assert late_split.exceptAll(late_whole).count() == 0 and late_whole.exceptAll(late_split).count() == 0
+    rep_split = streams.batch_report(spark, scratch + "/ck")
+    rep_whole = streams.stream_batch_report(spark, f"{data_dir}/sf0.001")
+    assert rep_split.exceptAll(rep_whole).count() == 0 and rep_whole.exceptAll(rep_split).count() == 0
