@@ -17,6 +17,8 @@ from candlewick.sources.logfolder import read_log_folder
 from candlewick.streaming.sinks import read_batches, read_table
 
 DRAIN = {"availableNow": True}
+# Replays of stored files: one file may be one large micro-batch.
+REPLAY = CandleSpec(spread=True)
 
 
 def log_stream(spark: SparkSession, path_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,23 +62,23 @@ def _candle_query(spark, tables, name, spec):
 
 
 def stream_candles_5s(spark: SparkSession, tables: str) -> DataFrame:
-    return _candle_query(spark, tables, "stream_candles_5s", CandleSpec())
+    return _candle_query(spark, tables, "stream_candles_5s", CandleSpec(spread=True))
 
 
 def stream_candles_1m(spark: SparkSession, tables: str) -> DataFrame:
-    return _candle_query(spark, tables, "stream_candles_1m", CandleSpec(interval_s=60))
+    return _candle_query(spark, tables, "stream_candles_1m", CandleSpec(interval_s=60, spread=True))
 
 
 def stream_candles_sliding(spark: SparkSession, tables: str) -> DataFrame:
-    return _candle_query(spark, tables, "stream_candles_sliding", CandleSpec(interval_s=10, slide_s=5))
+    return _candle_query(spark, tables, "stream_candles_sliding", CandleSpec(interval_s=10, slide_s=5, spread=True))
 
 
 def stream_average_price_bars(spark: SparkSession, tables: str) -> DataFrame:
-    return _candle_query(spark, tables, "stream_price_bars", CandleSpec(measures="average"))
+    return _candle_query(spark, tables, "stream_price_bars", CandleSpec(measures="average", spread=True))
 
 
 def stream_kline_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    return _candle_query(spark, tables, "stream_kline_upsert", CandleSpec(mode="upsert"))
+    return _candle_query(spark, tables, "stream_kline_upsert", CandleSpec(mode="upsert", spread=True))
 
 
 def batch_report(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -85,10 +87,10 @@ def batch_report(spark: SparkSession, checkpoint: str) -> DataFrame:
     A slice split over two micro-batches has two report rows, and candles
     emitted for the slice after a micro-batch are reported with that next
     slice, so rows are summed per batch index."""
-    report = read_table(spark, checkpoint + "/report")
-    progress = read_batches(spark, checkpoint + "/state/progress")
-    final = progress.orderBy(F.col("_batch").desc()).limit(1).select(
-        F.col("n_slices").alias("batch_index"), F.col("watermark_ms").alias("final_watermark_ms"))
+    ledger = read_batches(spark, checkpoint + "/report")
+    report = ledger.filter(F.col("n_slices").isNull())
+    final = ledger.filter(F.col("n_slices").isNotNull()).orderBy(F.col("_batch").desc()).limit(1).select(
+        F.col("n_slices").alias("batch_index"), F.col("next_watermark_ms").alias("final_watermark_ms"))
     per_index = report.groupBy("batch_index").agg(
         F.sum("input_records").cast("bigint").alias("input_records"),
         F.sum("late_dropped").cast("bigint").alias("late_dropped"),
@@ -104,13 +106,13 @@ def batch_report(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def stream_batch_report(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "stream_batch_report")
-    run_candles(spark, log_stream(spark, table_glob(tables, "trade_log")), run, CandleSpec())
+    run_candles(spark, log_stream(spark, table_glob(tables, "trade_log")), run, REPLAY)
     return batch_report(spark, run + "/checkpoint")
 
 
 def stream_late_trades(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "stream_late_trades")
-    run_candles(spark, log_stream(spark, table_glob(tables, "trade_log")), run, CandleSpec())
+    run_candles(spark, log_stream(spark, table_glob(tables, "trade_log")), run, REPLAY)
     return read_table(spark, run + "/checkpoint/late").select(
         "partition", "offset", "symbol", "trade_id", "trade_time_ms", "watermark_ms", "batch_index")
 
@@ -118,7 +120,7 @@ def stream_late_trades(spark: SparkSession, tables: str) -> DataFrame:
 def stream_clean_trades(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "stream_clean_trades")
     cleaning.start_cleaning(log_stream(spark, table_glob(tables, "trade_log")), run + "/trades",
-                            run + "/checkpoint", DRAIN).awaitTermination()
+                            run + "/checkpoint", DRAIN, spread_batches=True).awaitTermination()
     return read_table(spark, run + "/trades")
 
 
@@ -148,7 +150,7 @@ def fan_out(spark: SparkSession, source_glob: str, run: str) -> DataFrame:
     own checkpoint and sink, wait until both have drained it, and reconcile
     per symbol what each stored."""
     started = fanout.start_all(lambda: log_stream(spark, source_glob), run + "/trades", run + "/candles",
-                               run + "/checkpoints", CandleSpec(), DRAIN)
+                               run + "/checkpoints", REPLAY, DRAIN, spread_batches=True)
     fanout.await_all(spark, started)
     stored = read_table(spark, run + "/trades").groupBy("symbol").agg(F.count(F.lit(1)).alias("stored_trades"))
     emitted = read_table(spark, run + "/candles").groupBy("symbol").agg(

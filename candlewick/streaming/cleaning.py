@@ -18,6 +18,7 @@ from candlewick.operators import decode as dec
 from candlewick.operators.normalize import read_messages
 from candlewick.plans.work import write_stamp
 from candlewick.schemas import STORED_TRADE_COLUMNS
+from candlewick.sources.tables import spread
 from candlewick.streaming.sinks import overwrite_batch
 
 log = logging.getLogger(__name__)
@@ -30,13 +31,15 @@ class CleaningBatchWriter:
     read, trades written, or no data) goes to ``<checkpoint>/report``. An empty
     batch writes nothing but its report row."""
 
-    def __init__(self, trades_path: str, checkpoint: str):
+    def __init__(self, trades_path: str, checkpoint: str, spread_batches: bool = False):
         self.trades_path = trades_path
         self.root = checkpoint.rstrip("/")
+        self.spread_batches = spread_batches
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = dec.decode_wire_records(batch, keep=("partition", "offset", "value"))
+        source = spread(batch) if self.spread_batches else batch
+        decoded = dec.decode_wire_records(source, keep=("partition", "offset", "value"))
         reason = F.coalesce(dec.quarantine_reason(), F.when(~dec.is_storable(), F.lit("unstorable")))
         tagged = (decoded.withColumn("reason", reason)
                   .withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
@@ -152,8 +155,12 @@ def start(source: DataFrame, body, checkpoint: str, trigger: dict | None = None,
     return writer.start()
 
 
-def start_cleaning(source: DataFrame, trades_path: str, checkpoint: str, trigger: dict | None = None):
-    return start(source, CleaningBatchWriter(trades_path, checkpoint), checkpoint, trigger, "clean_trades")
+def start_cleaning(source: DataFrame, trades_path: str, checkpoint: str, trigger: dict | None = None,
+                   spread_batches: bool = False):
+    """The cleaning job; ``spread_batches`` spreads large micro-batches (file
+    replays) over all cores before parsing."""
+    return start(source, CleaningBatchWriter(trades_path, checkpoint, spread_batches), checkpoint, trigger,
+                 "clean_trades")
 
 
 def start_first_copy_cleaning(source: DataFrame, trades_path: str, checkpoint: str, trigger: dict | None = None):
