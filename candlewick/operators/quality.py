@@ -179,3 +179,19 @@ def feed_replays(feed: DataFrame) -> DataFrame:
         span.cast("bigint").alias("span_ms"))
         .filter(F.col("copies") >= 2)
         .select("first_recv_id", "copies", "connections", "span_ms"))
+
+
+def candle_emit_delay(candles: DataFrame) -> DataFrame:
+    """How long after its window closed each stored candle was written
+    (processed_at minus window_end), per symbol: candles, approximate median
+    and 99th percentile in ms, the largest delay, and candles written more
+    than a minute after their window closed. Monitors the candle job's
+    latency and finds late emissions (replays, restarts, backlogs)."""
+    delay = F.unix_micros("processed_at") - F.unix_micros("window_end")
+    delay_ms = F.floor(delay / 1000).cast("bigint")
+    q = F.percentile_approx(delay_ms, [0.5, 0.99], QUANTILE_ACCURACY)
+    return (candles.withColumn("delay_ms", delay_ms).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("candles"), q.alias("q"), F.max("delay_ms").alias("max_delay_ms"),
+        F.count_if(F.col("delay_ms") > 60_000).alias("late_60s"))
+        .select("symbol", "candles", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p99_ms"),
+                "max_delay_ms", "late_60s"))

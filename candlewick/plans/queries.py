@@ -124,6 +124,10 @@ def candle_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return qa.candle_gaps(_candles(spark, tables))
 
 
+def candle_emit_delay(spark: SparkSession, tables: str) -> DataFrame:
+    return qa.candle_emit_delay(_candles(spark, tables))
+
+
 def trade_store_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.dedup_job(spark, _trades(spark, tables), run_folder(spark, "dedup") + "/trades")
 

@@ -374,6 +374,14 @@ SELECT CAST(d AS INTEGER) AS delay_s, CAST(sum(n - k) AS BIGINT) AS late_dropped
 FROM per_window GROUP BY d
 """
 
+# Candle counts, largest delay and late emissions per symbol (the medians are
+# approximate, so only the exact columns are stated).
+CANDLE_EMIT_DELAY_EXACT = """
+SELECT symbol, count(*) AS candles, max(d) AS max_delay_ms, count(*) FILTER (WHERE d > 60000) AS late_60s
+FROM (SELECT *, CAST(floor((epoch_us(processed_at) - epoch_us(window_end)) / 1000.0) AS BIGINT) AS d FROM kline_store)
+GROUP BY symbol
+"""
+
 # Job name -> statement, for the jobs whose result SQL states exactly.
 BY_JOB = {
     "candles_5s": CANDLES_5S, "candles_1m": CANDLES_1M, "candles_1h": CANDLES_1H,

@@ -157,3 +157,13 @@ def test_gaps_within_and_across_id_ranges(spark):
     ids = spark.createDataFrame([("A", i) for i in (1, 2, 5, 9, 10, 30, 31, 33)], "symbol string, trade_id bigint")
     got = sorted((r["gap_first"], r["gap_last"], r["missing"]) for r in id_gaps(ids, range_width=8).collect())
     assert got == [(3, 4, 2), (6, 8, 3), (11, 29, 19), (32, 32, 1)]
+
+
+def test_candle_emit_delay(spark, data_dir):
+    from candlewick.plans.reference_sql import CANDLE_EMIT_DELAY_EXACT
+    from tests.compare import mismatch
+    tables = f"{data_dir}/odd"
+    got = queries.candle_emit_delay(spark, tables)
+    assert mismatch(got, tables, CANDLE_EMIT_DELAY_EXACT) is None
+    r = got.orderBy(F.col("candles").desc()).first()
+    assert r["p50_ms"] <= r["p99_ms"] <= r["max_delay_ms"]
