@@ -3,18 +3,46 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlewick.schemas import TRADE_FIELDS, TRADE_SCHEMA
+from candlewick.schemas import TRADE_FIELDS
+
+
+# Parse schema of a wire payload: ids and times must be JSON integers; the
+# symbol, price and quantity are kept as VARIANT so their JSON type can be
+# checked (a quoted number is not a number, a number is not a symbol).
+WIRE_PARSE_SCHEMA = ("trade_id BIGINT, symbol VARIANT, price VARIANT, quantity VARIANT, "
+                     "event_time_ms BIGINT, trade_time_ms BIGINT")
+NUMERIC_JSON_TYPES = ("BIGINT", "DOUBLE")
 
 
 def parse_wire(value: Column) -> Column:
-    """Parse a binary or string wire payload into a struct of the six trade fields.
+    """Parse a binary or string wire payload into a struct of the six trade
+    fields (symbol, price and quantity still as VARIANT; see ``typed_wire``).
 
     Permissive: a missing key, a JSON null or a value of the wrong JSON type
     gives a null field; an unparseable payload gives all six fields null.
     The bytes are read as UTF-8 with invalid sequences replaced, so a bad byte
     inside the symbol does not void the record.
     """
-    return F.from_json(value.cast("string"), TRADE_SCHEMA)
+    return F.from_json(value.cast("string"), WIRE_PARSE_SCHEMA)
+
+
+def _json_number(v: Column) -> Column:
+    t = F.schema_of_variant(v)
+    numeric = t.isin(*NUMERIC_JSON_TYPES) | t.startswith("DECIMAL")
+    return F.when(numeric, F.try_variant_get(v, "$", "double"))
+
+
+def _json_string(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+
+
+def typed_wire() -> dict:
+    """Typed trade fields from the parsed columns: the symbol only when it is
+    a JSON string, price and quantity only when they are JSON numbers (the bare
+    token NaN included)."""
+    return {"symbol": _json_string(F.col("symbol")),
+            "price": _json_number(F.col("price")),
+            "quantity": _json_number(F.col("quantity"))}
 
 
 def _bare_non_finite(json_text: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.numeric import storable, to_storage_decimal
 from candlewick.functions.timecols import plausible_ms
-from candlewick.functions.wire import encode_wire, parse_wire
+from candlewick.functions.wire import encode_wire, parse_wire, typed_wire
 from candlewick.schemas import TRADE_FIELDS
 
 RECORD_ID = ["partition", "offset"]
@@ -25,7 +25,8 @@ def decode_wire_records(log: DataFrame, keep=("partition", "offset")) -> DataFra
     array turns the parsed struct into columns without letting the optimizer
     copy the parse into every later filter and projection.
     """
-    return log.select(*keep, F.inline(F.array(parse_wire(F.col("value")))))
+    parsed = log.select(*keep, F.inline(F.array(parse_wire(F.col("value")))))
+    return parsed.withColumns(typed_wire())
 
 
 def _all_present(cols) -> Column:

@@ -26,6 +26,7 @@ def test_decode_keeps_every_record_and_parses_fields(spark):
         b'{"trade_id": 1, "symbol": "A\xffB", "price": 1.0, "quantity": 1.0, "event_time_ms": 1704067201005, "trade_time_ms": 1704067201000}',
         b'{"trade_id": 1, "symbol": "A", "price": NaN, "quantity": 1.0, "event_time_ms": 1704067201005, "trade_time_ms": 1704067201000}',
         b'{"trade_id": 1.5, "symbol": "A", "price": 1e-05, "quantity": 2, "event_time_ms": 99999999999999999999, "trade_time_ms": 1704067201000}',
+        b'{"trade_id": 2, "symbol": 5, "price": "NaN", "quantity": true, "event_time_ms": 1704067201005, "trade_time_ms": "1704067201000"}',
     ]
     rows = decoded_rows(spark, payloads)
     assert len(rows) == len(payloads)
@@ -37,6 +38,9 @@ def test_decode_keeps_every_record_and_parses_fields(spark):
     assert rows[107]["symbol"] is not None and rows[107]["symbol"].startswith("A")  # invalid byte kept
     assert math.isnan(rows[108]["price"])
     assert rows[109]["trade_id"] is None and rows[109]["event_time_ms"] is None and rows[109]["price"] == 1e-05
+    # another JSON type (a number as symbol, a quoted NaN, a boolean, a quoted time) is null
+    assert [rows[110][c] for c in ("trade_id", "symbol", "price", "quantity", "event_time_ms", "trade_time_ms")] == [
+        2, None, None, None, 1704067201005, None]
 
 
 def test_complete_and_aggregatable_filters(spark):

@@ -60,11 +60,9 @@ def test_accepted_and_rejected_partition_the_feed(spark, data_dir):
 
 
 def test_wire_records_parse_back_to_the_trade(spark, data_dir):
-    from pyspark.sql import functions as F
-
-    from candlewick.functions.wire import parse_wire
+    from candlewick.operators.decode import decode_wire_records
     from candlewick.sources.tables import read_feed
     feed = read_feed(spark, f"{data_dir}/sf0.001/feed_messages.parquet")
     trades = nrm.normalize_feed(feed)
-    back = nrm.wire_records(feed).select("recv_id", parse_wire(F.col("value")).alias("t")).select("recv_id", "t.*")
+    back = decode_wire_records(nrm.wire_records(feed), keep=("recv_id",))
     assert trades.exceptAll(back).count() == 0 and back.exceptAll(trades).count() == 0
