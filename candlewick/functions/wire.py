@@ -3,46 +3,52 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlewick.schemas import TRADE_FIELDS
-
-
-# Parse schema of a wire payload: ids and times must be JSON integers; the
-# symbol, price and quantity are kept as VARIANT so their JSON type can be
-# checked (a quoted number is not a number, a number is not a symbol).
-WIRE_PARSE_SCHEMA = ("trade_id BIGINT, symbol VARIANT, price VARIANT, quantity VARIANT, "
-                     "event_time_ms BIGINT, trade_time_ms BIGINT")
-NUMERIC_JSON_TYPES = ("BIGINT", "DOUBLE")
+from candlewick.schemas import TRADE_FIELDS, TRADE_SCHEMA
 
 
 def parse_wire(value: Column) -> Column:
     """Parse a binary or string wire payload into a struct of the six trade
-    fields (symbol, price and quantity still as VARIANT; see ``typed_wire``).
-
-    Permissive: a missing key, a JSON null or a value of the wrong JSON type
-    gives a null field; an unparseable payload gives all six fields null.
-    The bytes are read as UTF-8 with invalid sequences replaced, so a bad byte
-    inside the symbol does not void the record.
-    """
-    return F.from_json(value.cast("string"), WIRE_PARSE_SCHEMA)
+    fields. Permissive: a missing key, a JSON null or a value of the wrong
+    JSON type gives a null field; an unparseable payload gives all six fields
+    null. The bytes are read as UTF-8 with invalid sequences replaced, so a bad
+    byte inside the symbol does not void the record.
 
-
-def _json_number(v: Column) -> Column:
-    t = F.schema_of_variant(v)
-    numeric = t.isin(*NUMERIC_JSON_TYPES) | t.startswith("DECIMAL")
-    return F.when(numeric, F.try_variant_get(v, "$", "double"))
+    Spark's reader is lenient in two rare cases, which ``checked_trade``
+    corrects: it reads the strings "NaN" and "Infinity" as numbers, and
+    returns the JSON text of a non-string symbol."""
+    return F.from_json(value.cast("string"), TRADE_SCHEMA)
 
 
-def _json_string(v: Column) -> Column:
-    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+# JSON types of the values that need a second look.
+RECHECK_SCHEMA = "symbol VARIANT, price VARIANT, quantity VARIANT"
+# Text Spark returns for a symbol that was a number, boolean, object or array.
+JSON_LITERAL_TEXT = r"^(-?[0-9]|true$|false$|[{\[])"
 
 
-def typed_wire() -> dict:
-    """Typed trade fields from the parsed columns: the symbol only when it is
-    a JSON string, price and quantity only when they are JSON numbers (the bare
-    token NaN included)."""
-    return {"symbol": _json_string(F.col("symbol")),
-            "price": _json_number(F.col("price")),
-            "quantity": _json_number(F.col("quantity"))}
+def _is_json_number(v: Column) -> Column:
+    t = F.schema_of_variant(v)
+    return t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL")
+
+
+def checked_trade(parsed: Column, text: Column) -> Column:
+    """The parsed fields with the JSON type enforced where Spark's reader is
+    lenient: a non-finite price or quantity must have been a bare JSON number,
+    and a symbol that reads like a JSON literal must have been a JSON string.
+    Only such rare values are parsed again (as VARIANT, which keeps the JSON
+    type); every other value passes through."""
+    again = F.from_json(text, RECHECK_SCHEMA)
+
+    def number(name):
+        c = parsed[name]
+        odd = F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
+        return F.when(odd & ~_is_json_number(again[name]), F.lit(None).cast("double")).otherwise(c).alias(name)
+
+    symbol = parsed["symbol"]
+    odd_symbol = symbol.rlike(JSON_LITERAL_TEXT)
+    symbol = (F.when(odd_symbol & (F.schema_of_variant(again["symbol"]) != "STRING"), F.lit(None).cast("string"))
+              .otherwise(symbol).alias("symbol"))
+    return F.struct(parsed["trade_id"].alias("trade_id"), symbol, number("price"), number("quantity"),
+                    parsed["event_time_ms"].alias("event_time_ms"), parsed["trade_time_ms"].alias("trade_time_ms"))
 
 
 def _bare_non_finite(json_text: Column) -> Column:

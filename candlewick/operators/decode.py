@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.numeric import storable, to_storage_decimal
 from candlewick.functions.timecols import plausible_ms
-from candlewick.functions.wire import encode_wire, parse_wire, typed_wire
+from candlewick.functions.wire import checked_trade, encode_wire, parse_wire
 from candlewick.schemas import TRADE_FIELDS
 
 RECORD_ID = ["partition", "offset"]
@@ -21,12 +21,15 @@ RECORD_ID = ["partition", "offset"]
 def decode_wire_records(log: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """One row per log record: ``keep`` columns then the six decoded fields.
 
-    The payload is parsed exactly once per record: ``inline`` over a one-element
-    array turns the parsed struct into columns without letting the optimizer
-    copy the parse into every later filter and projection.
+    The payload is parsed exactly once per record (plus a second look at the
+    rare values whose JSON type must be checked): the parse is a column of a
+    projection, and ``inline`` over a one-element array turns the checked
+    struct into columns without letting the optimizer copy the parse into
+    every later filter and projection.
     """
-    parsed = log.select(*keep, F.inline(F.array(parse_wire(F.col("value")))))
-    return parsed.withColumns(typed_wire())
+    staged = log.select(*keep, F.col("value").cast("string").alias("_text"))
+    staged = staged.select(*keep, "_text", parse_wire(F.col("_text")).alias("_parsed"))
+    return staged.select(*keep, F.inline(F.array(checked_trade(F.col("_parsed"), F.col("_text")))))
 
 
 def _all_present(cols) -> Column:

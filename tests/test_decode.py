@@ -108,4 +108,4 @@ def test_decode_parses_the_payload_once(spark, data_dir):
     from candlewick.sources.tables import read_log
     log = read_log(spark, f"{data_dir}/sf0.001/trade_log.parquet")
     plan = dec.complete_trades(dec.decode_wire_records(log))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert plan.count("StructField(trade_id") == 1
