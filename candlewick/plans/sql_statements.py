@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, over views
+"""SQL statements (DuckDB dialect) stating what several jobs return, over views
 named after the input tables. Tests compare each job with its statement.
 
 The log decoder mirrors the permissive wire parse: payload bytes as UTF-8

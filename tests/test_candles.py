@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from candlewick.operators import candles as cdl
 from tests.helpers import B, log_df, wire
 
-from tests.candle_rows import F3_TRADES as F3
+from tests.candle_rows import SAMPLE_TRADES
 
 
 def f3_trades(spark):
-    return cdl.candle_input(log_df(spark, [wire(t, s, float(p), float(q), B + ms) for t, s, p, q, ms in F3]))
+    return cdl.candle_input(log_df(spark, [wire(t, s, float(p), float(q), B + ms) for t, s, p, q, ms in SAMPLE_TRADES]))
 
 
 def as_rows(df):
@@ -45,7 +45,7 @@ def test_ties_on_time_and_id_use_price(spark):
 
 def test_sliding_windows_hold_each_trade_twice(spark):
     rows = cdl.candles(f3_trades(spark), 10, 5).collect()
-    assert sum(r["trade_count"] for r in rows) == 2 * len(F3)
+    assert sum(r["trade_count"] for r in rows) == 2 * len(SAMPLE_TRADES)
     first = {(int(r["window_start"].timestamp() * 1000) - B, r["symbol"]): r for r in rows}
     assert first[(-5000, "A")]["trade_count"] == 5 and first[(0, "A")]["trade_count"] == 6
 

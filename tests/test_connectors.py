@@ -12,8 +12,8 @@ def test_kafka_subscribe_and_publish_options():
 
 
 def test_jdbc_options_carry_table_and_properties():
-    opts = jdbc._options("jdbc:postgresql://db/market", "btc_kline_5s", {"user": "u", "driver": "org.postgresql.Driver"})
-    assert opts == {"url": "jdbc:postgresql://db/market", "dbtable": "btc_kline_5s", "user": "u",
+    opts = jdbc._options("jdbc:postgresql://db/market", "candles_5s", {"user": "u", "driver": "org.postgresql.Driver"})
+    assert opts == {"url": "jdbc:postgresql://db/market", "dbtable": "candles_5s", "user": "u",
                     "driver": "org.postgresql.Driver"}
 
 

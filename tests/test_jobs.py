@@ -1,4 +1,4 @@
-"""Laws of the jobs without reference SQL, on the small tables."""
+"""Laws of the jobs without a SQL statement, on the small tables."""
 
 import pytest
 from pyspark.sql import Window
@@ -160,7 +160,7 @@ def test_gaps_within_and_across_id_ranges(spark):
 
 
 def test_candle_emit_delay(spark, data_dir):
-    from candlewick.plans.reference_sql import CANDLE_EMIT_DELAY_EXACT
+    from candlewick.plans.sql_statements import CANDLE_EMIT_DELAY_EXACT
     from tests.compare import mismatch
     tables = f"{data_dir}/odd"
     got = queries.candle_emit_delay(spark, tables)

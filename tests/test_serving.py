@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import serving as srv
 from candlewick.operators import settle
 from candlewick.schemas import CANDLE_SCHEMA, STORED_TRADE_SCHEMA
-from tests.candle_rows import F3_TRADES
+from tests.candle_rows import SAMPLE_TRADES
 
 B = 1704067200000
 
@@ -15,7 +15,7 @@ def ts(ms):
     return datetime.fromtimestamp(ms / 1000, tz=timezone.utc)
 
 
-def stored_trades(spark, rows=F3_TRADES, processed=B + 60000):
+def stored_trades(spark, rows=SAMPLE_TRADES, processed=B + 60000):
     data = [(t, s, Decimal(str(p)), Decimal(str(q)), B + ms + 5, B + ms, ts(B + ms + 5), ts(B + ms), ts(processed))
             for t, s, p, q, ms in rows]
     return spark.createDataFrame(data, STORED_TRADE_SCHEMA)

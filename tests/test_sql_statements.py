@@ -1,15 +1,15 @@
-"""Each job with reference SQL against DuckDB over the same tables."""
+"""Each job with a SQL statement of its result, run on DuckDB over the same tables."""
 
 import pytest
 
 from candlewick.plans import queries, streams
-from candlewick.plans.reference_sql import BY_JOB
+from candlewick.plans.sql_statements import BY_JOB
 from tests.compare import mismatch
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", sorted(BY_JOB))
-def test_job_matches_reference_sql(spark, data_dir, job, folder):
+def test_job_matches_its_sql_statement(spark, data_dir, job, folder):
     tables = f"{data_dir}/{folder}"
     job_fn = getattr(queries, job, None) or getattr(streams, job)
     result = job_fn(spark, tables)
