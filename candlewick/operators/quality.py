@@ -40,8 +40,11 @@ def id_gaps(ids: DataFrame, key: str = "symbol", id_col: str = "trade_id", range
     the gaps within the range. Then each range's smallest and largest id, one
     row per non-empty range, give the gaps that cross range borders.
     """
-    distinct = ids.select(key, id_col).distinct().withColumn(
-        "rng", F.floor(F.col(id_col) / F.lit(range_width)))
+    # One shuffle by (key, id range) serves the de-duplication, the ordered
+    # pass inside each range and the per-range bounds; a range holds at most
+    # ``range_width`` ids, however hot the key.
+    ranged = ids.select(key, id_col).withColumn("rng", F.floor(F.col(id_col) / F.lit(range_width)))
+    distinct = ranged.repartition(key, "rng").dropDuplicates([key, "rng", id_col])
     inner_next = F.lead(id_col).over(Window.partitionBy(key, "rng").orderBy(id_col))
     inner = (distinct.withColumn("nxt", inner_next)
              .filter(F.col("nxt") - F.col(id_col) > 1)
