@@ -1,9 +1,11 @@
 """One dashboard refresh read from one snapshot of both serving tables.
 
-Each table is read once; the newest-candles rows are materialized once and the
-three chart series are derived from them, so the table, the charts and the
-headline always describe the same rows. Output is long-format: one row per
-displayed item with ``section``, ``position`` and the item's fields as JSON.
+Each table is read once: every section is planned over the same file listing
+of its table, so the trades table, the candle table, the charts and the
+headline describe the same rows even while a sink keeps appending files. The
+three chart series are derived from the newest-candles rows. Output is
+long-format: one row per displayed item with ``section``, ``position`` and the
+item's fields as JSON.
 """
 
 from pyspark.sql import DataFrame
@@ -22,7 +24,7 @@ def _section(name: str, df: DataFrame, with_position: bool = True) -> DataFrame:
 
 
 def snapshot(trades: DataFrame, candles: DataFrame, symbol: str, n_trades: int = 50, n_candles: int = 100) -> DataFrame:
-    newest = srv.latest_candles(candles, n_candles).cache()
+    newest = srv.latest_candles(candles, n_candles)
     chart = srv.chart_rows(newest.drop("position"), n_candles)
     parts = [
         _section("latest_trades", srv.latest_trades(trades, n_trades)),
