@@ -382,6 +382,37 @@ FROM (SELECT *, CAST(floor((epoch_us(processed_at) - epoch_us(window_end)) / 100
 GROUP BY symbol
 """
 
+def _stream_candles(width_ms: int, slide_ms: int, closed_only: bool = True) -> str:
+    """Candles of the streaming rule for windows of ``width_ms`` starting every
+    ``slide_ms``: each (trade, window) pair is judged by its slice's watermark;
+    with ``closed_only`` only windows ending at or before the final watermark."""
+    pairs = width_ms // slide_ms
+    final = "AND wend <= (SELECT max(smax) - 10000 FROM marks)" if closed_only else ""
+    return _SLICED + f""",
+pairs AS (
+  SELECT j.*, j.trade_time_ms - j.trade_time_ms % {slide_ms} - k.k * {slide_ms} AS ws
+  FROM judged j, range({pairs}) AS k(k)),
+kept AS (SELECT *, ws + {width_ms} AS pend FROM pairs WHERE prior IS NULL OR ws + {width_ms} > prior - 10000)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp(pend * 1000) AS window_end, symbol,
+       first(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(20,8)) ORDER BY trade_time_ms, trade_id,
+             TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(20,8)) NULLS FIRST) AS open_price,
+       max(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(20,8))) AS high_price,
+       min(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(20,8))) AS low_price,
+       last(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(20,8)) ORDER BY trade_time_ms, trade_id,
+            TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(20,8)) NULLS FIRST) AS close_price,
+       sum(TRY_CAST(CAST(quantity AS VARCHAR) AS DECIMAL(20,8))) AS total_volume, count(*) AS trade_count
+FROM kept WHERE true {final.replace('wend', 'pend')}
+GROUP BY symbol, ws, pend
+"""
+
+
+# Streamed candles apart from their open emit time (processed_at): 5 s, 1 min,
+# sliding 10 s every 5 s, and the update-mode table (open windows included).
+STREAM_CANDLES_5S_MEASURES = _stream_candles(5000, 5000)
+STREAM_CANDLES_1M_MEASURES = _stream_candles(60000, 60000)
+STREAM_CANDLES_SLIDING_MEASURES = _stream_candles(10000, 5000)
+STREAM_KLINE_UPSERT_MEASURES = _stream_candles(5000, 5000, closed_only=False)
+
 # Job name -> statement, for the jobs whose result SQL states exactly.
 BY_JOB = {
     "candles_5s": CANDLES_5S, "candles_1m": CANDLES_1M, "candles_1h": CANDLES_1H,

@@ -14,3 +14,16 @@ def test_job_matches_its_sql_statement(spark, data_dir, job, folder):
     job_fn = getattr(queries, job, None) or getattr(streams, job)
     result = job_fn(spark, tables)
     assert mismatch(result, tables, BY_JOB[job]) is None
+
+
+@pytest.mark.parametrize("job, statement", [
+    ("stream_candles_5s", "STREAM_CANDLES_5S_MEASURES"),
+    ("stream_candles_1m", "STREAM_CANDLES_1M_MEASURES"),
+    ("stream_candles_sliding", "STREAM_CANDLES_SLIDING_MEASURES"),
+    ("stream_kline_upsert", "STREAM_KLINE_UPSERT_MEASURES"),
+])
+def test_streamed_candles_match_the_rule(spark, data_dir, job, statement):
+    from candlewick.plans import sql_statements
+    tables = f"{data_dir}/sf0.01"
+    result = getattr(streams, job)(spark, tables)
+    assert mismatch(result, tables, getattr(sql_statements, statement)) is None
