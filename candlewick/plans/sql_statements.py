@@ -413,6 +413,26 @@ STREAM_CANDLES_1M_MEASURES = _stream_candles(60000, 60000)
 STREAM_CANDLES_SLIDING_MEASURES = _stream_candles(10000, 5000)
 STREAM_KLINE_UPSERT_MEASURES = _stream_candles(5000, 5000, closed_only=False)
 
+# Streamed average-price bars apart from their emit time: the exact mean of the
+# kept trades' 8-decimal prices, rounded half away from zero to 8 places
+# (computed on integer hundred-millionths to stay exact).
+STREAM_AVERAGE_PRICE_BARS_MEASURES = _SLICED + """,
+kept AS (
+  SELECT *, trade_time_ms - trade_time_ms % 5000 AS ws,
+         CAST(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(20,8)) * 100000000 AS HUGEINT) AS p_units,
+         TRY_CAST(CAST(quantity AS VARCHAR) AS DECIMAL(20,8)) AS q
+  FROM judged WHERE prior IS NULL OR wend > prior - 10000),
+bars AS (
+  SELECT symbol, ws, sum(p_units) AS s, count(p_units) AS c, sum(q) AS total_volume, count(*) AS trade_count
+  FROM kept WHERE ws + 5000 <= (SELECT max(smax) - 10000 FROM marks) GROUP BY symbol, ws)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end, symbol,
+       CAST(CASE WHEN c = 0 THEN NULL
+                 WHEN s >= 0 THEN (2 * s + c) // (2 * c)
+                 ELSE -((2 * (-s) + c) // (2 * c)) END AS DECIMAL(38,0)) * CAST(0.00000001 AS DECIMAL(18,8)) AS avg_price,
+       total_volume, trade_count
+FROM bars
+"""
+
 # Job name -> statement, for the jobs whose result SQL states exactly.
 BY_JOB = {
     "candles_5s": CANDLES_5S, "candles_1m": CANDLES_1M, "candles_1h": CANDLES_1H,

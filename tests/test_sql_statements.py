@@ -21,6 +21,7 @@ def test_job_matches_its_sql_statement(spark, data_dir, job, folder):
     ("stream_candles_1m", "STREAM_CANDLES_1M_MEASURES"),
     ("stream_candles_sliding", "STREAM_CANDLES_SLIDING_MEASURES"),
     ("stream_kline_upsert", "STREAM_KLINE_UPSERT_MEASURES"),
+    ("stream_average_price_bars", "STREAM_AVERAGE_PRICE_BARS_MEASURES"),
 ])
 def test_streamed_candles_match_the_rule(spark, data_dir, job, statement):
     from candlewick.plans import sql_statements
