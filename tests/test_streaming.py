@@ -255,3 +255,18 @@ def test_any_batching_gives_the_same_candles(spark, scratch, data_dir, seed):
     rep_split = streams.batch_report(spark, scratch + "/ck")
     rep_whole = streams.stream_batch_report(spark, f"{data_dir}/sf0.001")
     assert rep_split.exceptAll(rep_whole).count() == 0 and rep_whole.exceptAll(rep_split).count() == 0
+
+
+def test_cleaning_batch_interrupted_mid_write_is_replaced(spark, scratch, data_dir):
+    from candlewick.operators import decode as dec
+    from candlewick.streaming.sinks import overwrite_batch
+    src = f"{data_dir}/sf0.001/trade_log.parquet*"
+    # Leftovers of a first attempt at batch 0 that died before its commit.
+    batch = dec.clean_rows(dec.decode_wire_records(read_log(spark, f"{data_dir}/sf0.001/trade_log.parquet"))).limit(5)
+    overwrite_batch(batch.select(*[c for c in batch.columns]), scratch + "/trades", 0)
+    cleaning.start_cleaning(streams.log_stream(spark, src), scratch + "/trades", scratch + "/ck", DRAIN).awaitTermination()
+    stored = read_table(spark, scratch + "/trades").drop("processed_at")
+    expected = dec.clean_rows(dec.decode_wire_records(read_log(spark, f"{data_dir}/sf0.001/trade_log.parquet"))).drop(
+        "processed_at")
+    assert stored.count() == expected.count()
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
