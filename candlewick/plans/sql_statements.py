@@ -433,6 +433,19 @@ SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1
 FROM bars
 """
 
+# Keys where settled stored candles and candles rebuilt from stored trades disagree.
+CANDLE_RECONCILIATION = """
+WITH s AS (""" + KLINE_STORE_COMPACTION + """), r AS (""" + CANDLES_FROM_TRADE_STORE + """)
+SELECT coalesce(s.symbol, r.symbol) AS symbol, coalesce(s.window_start, r.window_start) AS window_start,
+       CASE WHEN r.symbol IS NULL THEN 'only_store' WHEN s.symbol IS NULL THEN 'only_trades' ELSE 'differs' END AS status,
+       s.trade_count AS stored_count, r.trade_count AS rebuilt_count
+FROM s FULL OUTER JOIN r ON s.symbol = r.symbol AND s.window_start = r.window_start
+WHERE r.symbol IS NULL OR s.symbol IS NULL
+   OR NOT (s.open_price IS NOT DISTINCT FROM r.open_price AND s.high_price IS NOT DISTINCT FROM r.high_price
+           AND s.low_price IS NOT DISTINCT FROM r.low_price AND s.close_price IS NOT DISTINCT FROM r.close_price
+           AND s.total_volume IS NOT DISTINCT FROM r.total_volume AND s.trade_count IS NOT DISTINCT FROM r.trade_count)
+"""
+
 # Job name -> statement, for the jobs whose result SQL states exactly.
 BY_JOB = {
     "candles_5s": CANDLES_5S, "candles_1m": CANDLES_1M, "candles_1h": CANDLES_1H,
@@ -454,5 +467,5 @@ BY_JOB = {
     "candlestick_series": CANDLESTICK_SERIES, "volume_series": VOLUME_SERIES,
     "trade_count_series": TRADE_COUNT_SERIES, "headline": HEADLINE,
     "stream_late_trades": STREAM_LATE_TRADES, "stream_batch_report": STREAM_BATCH_REPORT,
-    "watermark_sensitivity": WATERMARK_SENSITIVITY,
+    "watermark_sensitivity": WATERMARK_SENSITIVITY, "candle_reconciliation": CANDLE_RECONCILIATION,
 }
