@@ -446,6 +446,41 @@ WHERE r.symbol IS NULL OR s.symbol IS NULL
            AND s.total_volume IS NOT DISTINCT FROM r.total_volume AND s.trade_count IS NOT DISTINCT FROM r.trade_count)
 """
 
+# The candle table after merging fresh 5 s candles from the log, apart from the
+# new rows' write time: settled stored candles, replaced or joined by every
+# fresh candle whose volume fits DECIMAL(20,8).
+KLINE_UPSERT_MEASURES = DECODED_LOG.rstrip() + """,
+fresh AS (SELECT window_start, window_end, symbol, open_price, high_price, low_price, close_price,
+                 TRY_CAST(total_volume AS DECIMAL(20,8)) AS total_volume, trade_count
+          FROM (""" + _candles_over(5000) + """)
+          WHERE total_volume IS NULL OR TRY_CAST(total_volume AS DECIMAL(20,8)) IS NOT NULL),
+settled AS (""" + KLINE_STORE_COMPACTION + """)
+SELECT window_start, window_end, symbol, open_price, high_price, low_price, close_price, total_volume, trade_count
+FROM settled s WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.symbol = s.symbol AND f.window_start = s.window_start)
+UNION ALL
+SELECT * FROM fresh
+"""
+
+# The trades table after merging clean trades from the log, apart from the new
+# rows' write time: settled stored trades, plus each new key's earliest-arriving
+# clean record.
+TRADE_STORE_MERGE_MEASURES = DECODED_LOG.rstrip() + """,
+clean AS (
+  SELECT symbol, trade_id, TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(20,8)) AS price,
+         TRY_CAST(CAST(quantity AS VARCHAR) AS DECIMAL(20,8)) AS quantity, event_time_ms, trade_time_ms,
+         make_timestamp(event_time_ms * 1000) AS event_time, make_timestamp(trade_time_ms * 1000) AS trade_time,
+         "timestamp", "partition", "offset"
+  FROM flagged WHERE complete AND storable),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_id ORDER BY "timestamp", "partition", "offset") AS rn
+                 FROM clean) WHERE rn = 1),
+settled AS (""" + TRADE_STORE_DEDUP + """)
+SELECT trade_id, symbol, price, quantity, event_time_ms, trade_time_ms, event_time, trade_time FROM settled
+UNION ALL
+SELECT trade_id, symbol, price, quantity, event_time_ms, trade_time_ms, event_time, trade_time FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM settled s WHERE s.symbol = f.symbol AND s.trade_id = f.trade_id)
+"""
+
 # Job name -> statement, for the jobs whose result SQL states exactly.
 BY_JOB = {
     "candles_5s": CANDLES_5S, "candles_1m": CANDLES_1M, "candles_1h": CANDLES_1H,

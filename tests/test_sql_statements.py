@@ -28,3 +28,17 @@ def test_streamed_candles_match_the_rule(spark, data_dir, job, statement):
     tables = f"{data_dir}/sf0.01"
     result = getattr(streams, job)(spark, tables)
     assert mismatch(result, tables, getattr(sql_statements, statement)) is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_kline_upsert_matches_its_statement(spark, data_dir, folder):
+    from candlewick.plans.sql_statements import KLINE_UPSERT_MEASURES
+    tables = f"{data_dir}/{folder}"
+    assert mismatch(queries.kline_upsert(spark, tables), tables, KLINE_UPSERT_MEASURES) is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trade_store_merge_matches_its_statement(spark, data_dir, folder):
+    from candlewick.plans.sql_statements import TRADE_STORE_MERGE_MEASURES
+    tables = f"{data_dir}/{folder}"
+    assert mismatch(queries.trade_store_merge(spark, tables), tables, TRADE_STORE_MERGE_MEASURES) is None
