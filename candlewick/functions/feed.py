@@ -20,17 +20,17 @@ NUMBER_KEYS = ["p", "q"]
 # white space, or NaN / Infinity in any letter case.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 NON_FINITE_TEXT = r"(?i)^\s*[+-]?(nan|infinity)\s*$"
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def parse_message(value: Column) -> Column:
     """VARIANT holding the message when it is exactly one strict JSON value,
-    else null. Wrapping the text in brackets makes trailing content
-    (a second value, garbage after the object) a parse error."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    first = F.variant_get(wrapped, "$[0]", "variant")
-    single = wrapped.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(single, first)
+    else null. The text is parsed as an array's first element, followed by its
+    own checksum; whatever ends the value or the array early loses that."""
+    seal = F.xxhash64(value)
+    sealed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), seal, F.lit("]")))
+    single = F.try_variant_get(sealed, "$[1]", "bigint") == seal
+    return F.when(single & F.variant_get(sealed, "$[2]", "variant").isNull(), F.variant_get(sealed, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

@@ -14,8 +14,3 @@ def plausible_ms(ms: Column) -> Column:
 def bucket_start_ms(ms: Column, width_ms: int) -> Column:
     """Start of the epoch-aligned bucket of width ``width_ms`` holding ``ms``."""
     return ms - F.pmod(ms, F.lit(width_ms))
-
-
-def epoch_ms(ts: Column) -> Column:
-    """Epoch milliseconds of a timestamp, floored."""
-    return F.unix_millis(ts)

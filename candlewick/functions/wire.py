@@ -2,10 +2,15 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlewick.schemas import TRADE_FIELDS, TRADE_SCHEMA
 
 
+#: The payload as the first of two elements, of which the second holds its checksum.
+SEALED_SCHEMA = T.ArrayType(T.StructType([*TRADE_SCHEMA.fields, T.StructField("seal", T.LongType())]))
+
+
 def parse_wire(value: Column) -> Column:
     """Parse a binary or string wire payload into a struct of the six trade
     fields. Permissive: a missing key, a JSON null or a value of the wrong
@@ -16,13 +21,19 @@ def parse_wire(value: Column) -> Column:
     Spark's reader is lenient in two rare cases, which ``checked_trade``
     corrects: it reads the strings "NaN" and "Infinity" as numbers, and
     returns the JSON text of a non-string symbol."""
-    return F.from_json(value.cast("string"), TRADE_SCHEMA)
+    text = value.cast("string")
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
+    parsed = F.from_json(sealed, SEALED_SCHEMA, {"allowSingleQuotes": "false"})
+    # One value and its seal: anything after the value, or a bracket that closes the array early, spoils that.
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1))["seal"] == seal))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 # JSON types of the values that need a second look.
 RECHECK_SCHEMA = "symbol VARIANT, price VARIANT, quantity VARIANT"
 # Text Spark returns for a symbol that was a number, boolean, object or array.
-JSON_LITERAL_TEXT = r"^(-?[0-9]|true$|false$|[{\[])"
+JSON_LITERAL_TEXT = r'^(-?[0-9]|true$|false$|[{\["]|[+-]?(NaN|INF|Infinity)$)'
 
 
 def _is_json_number(v: Column) -> Column:
@@ -45,7 +56,7 @@ def checked_trade(parsed: Column, text: Column) -> Column:
 
     symbol = parsed["symbol"]
     odd_symbol = symbol.rlike(JSON_LITERAL_TEXT)
-    symbol = (F.when(odd_symbol & (F.schema_of_variant(again["symbol"]) != "STRING"), F.lit(None).cast("string"))
+    symbol = (F.when(odd_symbol & ~F.coalesce(F.schema_of_variant(again["symbol"]) == "STRING", F.lit(False)), F.lit(None).cast("string"))
               .otherwise(symbol).alias("symbol"))
     return F.struct(parsed["trade_id"].alias("trade_id"), symbol, number("price"), number("quantity"),
                     parsed["event_time_ms"].alias("event_time_ms"), parsed["trade_time_ms"].alias("trade_time_ms"))

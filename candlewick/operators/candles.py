@@ -62,6 +62,16 @@ def ohlcv_measures() -> list[Column]:
     ]
 
 
+def average_measures() -> list[Column]:
+    """The mean is the exact decimal sum as a double divided by the count (a
+    decimal average would round to 12 places, too coarse for prices of 1e-5)."""
+    return [
+        (F.sum("price").cast("double") / F.count("price")).alias("avg_price"),
+        F.sum("quantity").alias("total_volume"),
+        F.count(F.lit(1)).alias("trade_count"),
+    ]
+
+
 def _with_bounds(df: DataFrame, interval_s) -> DataFrame:
     """Window bounds from ``window_start``; ``interval_s`` is a number or a column."""
     width = F.lit(int(interval_s)) if isinstance(interval_s, int) else interval_s
@@ -89,13 +99,8 @@ def candles(trades: DataFrame, interval_s: int = 5, slide_s: int | None = None)
 
 def average_price_bars(trades: DataFrame, interval_s: int = 5) -> DataFrame:
     """Plain (not volume-weighted) mean of the non-null prices, volume and trade
-    count per symbol and window. The mean is the exact decimal sum as a double
-    divided by the count (a decimal average would round to 12 places, too
-    coarse for prices of 1e-5)."""
-    grouped = _grouped(assign_windows(trades, interval_s), [
-        (F.sum("price").cast("double") / F.count("price")).alias("avg_price"),
-        F.sum("quantity").alias("total_volume"),
-        F.count(F.lit(1)).alias("trade_count")])
+    count per symbol and window."""
+    grouped = _grouped(assign_windows(trades, interval_s), average_measures())
     return _with_bounds(grouped, interval_s).select(
         "window_start", "window_end", "symbol", "avg_price", "total_volume", "trade_count")
 

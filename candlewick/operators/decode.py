@@ -132,14 +132,6 @@ def quarantine_records(log: DataFrame) -> DataFrame:
             .select("partition", "offset", "reason", "value"))
 
 
-def unstorable_records(log: DataFrame) -> DataFrame:
-    """Complete log records whose price or quantity does not fit the stored type,
-    with the original payload."""
-    decoded = decode_wire_records(log, keep=("partition", "offset", "value"))
-    return (unstorable_trades(complete_trades(decoded))
-            .select("partition", "offset", F.lit("unstorable").alias("reason"), "value"))
-
-
 def encode_trades(trades: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """Wire records (UTF-8 JSON bytes) of the six trade fields."""
     return trades.select(*keep, encode_wire().cast("binary").alias("value"))

@@ -113,17 +113,12 @@ def price_quantiles(trades: DataFrame) -> DataFrame:
 
 
 def approx_distinct_trades(trades: DataFrame) -> DataFrame:
-    """Records and distinct trade ids per symbol and hour.
-
-    A HyperLogLog sketch is off by one on groups of a dozen trades, more than
-    the 5 % this report promises, so the count is exact: a first aggregation
-    on (symbol, hour, trade_id) combines copies map-side and spreads evenly
-    (trade ids differ), the second counts keys per group."""
+    """Records and an estimate of the distinct trade ids per symbol and hour, from
+    a sketch that each task fills before the shuffle; exact for small groups."""
     hour = F.timestamp_millis(bucket_start_ms(F.col("trade_time_ms"), 3_600_000))
-    per_id = trades.groupBy("symbol", hour.alias("hour_start"), "trade_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_id.groupBy("symbol", "hour_start").agg(
-        F.sum("n").cast("bigint").alias("records"),
-        F.count(F.lit(1)).alias("distinct_trades"))
+    return trades.groupBy("symbol", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("records"), F.hll_sketch_agg("trade_id", 14).alias("ids")).select(
+        "symbol", "hour_start", "records", F.least("records", F.hll_sketch_estimate("ids")).alias("distinct_trades"))
 
 
 def delay_bucket(delay: Column) -> Column:

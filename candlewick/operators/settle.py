@@ -42,11 +42,16 @@ def compact_candles(candles: DataFrame) -> DataFrame:
             .select(*[F.col(c) if c in CANDLE_KEY else F.col("k." + c) for c in CANDLE_COLUMNS]))
 
 
-def dedup_trades(trades: DataFrame) -> DataFrame:
-    """One row per (symbol, trade_id): the first write (earliest processed_at),
-    ties to the smallest other columns in column order, nulls last."""
+def first_write_key() -> Column:
+    """Least for the first write of a trade (earliest processed_at), ties to the
+    smallest other columns in column order, nulls last."""
     rest = ["price", "quantity", "event_time_ms", "trade_time_ms", "event_time", "trade_time"]
-    key = F.struct(F.col("processed_at"), *[x for c in rest for x in _nulls_last(c)])
+    return F.struct(F.col("processed_at"), *[x for c in rest for x in _nulls_last(c)])
+
+
+def dedup_trades(trades: DataFrame) -> DataFrame:
+    """One row per (symbol, trade_id): the first write."""
+    key = first_write_key()
     body = [c for c in STORED_TRADE_COLUMNS if c not in TRADE_KEY]
     return (trades.groupBy(*TRADE_KEY)
             .agg(F.min_by(F.struct(*body), key).alias("k"))
@@ -73,15 +78,14 @@ def merge_trades(stored: DataFrame, clean: DataFrame, now) -> DataFrame:
     ``clean`` holds clean trade rows plus the log's ``timestamp``, ``partition``
     and ``offset``.
     """
-    settled = dedup_trades(stored)
+    body = F.struct(*[c for c in STORED_TRADE_COLUMNS if c not in TRADE_KEY])
     arrival = F.struct("timestamp", "partition", "offset")
-    body = [c for c in STORED_TRADE_COLUMNS if c not in TRADE_KEY and c != "processed_at"]
-    first = (clean.groupBy(*TRADE_KEY)
-             .agg(F.min_by(F.struct(*body), arrival).alias("k"))
-             .select(*TRADE_KEY, *[F.col("k." + c).alias(c) for c in body]))
-    new = (first.join(settled.select(*TRADE_KEY), TRADE_KEY, "left_anti")
-           .withColumn("processed_at", now))
-    return settled.unionByName(new.select(*STORED_TRADE_COLUMNS))
+    held = stored.select(*TRADE_KEY, body.alias("held"), first_write_key().alias("written"))
+    new = clean.withColumn("processed_at", now).select(*TRADE_KEY, body.alias("new"), arrival.alias("arrived"))
+    # One aggregation settles the stored copies and finds the first arrival; a stored trade wins.
+    best = held.unionByName(new, allowMissingColumns=True).groupBy(*TRADE_KEY).agg(
+        F.coalesce(F.min_by("held", "written"), F.min_by("new", "arrived")).alias("k"))
+    return best.select(*[F.col(c) if c in TRADE_KEY else F.col("k." + c) for c in STORED_TRADE_COLUMNS])
 
 
 def upsert_candles(stored: DataFrame, fresh: DataFrame, now) -> DataFrame:

@@ -1,6 +1,6 @@
 """Batch jobs that write tables: cleaning, publishing, settling and merging.
 
-Each job reads its inputs once, writes its outputs (plus a quarantine table
+Each job reads its inputs, writes its outputs (plus a quarantine table
 for what it rejects) and returns the rows it wrote, read back from storage,
 which also cuts the lineage of what follows.
 """
@@ -25,21 +25,19 @@ def clean_trades_job(spark: SparkSession, log: DataFrame, trades_path: str, quar
     types, append them to the trades table (created if missing) with one write
     stamp, and quarantine unusable and unstorable records with their payload.
 
-    The log is parsed once: the tagged records (payload kept only for rejects)
-    are persisted and feed both writes.
+    Each of the two writes reads the log anew, which costs a second parse but
+    holds nothing of the log's size on the executors.
     """
     tables.ensure_table(spark, trades_path, STORED_TRADE_SCHEMA)
     decoded = dec.decode_wire_records(log, keep=("partition", "offset", "value"))
     reason = F.coalesce(dec.quarantine_reason(), F.when(~dec.is_storable(), F.lit("unstorable")))
     tagged = (decoded.withColumn("reason", reason)
-              .withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
     stamp = write_stamp()
     clean = dec.clean_rows(tagged.filter(F.col("reason").isNull()), stamp)
     tables.append(clean.select(*STORED_TRADE_COLUMNS), trades_path)
     tables.append(tagged.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value"),
                   quarantine_path)
-    tagged.unpersist()
     # The rows of this write, recognised by their write stamp.
     return tables.read_trades(spark, trades_path).filter(F.col("processed_at") == stamp)
 
@@ -47,22 +45,20 @@ def clean_trades_job(spark: SparkSession, log: DataFrame, trades_path: str, quar
 def publish_wire_log_job(spark: SparkSession, feed: DataFrame, log_folder: str, quarantine_path: str) -> DataFrame:
     """Normalize the raw feed, append one wire record per accepted message to
     the log folder and quarantine rejected messages with their reason."""
-    verdict = read_messages(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    verdict = read_messages(feed)
     accepted = verdict.filter(F.col("reason").isNull()).select("recv_id", encode_wire().alias("value"))
     write_log_folder(accepted, log_folder)
     verdict.filter(F.col("reason").isNotNull()).select("recv_id", "reason", "missing", "value").write.mode(
         "append").parquet(quarantine_path)
-    verdict.unpersist()
     return read_log_folder(spark, log_folder)
 
 
 def normalize_feed_job(spark: SparkSession, feed: DataFrame, trades_path: str, quarantine_path: str) -> DataFrame:
     """Normalized six-field trades written to a table, rejects quarantined."""
-    verdict = read_messages(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    verdict = read_messages(feed)
     verdict.filter(F.col("reason").isNull()).select("recv_id", *TRADE_FIELDS).write.mode("append").parquet(trades_path)
     verdict.filter(F.col("reason").isNotNull()).select("recv_id", "reason", "missing", "value").write.mode(
         "append").parquet(quarantine_path)
-    verdict.unpersist()
     return spark.read.parquet(trades_path)
 
 

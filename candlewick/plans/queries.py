@@ -19,6 +19,7 @@ from candlewick.plans.dashboard import snapshot
 from candlewick.plans.work import run_folder, use_utc
 from candlewick.sources import tables as tb
 from candlewick.streaming import analysis
+from candlewick.streaming.watermarks import slice_limits
 
 HOT_SYMBOL = "ZELUSDX"
 
@@ -271,4 +272,5 @@ def log_partition_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def watermark_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
-    return analysis.watermark_sensitivity(_log(spark, tables))
+    log = _log(spark, tables)
+    return analysis.watermark_sensitivity(log, slice_limits(log, run_folder(spark, "watermark_sensitivity") + "/limits"))

@@ -323,27 +323,29 @@ FROM (""" + LATEST_TRADES_FOR_SYMBOL.replace("LIMIT 50", "LIMIT 1") + """)
 """
 
 # The arrival-slice rule: slices of 5 s append time, each slice's watermark is
-# the largest usable trade time of earlier slices minus the delay.
+# the largest usable trade time of earlier slices minus the delay; a trade is
+# judged by the watermark of the slice before its own (`closed`).
 _SLICED = DECODED_LOG.rstrip() + """,
 sliced AS (SELECT *, epoch_us("timestamp") // 1000 // 5000 AS slice FROM flagged),
 per_slice AS (SELECT slice, count(*) AS input_records,
                      max(CASE WHEN aggregatable THEN trade_time_ms END) AS smax FROM sliced GROUP BY slice),
 marks AS (SELECT slice, input_records, smax,
                  max(smax) OVER (ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior,
+                 max(smax) OVER (ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS closed,
                  row_number() OVER (ORDER BY slice) - 1 AS batch_index FROM per_slice),
-judged AS (SELECT s.*, m.prior, m.batch_index, s.trade_time_ms - s.trade_time_ms % 5000 + 5000 AS wend
+judged AS (SELECT s.*, m.closed, m.batch_index, s.trade_time_ms - s.trade_time_ms % 5000 + 5000 AS wend
            FROM sliced s JOIN marks m USING (slice) WHERE s.aggregatable AND s.storable)
 """
 
 # Trades the 5 s candle stream drops as late.
 STREAM_LATE_TRADES = _SLICED + """
-SELECT "partition", "offset", symbol, trade_id, trade_time_ms, prior - 10000 AS watermark_ms, batch_index
-FROM judged WHERE wend <= prior - 10000
+SELECT "partition", "offset", symbol, trade_id, trade_time_ms, closed - 10000 AS watermark_ms, batch_index
+FROM judged WHERE wend <= closed - 10000
 """
 
 # Per-slice outcome of the 5 s candle stream, plus the final no-data batch.
 STREAM_BATCH_REPORT = _SLICED + """,
-candles AS (SELECT symbol, wend FROM judged WHERE prior IS NULL OR wend > prior - 10000 GROUP BY symbol, wend),
+candles AS (SELECT symbol, wend FROM judged WHERE closed IS NULL OR wend > closed - 10000 GROUP BY symbol, wend),
 final AS (SELECT count(*) AS n, max(smax) - 10000 AS w FROM marks),
 emitted AS (
   SELECT coalesce((SELECT min(m.batch_index) FROM marks m WHERE m.prior - 10000 >= c.wend), (SELECT n FROM final)) AS batch_index
@@ -352,7 +354,7 @@ rows AS (
   SELECT batch_index, input_records, prior - 10000 AS watermark_ms FROM marks
   UNION ALL SELECT n, 0, w FROM final)
 SELECT r.batch_index, CAST(r.input_records AS BIGINT) AS input_records,
-       CAST((SELECT count(*) FROM judged j WHERE j.batch_index = r.batch_index AND j.wend <= j.prior - 10000) AS BIGINT) AS late_dropped,
+       CAST((SELECT count(*) FROM judged j WHERE j.batch_index = r.batch_index AND j.wend <= j.closed - 10000) AS BIGINT) AS late_dropped,
        r.watermark_ms,
        CAST((SELECT count(*) FROM emitted e WHERE e.batch_index = r.batch_index) AS BIGINT) AS candles_written,
        CASE WHEN (SELECT count(*) FROM emitted e WHERE e.batch_index = r.batch_index) = 0 THEN 'no data' ELSE 'written' END AS outcome
@@ -365,7 +367,7 @@ delays(d) AS (VALUES (0), (5), (10), (30), (60), (300)),
 top AS (SELECT max(smax) AS t FROM marks),
 per_window AS (
   SELECT d.d, j.symbol, j.wend, count(*) AS n,
-         count(*) FILTER (WHERE j.prior IS NULL OR j.wend > j.prior - d.d * 1000) AS k
+         count(*) FILTER (WHERE j.closed IS NULL OR j.wend > j.closed - d.d * 1000) AS k
   FROM judged j, delays d GROUP BY d.d, j.symbol, j.wend)
 SELECT CAST(d AS INTEGER) AS delay_s, CAST(sum(n - k) AS BIGINT) AS late_dropped,
        CAST(count(*) FILTER (WHERE k > 0 AND wend <= (SELECT t FROM top) - d * 1000) AS BIGINT) AS candles_emitted,
@@ -392,7 +394,7 @@ def _stream_candles(width_ms: int, slide_ms: int, closed_only: bool = True) -> s
 pairs AS (
   SELECT j.*, j.trade_time_ms - j.trade_time_ms % {slide_ms} - k.k * {slide_ms} AS ws
   FROM judged j, range({pairs}) AS k(k)),
-kept AS (SELECT *, ws + {width_ms} AS pend FROM pairs WHERE prior IS NULL OR ws + {width_ms} > prior - 10000)
+kept AS (SELECT *, ws + {width_ms} AS pend FROM pairs WHERE closed IS NULL OR ws + {width_ms} > closed - 10000)
 SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp(pend * 1000) AS window_end, symbol,
        first(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(20,8)) ORDER BY trade_time_ms, trade_id,
              TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(20,8)) NULLS FIRST) AS open_price,
@@ -421,7 +423,7 @@ kept AS (
   SELECT *, trade_time_ms - trade_time_ms % 5000 AS ws,
          CAST(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(20,8)) * 100000000 AS HUGEINT) AS p_units,
          TRY_CAST(CAST(quantity AS VARCHAR) AS DECIMAL(20,8)) AS q
-  FROM judged WHERE prior IS NULL OR wend > prior - 10000),
+  FROM judged WHERE closed IS NULL OR wend > closed - 10000),
 bars AS (
   SELECT symbol, ws, sum(p_units) AS s, count(p_units) AS c, sum(q) AS total_volume, count(*) AS trade_count
   FROM kept WHERE ws + 5000 <= (SELECT max(smax) - 10000 FROM marks) GROUP BY symbol, ws)

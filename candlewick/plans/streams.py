@@ -11,26 +11,27 @@ from pyspark.sql import functions as F
 
 from candlewick.plans.work import run_folder, use_utc
 from candlewick.schemas import FEED_SCHEMA, LOG_SCHEMA
-from candlewick.streaming import cleaning, fanout
-from candlewick.streaming.candles import CandleSpec, start_candle_stream
 from candlewick.sources.logfolder import read_log_folder
-from candlewick.streaming.sinks import read_batches, read_table
+from candlewick.sources.tables import dealt, read_log, table_path
+from candlewick.streaming import analysis, cleaning, fanout
+from candlewick.streaming.candles import CANDLE_TABLE_KEY, CandleSpec, start_candle_stream
+from candlewick.streaming.sinks import KeyedTable, read_table
+from candlewick.streaming.watermarks import slice_limits
 
 DRAIN = {"availableNow": True}
-# Replays of stored files: one file may be one large micro-batch.
-REPLAY = CandleSpec(spread=True)
+#: Most bytes of files that a replayed micro-batch takes.
+BATCH_BYTES = 16 << 30
 
 
 def log_stream(spark: SparkSession, path_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message log as a file stream (files in arrival order)."""
-    reader = use_utc(spark).readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path_glob)
+    """The message log as a file stream (files in arrival order), in micro-batches
+    of bounded size."""
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return dealt(use_utc(spark).readStream.schema(LOG_SCHEMA).option(*limit).parquet(path_glob))
 
 
 def feed_stream(spark: SparkSession, path_glob: str) -> DataFrame:
-    return use_utc(spark).readStream.schema(FEED_SCHEMA).parquet(path_glob)
+    return use_utc(spark).readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", BATCH_BYTES).parquet(path_glob)
 
 
 def table_glob(tables: str, name: str) -> str:
@@ -38,89 +39,60 @@ def table_glob(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet*"
 
 
-def run_candles(spark: SparkSession, source: DataFrame, run: str, spec: CandleSpec) -> str:
-    q = start_candle_stream(source, run + "/sink", run + "/checkpoint", spec, DRAIN)
-    q.awaitTermination()
-    return run
+def log_limits(spark: SparkSession, tables: str, run: str) -> DataFrame:
+    """What had closed to each arrival slice of the stored log."""
+    return slice_limits(read_log(use_utc(spark), table_path(tables, "trade_log")), run + "/limits")
 
 
 def candle_sink(spark: SparkSession, run: str, spec: CandleSpec) -> DataFrame:
-    rows = read_batches(spark, run + "/sink")
     if spec.mode == "upsert":
-        cols = [c for c in rows.columns if c not in ("symbol", "window_start", "_batch")]
-        rows = (rows.groupBy("symbol", "window_start").agg(F.max_by(F.struct(*cols), "_batch").alias("r"))
-                .select("window_start", "symbol", "r.*").select(
-                    "window_start", "window_end", "symbol", *[c for c in cols if c not in ("window_end",)]))
-        return rows
-    return rows.drop("_batch")
+        return KeyedTable(run + "/sink", CANDLE_TABLE_KEY).read(spark)
+    return read_table(spark, run + "/sink")
 
 
 def _candle_query(spark, tables, name, spec):
     run = run_folder(spark, name)
-    run_candles(spark, log_stream(spark, table_glob(tables, "trade_log")), run, spec)
+    start_candle_stream(log_stream(spark, table_glob(tables, "trade_log")), run + "/sink", run + "/checkpoint", spec,
+                        DRAIN, log_limits(spark, tables, run)).awaitTermination()
     return candle_sink(spark, run, spec)
 
 
 def stream_candles_5s(spark: SparkSession, tables: str) -> DataFrame:
-    return _candle_query(spark, tables, "stream_candles_5s", CandleSpec(spread=True))
+    return _candle_query(spark, tables, "stream_candles_5s", CandleSpec())
 
 
 def stream_candles_1m(spark: SparkSession, tables: str) -> DataFrame:
-    return _candle_query(spark, tables, "stream_candles_1m", CandleSpec(interval_s=60, spread=True))
+    return _candle_query(spark, tables, "stream_candles_1m", CandleSpec(interval_s=60))
 
 
 def stream_candles_sliding(spark: SparkSession, tables: str) -> DataFrame:
-    return _candle_query(spark, tables, "stream_candles_sliding", CandleSpec(interval_s=10, slide_s=5, spread=True))
+    return _candle_query(spark, tables, "stream_candles_sliding", CandleSpec(interval_s=10, slide_s=5))
 
 
 def stream_average_price_bars(spark: SparkSession, tables: str) -> DataFrame:
-    return _candle_query(spark, tables, "stream_price_bars", CandleSpec(measures="average", spread=True))
+    return _candle_query(spark, tables, "stream_price_bars", CandleSpec(measures="average"))
 
 
 def stream_kline_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    return _candle_query(spark, tables, "stream_kline_upsert", CandleSpec(mode="upsert", spread=True))
-
-
-def batch_report(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Per-slice outcome of a candle stream, plus the final no-data batch.
-
-    A slice split over two micro-batches has two report rows, and candles
-    emitted for the slice after a micro-batch are reported with that next
-    slice, so rows are summed per batch index."""
-    ledger = read_batches(spark, checkpoint + "/report")
-    report = ledger.filter(F.col("n_slices").isNull())
-    final = ledger.filter(F.col("n_slices").isNotNull()).orderBy(F.col("_batch").desc()).limit(1).select(
-        F.col("n_slices").alias("batch_index"), F.col("next_watermark_ms").alias("final_watermark_ms"))
-    per_index = report.groupBy("batch_index").agg(
-        F.sum("input_records").cast("bigint").alias("input_records"),
-        F.sum("late_dropped").cast("bigint").alias("late_dropped"),
-        F.max("watermark_ms").alias("watermark_ms"),
-        F.sum("candles_written").cast("bigint").alias("candles_written"))
-    out = per_index.join(final, "batch_index", "full_outer").select(
-        "batch_index", F.coalesce("input_records", F.lit(0)).cast("bigint").alias("input_records"),
-        F.coalesce("late_dropped", F.lit(0)).cast("bigint").alias("late_dropped"),
-        F.coalesce("watermark_ms", "final_watermark_ms").alias("watermark_ms"),
-        F.coalesce("candles_written", F.lit(0)).cast("bigint").alias("candles_written"))
-    return out.withColumn("outcome", F.when(F.col("candles_written") == 0, "no data").otherwise("written"))
+    return _candle_query(spark, tables, "stream_kline_upsert", CandleSpec(mode="upsert"))
 
 
 def stream_batch_report(spark: SparkSession, tables: str) -> DataFrame:
-    run = run_folder(spark, "stream_batch_report")
-    run_candles(spark, log_stream(spark, table_glob(tables, "trade_log")), run, REPLAY)
-    return batch_report(spark, run + "/checkpoint")
+    """What each micro-batch of the live candle stream does with the stored log."""
+    limits = log_limits(spark, tables, run_folder(spark, "stream_batch_report"))
+    return analysis.batch_report(read_log(spark, table_path(tables, "trade_log")), limits)
 
 
 def stream_late_trades(spark: SparkSession, tables: str) -> DataFrame:
-    run = run_folder(spark, "stream_late_trades")
-    run_candles(spark, log_stream(spark, table_glob(tables, "trade_log")), run, REPLAY)
-    return read_table(spark, run + "/checkpoint/late").select(
-        "partition", "offset", "symbol", "trade_id", "trade_time_ms", "watermark_ms", "batch_index")
+    """The trades of the stored log that the candle stream drops as late."""
+    limits = log_limits(spark, tables, run_folder(spark, "stream_late_trades"))
+    return analysis.late_trades(read_log(spark, table_path(tables, "trade_log")), limits)
 
 
 def stream_clean_trades(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "stream_clean_trades")
     cleaning.start_cleaning(log_stream(spark, table_glob(tables, "trade_log")), run + "/trades",
-                            run + "/checkpoint", DRAIN, spread_batches=True).awaitTermination()
+                            run + "/checkpoint", DRAIN).awaitTermination()
     return read_table(spark, run + "/trades")
 
 
@@ -135,22 +107,22 @@ def stream_latest_quote(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "stream_latest_quote")
     cleaning.start_latest_quotes(log_stream(spark, table_glob(tables, "trade_log")), run + "/quotes",
                                  run + "/checkpoint", DRAIN).awaitTermination()
-    return cleaning.read_latest_quotes(spark, run + "/quotes")
+    return cleaning.quote_table(run + "/quotes").read(spark).select("symbol", "trade_id", "price", "trade_time_ms")
 
 
 def stream_normalize_feed(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "stream_normalize_feed")
     cleaning.start_feed_producer(feed_stream(spark, table_glob(tables, "feed_messages")), run + "/log",
                                  run + "/checkpoint", DRAIN).awaitTermination()
-    return read_log_folder(spark, run + "/log").drop("_batch")
+    return read_log_folder(spark, run + "/log")
 
 
-def fan_out(spark: SparkSession, source_glob: str, run: str) -> DataFrame:
+def fan_out(spark: SparkSession, source_glob: str, run: str, limits: DataFrame) -> DataFrame:
     """Start the cleaning and candle streams together on one log, each with its
     own checkpoint and sink, wait until both have drained it, and reconcile
     per symbol what each stored."""
     started = fanout.start_all(lambda: log_stream(spark, source_glob), run + "/trades", run + "/candles",
-                               run + "/checkpoints", REPLAY, DRAIN, spread_batches=True)
+                               run + "/checkpoints", CandleSpec(), DRAIN, limits)
     fanout.await_all(spark, started)
     stored = read_table(spark, run + "/trades").groupBy("symbol").agg(F.count(F.lit(1)).alias("stored_trades"))
     emitted = read_table(spark, run + "/candles").groupBy("symbol").agg(
@@ -161,4 +133,5 @@ def fan_out(spark: SparkSession, source_glob: str, run: str) -> DataFrame:
 
 
 def stream_fan_out(spark: SparkSession, tables: str) -> DataFrame:
-    return fan_out(spark, table_glob(tables, "trade_log"), run_folder(spark, "stream_fan_out"))
+    run = run_folder(spark, "stream_fan_out")
+    return fan_out(spark, table_glob(tables, "trade_log"), run, log_limits(spark, tables, run))

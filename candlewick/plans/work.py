@@ -1,7 +1,7 @@
 """Where jobs put the tables they write.
 
 Output tables and stream checkpoints live in the shared folder the cluster
-names in ``spark.checkpoint.dir`` (else in the session's warehouse folder):
+names in ``spark.checkpoint.dir``:
 every executor can reach it and it survives the loss of any one machine. Each run takes a new sub-folder, so runs never
 overwrite each other.
 """
@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, or its warehouse folder when no
-    checkpoint folder is set; both are settings of the session."""
-    root = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-            or spark.conf.get("spark.sql.warehouse.dir", None))
+    """The session's checkpoint folder."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir (SparkContext.setCheckpointDir) to a shared folder "
                            "for job outputs and checkpoints")

@@ -22,9 +22,3 @@ def write_log_folder(records: DataFrame, folder: str) -> None:
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LOG_FOLDER_SCHEMA).json(folder)
 
-
-def read_log_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LOG_FOLDER_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.json(folder)

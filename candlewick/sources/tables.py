@@ -12,25 +12,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores (a
-    small table written as one row group) over all cores before the parse-heavy
-    work. Large inputs already have many splits and are returned unchanged, so
-    no shuffle is added at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+#: Session setting with a number of partitions to deal log and feed scans to before
+#: parsing. Unset by default; it helps where a whole table is one unsplittable block.
+SCAN_PARTITIONS = "candlewick.scan.partitions"
+
+
+def dealt(df: DataFrame) -> DataFrame:
+    """The scan, dealt to the number of partitions that the session asks for, if any."""
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The message log with its fixed record schema."""
-    return spread(spark.read.schema(LOG_SCHEMA).parquet(path))
+    return dealt(spark.read.schema(LOG_SCHEMA).parquet(path))
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Raw exchange messages with their declared schema."""
-    return spread(spark.read.schema(FEED_SCHEMA).parquet(path))
+    return dealt(spark.read.schema(FEED_SCHEMA).parquet(path))
 
 
 def read_trades(spark: SparkSession, path: str) -> DataFrame:
@@ -56,10 +56,6 @@ def append(df: DataFrame, path: str, partition_by=None) -> None:
     writer.parquet(path)
 
 
-def stamp_literal(ts) -> "F.Column":
-    return F.lit(ts).cast("timestamp")
-
-
 def ensure_serving_tables(spark: SparkSession, folder: str) -> dict:
     """Create the trades, candles and price-bars tables under ``folder`` if
     they are missing (existing tables are left alone); returns their paths."""

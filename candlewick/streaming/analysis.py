@@ -1,44 +1,70 @@
 """What the candle stream loses to late data, computed in batch over a stored
 log with the same arrival-slice rule the stream applies.
 
-For each trade the *slack* is its slice's prior maximum trade time minus its
-window end: under a delay ``d`` the trade is late exactly when
+For each trade the *slack* is the maximum trade time that judges its slice (see
+``watermarks``) minus its window end: under a delay ``d`` the trade is late exactly when
 ``slack >= d``. One pass over the trades therefore evaluates every candidate
 delay at once (a conditional count per delay), with no copy of the data per
 delay.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.candles import assign_windows
-from candlewick.operators.decode import conform_storage_types, decode_wire_records, is_aggregatable, is_storable
+from candlewick.operators.decode import conform_storage_types, decode_wire_records, is_aggregatable
 from candlewick.streaming import watermarks as wm
 
 DEFAULT_DELAYS_S = (0, 5, 10, 30, 60, 300)
 
 
-def trade_slack(log: DataFrame, interval_s: int = 5, slice_s: int = 5):
-    """(trades with ``slack_ms`` and their window, largest usable trade time).
-
-    ``slack_ms`` is null for trades of the first slice, which has no watermark.
-    """
-    recs = wm.with_slice(decode_wire_records(log, keep=("partition", "offset", "timestamp")), slice_s)
-    recs = recs.withColumn("_usable", is_aggregatable())
-    slices = wm.with_prior_max(wm.slice_table(recs, F.col("_usable"))).persist()
-    summary = slices.agg(F.count(F.lit(1)).alias("rows"), F.max("slice_max_ms").alias("top")).first()
-    trades = conform_storage_types(recs.filter(F.col("_usable") & is_storable()))
-    trades = assign_windows(trades, interval_s)
-    marks = wm.broadcast_if_small(slices.select("slice", "prior_max_ms", "batch_index"), summary["rows"])
+def judged_trades(log: DataFrame, limits: DataFrame, interval_s: int = 5) -> DataFrame:
+    """Usable trades with their window's end ``end_ms`` and ``slack_ms``, null for
+    trades of the first two slices, which nothing closed can precede."""
+    recs = wm.with_slice(decode_wire_records(log, keep=("partition", "offset", "timestamp")))
+    trades = assign_windows(conform_storage_types(recs.filter(is_aggregatable())), interval_s)
     end = F.col("ws_ms") + F.lit(int(interval_s * 1000))
-    trades = trades.join(marks, "slice").withColumns({"end_ms": end, "slack_ms": F.col("prior_max_ms") - end})
-    return trades, summary["top"]
+    return trades.join(limits, "slice").withColumns({"end_ms": end, "slack_ms": F.col("closed_ms") - end})
+
+
+def late_trades(log: DataFrame, limits: DataFrame, delay_s: int = 10) -> DataFrame:
+    """Trades the candle stream drops, with the watermark that dropped each and
+    the ordinal of their arrival slice."""
+    delay = F.lit(int(delay_s * 1000))
+    return judged_trades(log, limits).filter(F.col("slack_ms") >= delay).select(
+        "partition", "offset", "symbol", "trade_id", "trade_time_ms", (F.col("closed_ms") - delay).alias("watermark_ms"),
+        "batch_index")
+
+
+def batch_report(log: DataFrame, limits: DataFrame, delay_s: int = 10) -> DataFrame:
+    """Per arrival slice, and for a last batch without data: records, late trades,
+    watermark and candles emitted. A candle is emitted by the first batch whose
+    watermark reaches its end. All but the trades is one row per slice or window."""
+    delay = F.lit(int(delay_s * 1000))
+    last = limits.agg(F.count(F.lit(1)).alias("batch_index"), F.lit(0).cast("bigint").alias("input_records"),
+                      F.max("slice_max_ms").alias("prior_max_ms"))
+    batches = limits.select("batch_index", "input_records", "prior_max_ms").unionByName(last).select(
+        "batch_index", "input_records", (F.col("prior_max_ms") - delay).alias("watermark_ms"))
+    trades = judged_trades(log, limits)
+    is_late = F.coalesce(F.col("slack_ms") >= delay, F.lit(False))
+    late = trades.filter(is_late).groupBy("batch_index").agg(F.count(F.lit(1)).alias("late_dropped"))
+    ends = trades.filter(~is_late).select("symbol", "end_ms").distinct().groupBy("end_ms").agg(F.count(F.lit(1)).alias("n"))
+    reached = batches.filter("watermark_ms IS NOT NULL").select(
+        F.col("watermark_ms").alias("at"), "batch_index", F.lit(0).cast("bigint").alias("n"))
+    both = reached.unionByName(ends.select(F.col("end_ms").alias("at"), F.lit(None).cast("bigint").alias("batch_index"), "n"))
+    first = F.min("batch_index").over(Window.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, 0))
+    emitted = both.withColumn("batch_index", first).groupBy("batch_index").agg(F.sum("n").alias("candles_written"))
+    counted = batches.join(late, "batch_index", "left").join(emitted, "batch_index", "left").fillna(
+        0, ["late_dropped", "candles_written"])
+    return counted.select("batch_index", "input_records", "late_dropped", "watermark_ms", "candles_written",
+                          F.when(F.col("candles_written") == 0, "no data").otherwise("written").alias("outcome"))
 
 
-def watermark_sensitivity(log: DataFrame, delays_s=DEFAULT_DELAYS_S, interval_s: int = 5) -> DataFrame:
+def watermark_sensitivity(log: DataFrame, limits: DataFrame, delays_s=DEFAULT_DELAYS_S, interval_s: int = 5) -> DataFrame:
     """Per delay: trades dropped as late, candles emitted, emitted candles with
     fewer trades than the full batch candle, and closed windows never emitted."""
-    trades, top = trade_slack(log, interval_s)
+    top = limits.agg(F.max("slice_max_ms").alias("top")).first()["top"]
+    trades = judged_trades(log, limits, interval_s)
     kept = {d: F.count_if(F.col("slack_ms").isNull() | (F.col("slack_ms") < F.lit(int(d * 1000)))).alias(f"k{d}")
             for d in delays_s}
     windows = trades.groupBy("symbol", "ws_ms", "end_ms").agg(F.count(F.lit(1)).alias("n"), *kept.values())

@@ -2,7 +2,7 @@
 first-copy de-duplication and the live latest-quote table; and the streaming
 feed producer.
 
-All write through ``foreachBatch`` into tables partitioned by batch id
+All write through ``foreachBatch`` into tables keyed by query and batch
 (``candlewick.streaming.sinks``), so a replayed batch is harmless, and all keep
 their offsets in a caller-given checkpoint.
 """
@@ -18,8 +18,7 @@ from candlewick.operators import decode as dec
 from candlewick.operators.normalize import read_messages
 from candlewick.plans.work import write_stamp
 from candlewick.schemas import STORED_TRADE_COLUMNS
-from candlewick.sources.tables import spread
-from candlewick.streaming.sinks import overwrite_batch
+from candlewick.streaming.sinks import KeyedTable, batch_writer, overwrite_batch, query_id
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +30,13 @@ class CleaningBatchWriter:
     read, trades written, or no data) goes to ``<checkpoint>/report``. An empty
     batch writes nothing but its report row."""
 
-    def __init__(self, trades_path: str, checkpoint: str, spread_batches: bool = False):
+    def __init__(self, trades_path: str, checkpoint: str):
         self.trades_path = trades_path
         self.root = checkpoint.rstrip("/")
-        self.spread_batches = spread_batches
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        source = spread(batch) if self.spread_batches else batch
-        decoded = dec.decode_wire_records(source, keep=("partition", "offset", "value"))
+        spark, query = batch.sparkSession, query_id(batch)
+        decoded = dec.decode_wire_records(batch, keep=("partition", "offset", "value"))
         reason = F.coalesce(dec.quarantine_reason(), F.when(~dec.is_storable(), F.lit("unstorable")))
         tagged = (decoded.withColumn("reason", reason)
                   .withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
@@ -49,14 +46,14 @@ class CleaningBatchWriter:
         if counts["records"]:
             clean = dec.clean_rows(tagged.filter(F.col("reason").isNull()), write_stamp())
             if counts["trades"]:
-                overwrite_batch(clean.select(*STORED_TRADE_COLUMNS), self.trades_path, batch_id)
+                overwrite_batch(clean.select(*STORED_TRADE_COLUMNS), self.trades_path, batch_id, query)
             rejects = tagged.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
-            overwrite_batch(rejects, f"{self.root}/quarantine", batch_id)
+            overwrite_batch(rejects, f"{self.root}/quarantine", batch_id, query)
         outcome = "written" if counts["trades"] else "no data"
         log.info("cleaning batch %s: %s records, %s trades, %s", batch_id, counts["records"], counts["trades"], outcome)
         report = spark.createDataFrame([(int(batch_id), int(counts["records"]), int(counts["trades"]), outcome)],
                                        "batch_id bigint, records bigint, trades bigint, outcome string")
-        overwrite_batch(report, f"{self.root}/report", batch_id)
+        overwrite_batch(report, f"{self.root}/report", batch_id, query)
         tagged.unpersist()
 
 
@@ -87,7 +84,7 @@ class FirstCopyBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         new = batch.filter(F.col("first_seen") == F.col("last_seen"))
         rows = new.select("symbol", "trade_id", "first.*").withColumn("processed_at", write_stamp())
-        overwrite_batch(rows.select(*STORED_TRADE_COLUMNS), self.trades_path, batch_id)
+        overwrite_batch(rows.select(*STORED_TRADE_COLUMNS), self.trades_path, batch_id, query_id(batch))
 
 
 def latest_quotes(log_stream: DataFrame) -> DataFrame:
@@ -102,29 +99,6 @@ def latest_quotes(log_stream: DataFrame) -> DataFrame:
             .select("symbol", "w.trade_id", "w.price", "w.trade_time_ms"))
 
 
-class LatestQuoteBatchWriter:
-    """Upserts the symbols a batch changed: each batch writes its symbols' new
-    rows into its own partition, and the current table holds, per symbol, the
-    row of the latest batch that wrote it (``read_latest_quotes``)."""
-
-    def __init__(self, table_path: str):
-        self.table_path = table_path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(batch, self.table_path, batch_id)
-
-
-def _latest_version(held: DataFrame) -> DataFrame:
-    cols = [c for c in held.columns if c not in ("symbol", "_batch")]
-    return held.groupBy("symbol").agg(F.max_by(F.struct(*cols), "_batch").alias("w")).select("symbol", "w.*")
-
-
-def read_latest_quotes(spark: SparkSession, table_path: str) -> DataFrame:
-    """The live quote table: one row per symbol."""
-    held = spark.read.parquet(table_path)
-    return _latest_version(held).select("symbol", "trade_id", "price", "trade_time_ms")
-
-
 class FeedBatchWriter:
     """Streaming producer: normalize raw messages and append one wire record per
     accepted message to the log folder (JSON lines, one folder partition per
@@ -137,10 +111,9 @@ class FeedBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         verdict = read_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
         accepted = verdict.filter(F.col("reason").isNull()).select("recv_id", encode_wire().alias("value"))
-        (accepted.withColumn("_batch", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").json(self.log_folder))
+        batch_writer(accepted, batch_id, query_id(batch)).json(self.log_folder)
         overwrite_batch(verdict.filter(F.col("reason").isNotNull()).select("recv_id", "reason", "missing", "value"),
-                        f"{self.root}/quarantine", batch_id)
+                        f"{self.root}/quarantine", batch_id, query_id(batch))
         verdict.unpersist()
 
 
@@ -155,12 +128,9 @@ def start(source: DataFrame, body, checkpoint: str, trigger: dict | None = None,
     return writer.start()
 
 
-def start_cleaning(source: DataFrame, trades_path: str, checkpoint: str, trigger: dict | None = None,
-                   spread_batches: bool = False):
-    """The cleaning job; ``spread_batches`` spreads large micro-batches (file
-    replays) over all cores before parsing."""
-    return start(source, CleaningBatchWriter(trades_path, checkpoint, spread_batches), checkpoint, trigger,
-                 "clean_trades")
+def start_cleaning(source: DataFrame, trades_path: str, checkpoint: str, trigger: dict | None = None):
+    """The cleaning job."""
+    return start(source, CleaningBatchWriter(trades_path, checkpoint), checkpoint, trigger, "clean_trades")
 
 
 def start_first_copy_cleaning(source: DataFrame, trades_path: str, checkpoint: str, trigger: dict | None = None):
@@ -174,9 +144,16 @@ def start_first_copy_cleaning(source: DataFrame, trades_path: str, checkpoint: s
     return writer.start()
 
 
+def quote_table(path: str) -> KeyedTable:
+    """The live quote table: one row per symbol."""
+    return KeyedTable(path, ["symbol"])
+
+
 def start_latest_quotes(source: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
+    """Merges the symbols each batch changed into the live quote table."""
+    table = quote_table(table_path)
     writer = (latest_quotes(source).writeStream.outputMode("update")
-              .foreachBatch(LatestQuoteBatchWriter(table_path))
+              .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id, query_id(batch)))
               .option("checkpointLocation", f"{checkpoint.rstrip('/')}/offsets").queryName("latest_quotes"))
     if trigger:
         writer = writer.trigger(**trigger)

@@ -1,49 +1,83 @@
 """Replay-safe micro-batch writes.
 
-Every streaming sink is a Parquet table partitioned by the micro-batch id
-(``_batch``). A batch overwrites only its own partition, so when Spark runs a
-batch again after a failure, the second attempt replaces the first instead of
-adding to it. Readers drop ``_batch``.
+Every streaming sink is a Parquet table partitioned by the query that wrote
+(``_query``, the id Spark keeps in a stream's checkpoint) and its micro-batch
+(``_batch``). A batch overwrites only its own partition, so when Spark runs it
+again after a failure, the second attempt replaces the first; a query started
+on a new checkpoint counts its batches from 0 again but adds to the table.
+Readers drop both columns.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_KEYS = ("_query", "_batch")
 
-def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_batch").parquet(path))
 
+def query_id(batch: DataFrame) -> str:
+    """Id of the stream that runs this micro-batch; the same after a restart on
+    its checkpoint. Outside a stream all batches count as one query's."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """All batches written to ``path`` (with ``_batch``), or None before the
-    first write."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
 
+def batch_writer(df: DataFrame, batch_id: int, query: str):
+    keyed = df.withColumn("_query", F.lit(query)).withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
+    return keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*BATCH_KEYS)
 
-def read_versions_before(spark: SparkSession, path: str, batch_id: int, only: int | None = None) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (or by batch ``only``)."""
-    df = read_batches(spark, path)
-    if df is None:
-        return None
-    if only is not None:
-        return df.filter(F.col("_batch") == F.lit(int(only)))
-    return df.filter(F.col("_batch") < F.lit(int(batch_id)))
 
+def overwrite_batch(df: DataFrame, path: str, batch_id: int, query: str = "none") -> None:
+    batch_writer(df, batch_id, query).parquet(path)
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return read_batches(spark, path) is not None
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A streaming sink table as its readers see it."""
+    return spark.read.parquet(path).drop(*BATCH_KEYS)
 
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """A streaming sink table as its readers see it (``_batch`` dropped)."""
-    df = read_batches(spark, path, schema)
-    return None if df is None else df.drop("_batch")
+
+class KeyedTable:
+    """A table with one row per key, replaced version by version.
+
+    Each batch merges its changes into the newest version and writes the result
+    as a version of its own; a one-row commit then points readers to it. A batch
+    that runs again starts from the version before its own. Of the versions that
+    this object wrote, the last two are kept."""
+
+    def __init__(self, path: str, keys: list[str]):
+        self.path, self.keys, self.written = path.rstrip("/"), keys, []
+
+    def _newest(self, spark: SparkSession, besides: str | None = None):
+        if not self._exists(spark, f"{self.path}/commits"):
+            return None
+        commits = spark.read.parquet(f"{self.path}/commits")
+        return commits.filter(F.col("version") != F.lit(besides or "")).orderBy(F.desc("number")).first()
+
+    @staticmethod
+    def _file_system(spark: SparkSession, path: str):
+        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+    def _exists(self, spark: SparkSession, path: str) -> bool:
+        files, location = self._file_system(spark, path)
+        return files.exists(location)
+
+    def upsert(self, changes: DataFrame, batch_id: int, query: str) -> None:
+        spark, version = changes.sparkSession, f"{query}-{int(batch_id)}"
+        before = self._newest(spark, besides=version)
+        merged = changes
+        if before is not None:
+            held = spark.read.parquet(f"{self.path}/versions/{before['version']}")
+            rows = held.withColumn("_new", F.lit(0)).unionByName(changes.withColumn("_new", F.lit(1)))
+            body = [c for c in changes.columns if c not in self.keys]
+            newest = F.max_by(F.struct(*body), "_new").alias("row")
+            merged = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*").select(*changes.columns)
+        merged.write.mode("overwrite").parquet(f"{self.path}/versions/{version}")
+        number = (before["number"] if before is not None else 0) + 1
+        commit = spark.createDataFrame([(version, number)], "version string, number bigint")
+        overwrite_batch(commit, f"{self.path}/commits", batch_id, query)
+        self.written = [v for v in self.written if v != version] + [version]
+        while len(self.written) > 2:
+            files, location = self._file_system(spark, f"{self.path}/versions/{self.written.pop(0)}")
+            files.delete(location, True)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.path}/versions/{self._newest(spark)['version']}")

@@ -1,9 +1,11 @@
 import math
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import decode as dec
+from candlewick.schemas import TRADE_FIELDS
 from tests.helpers import B, log_df, wire
 
 BASE = wire(1, "A", 100.5, 0.25, B + 1000, B + 1005)
@@ -109,3 +111,21 @@ def test_decode_parses_the_payload_once(spark, data_dir):
     log = read_log(spark, f"{data_dir}/sf0.001/trade_log.parquet")
     plan = dec.complete_trades(dec.decode_wire_records(log))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("StructField(trade_id") == 1
+
+
+# Made-up payloads that are not exactly one JSON object.
+MALFORMED = ["{}garbage", "{}{}", "{}]", "{}] hello", "{},{}", "[{}]", "{},{\"seal\":1}]"]
+
+
+@pytest.mark.parametrize("pattern", MALFORMED)
+def test_text_beyond_one_json_object_is_unreadable(spark, pattern):
+    good = wire(1, "A", 10.0, 1.0, B).decode()
+    rows = dec.decode_wire_records(log_df(spark, [pattern.replace("{}", good).encode()], [B])).collect()
+    assert all(rows[0][c] is None for c in TRADE_FIELDS)
+
+
+def test_single_quotes_and_a_bare_nan_symbol_are_refused(spark):
+    quoted = wire(1, "A", 10.0, 1.0, B).decode().replace('"', "'")
+    bare = wire(1, "A", 10.0, 1.0, B).decode().replace('"A"', "NaN")
+    first, second = dec.decode_wire_records(log_df(spark, [quoted.encode(), bare.encode()], [B, B])).orderBy("offset").collect()
+    assert first["trade_id"] is None and second["symbol"] is None

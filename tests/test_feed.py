@@ -66,3 +66,14 @@ def test_wire_records_parse_back_to_the_trade(spark, data_dir):
     trades = nrm.normalize_feed(feed)
     back = decode_wire_records(nrm.wire_records(feed), keep=("recv_id",))
     assert trades.exceptAll(back).count() == 0 and back.exceptAll(trades).count() == 0
+
+
+def test_text_beyond_one_json_value_is_no_object(spark):
+    # Made-up malformed messages.
+    v = verdicts(spark, [BASE + "]", BASE + "}] hello", BASE + BASE, BASE + "," + BASE, BASE + "] hello"])
+    assert {r["reason"] for r in v.values()} == {"not_object"}
+
+
+def test_an_integer_text_with_a_line_break_is_refused(spark):
+    v = verdicts(spark, [BASE.replace('"t":1', '"t":"5\\n"'), BASE.replace('"t":1', '"t":"5"')])
+    assert v[0]["reason"] is not None and v[1]["reason"] is None

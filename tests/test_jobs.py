@@ -167,3 +167,17 @@ def test_candle_emit_delay(spark, data_dir):
     assert mismatch(got, tables, CANDLE_EMIT_DELAY_EXACT) is None
     r = got.orderBy(F.col("candles").desc()).first()
     assert r["p50_ms"] <= r["p99_ms"] <= r["max_delay_ms"]
+
+
+def test_latency_quantiles_lie_near_exact_ranks(spark, tables):
+    from candlewick.operators.quality import arrival_lag_ms
+    log = dec.decode_wire_records(read_log(spark, f"{tables}/trade_log.parquet"), keep=("timestamp",))
+    lags = {}
+    for r in dec.complete_trades(log).select("symbol", arrival_lag_ms().alias("lag")).collect():
+        lags.setdefault(r["symbol"], []).append(r["lag"])
+    for r in queries.ingest_latency_quantiles(spark, tables).collect():
+        exact = sorted(lags[r["symbol"]])
+        assert r["records"] == len(exact)
+        for share, found in ((0.5, r["p50_ms"]), (0.9, r["p90_ms"]), (0.99, r["p99_ms"])):
+            below, upto = sum(x < found for x in exact), sum(x <= found for x in exact)
+            assert below - 1 <= share * len(exact) <= upto + 1

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.plans import streams
-from candlewick.streaming import cleaning
-from candlewick.streaming.analysis import watermark_sensitivity
+from candlewick.operators import decode as dec
+from candlewick.schemas import LOG_SCHEMA
+from candlewick.streaming import analysis, cleaning
 from candlewick.streaming.candles import CandleSpec, start_candle_stream
-from candlewick.streaming.native import start_native_candle_stream
 from candlewick.sources.tables import read_log
-from candlewick.streaming.sinks import read_table
+from candlewick.streaming.sinks import KeyedTable, read_table
+from candlewick.streaming.watermarks import slice_limits
 from tests.helpers import B, log_rows, wire
 
 DRAIN = {"availableNow": True}
@@ -27,18 +28,14 @@ SLICES = [
     [(8, "B", 27000, 50)],
     [(9, "A", 1500, 77), (10, "A", 16000, 31), (11, "A", 60000, 40)],
 ]
-# A slice's own watermark judges its trades: trade 5 (slice 2, window end 5000,
-# watermark 15000 - 10000) is late, as are 6 and 9.
-EXPECTED = {(0, "A", 10, 12, 10, 12, 2, 2), (5000, "A", 19, 20, 19, 20, 2, 2),
+# A trade is judged by the watermark of the slice before its own: trade 5 still
+# counts in the slice that closes its window, trades 6 and 9 are late.
+EXPECTED = {(0, "A", 10, 12, 8, 8, 3, 3), (5000, "A", 19, 20, 19, 20, 2, 2),
             (15000, "A", 30, 31, 30, 31, 2, 2), (25000, "B", 50, 50, 50, 50, 1, 1)}
-# Spark's own watermark operator judges late input one batch behind, so it
-# keeps trade 5 in the first candle.
-NATIVE_EXPECTED = {(0, "A", 10, 12, 8, 8, 3, 3)} | (EXPECTED - {(0, "A", 10, 12, 10, 12, 2, 2)})
 ARRIVAL0 = B + 1_000_000
 
 
 def slice_frame(spark, k, offset0):
-    from candlewick.schemas import LOG_SCHEMA
     payloads = [wire(t, s, float(p), 1.0, B + ms) for t, s, ms, p in SLICES[k]]
     return spark.createDataFrame(log_rows(payloads, [ARRIVAL0 + 5000 * k + i for i in range(len(payloads))],
                                           first_offset=offset0), LOG_SCHEMA)
@@ -54,59 +51,83 @@ def candle_set(df):
              int(r["low_price"]), int(r["close_price"]), int(r["total_volume"]), r["trade_count"]) for r in df.collect()}
 
 
-def run_engine(spark, src, run, files_per_batch=None):
-    start_candle_stream(streams.log_stream(spark, src, files_per_batch), run + "/sink", run + "/ck", CandleSpec(),
-                        DRAIN).awaitTermination()
+def scenario_limits(spark, scratch):
+    """Limits of the whole scenario, whichever of its slices have arrived."""
+    whole = scratch + "/whole"
+    drop_files(spark, whole, range(6))
+    return slice_limits(spark.read.parquet(whole), scratch + "/limits")
 
 
-def test_one_micro_batch(spark, scratch):
+def run_engine(spark, src, run, files_per_batch=None, limits=None, checkpoint="/ck", spec=CandleSpec()):
+    start_candle_stream(streams.log_stream(spark, src, files_per_batch), run + "/sink", run + checkpoint, spec,
+                        DRAIN, limits).awaitTermination()
+
+
+def test_replay_in_one_micro_batch(spark, scratch):
     drop_files(spark, scratch + "/src", range(6))
-    run_engine(spark, scratch + "/src", scratch)
+    run_engine(spark, scratch + "/src", scratch, limits=scenario_limits(spark, scratch))
     assert candle_set(read_table(spark, scratch + "/sink")) == EXPECTED
-    late = {r["trade_id"] for r in read_table(spark, scratch + "/ck/late").collect()}
-    assert late == {5, 6, 9}
 
 
-def test_one_micro_batch_per_slice_and_report(spark, scratch):
+def test_live_run_with_one_slice_per_micro_batch(spark, scratch):
     drop_files(spark, scratch + "/src", range(6))
     run_engine(spark, scratch + "/src", scratch, files_per_batch=1)
     assert candle_set(read_table(spark, scratch + "/sink")) == EXPECTED
-    report = {r["batch_index"]: r for r in streams.batch_report(spark, scratch + "/ck").collect()}
+
+
+def test_late_trades_and_report_per_slice(spark, scratch):
+    limits = scenario_limits(spark, scratch)
+    log = spark.read.parquet(scratch + "/whole")
+    assert {r["trade_id"] for r in analysis.late_trades(log, limits).collect()} == {6, 9}
+    report = {r["batch_index"]: r for r in analysis.batch_report(log, limits).collect()}
     assert [report[i]["watermark_ms"] for i in range(7)] == [
         None, B - 4000, B + 5000, B + 5000, B + 5000, B + 17000, B + 50000]
-    assert [report[i]["late_dropped"] for i in range(7)] == [0, 0, 1, 1, 0, 1, 0]
+    assert [report[i]["late_dropped"] for i in range(7)] == [0, 0, 0, 1, 0, 1, 0]
     assert [report[i]["candles_written"] for i in range(7)] == [0, 0, 1, 0, 0, 1, 2]
     assert report[6]["input_records"] == 0 and report[2]["outcome"] == "written" and report[0]["outcome"] == "no data"
 
 
 def test_restart_resumes_state_and_watermark(spark, scratch):
-    src = scratch + "/src"
+    src, limits = scratch + "/src", scenario_limits(spark, scratch)
     drop_files(spark, src, range(4))
-    run_engine(spark, src, scratch)
+    run_engine(spark, src, scratch, limits=limits)
     drop_files(spark, src, range(4, 6))
-    run_engine(spark, src, scratch)
+    run_engine(spark, src, scratch, limits=limits)
     assert candle_set(read_table(spark, scratch + "/sink")) == EXPECTED
 
 
-def test_replayed_batch_is_harmless(spark, scratch):
-    from candlewick.streaming.candles import CandleBatchWriter
-    drop_files(spark, scratch + "/src", range(6))
-    writer = CandleBatchWriter(CandleSpec(), scratch + "/sink", scratch + "/ck")
-    batch = spark.read.parquet(scratch + "/src")
-    writer(batch, 0)
-    writer(batch, 0)
-    assert candle_set(read_table(spark, scratch + "/sink")) == EXPECTED
+def test_a_cut_inside_a_slice_never_splits_a_candle(spark, scratch):
+    for k in range(6):
+        rows = slice_frame(spark, k, 100 * k).collect()
+        for row in rows:
+            spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(scratch + "/src")
+    run_engine(spark, scratch + "/src", scratch, files_per_batch=1)
+    keys = [(c[0], c[1]) for c in (tuple(r) for r in read_table(spark, scratch + "/sink").select(
+        "window_start", "symbol").collect())]
+    assert keys and len(keys) == len(set(keys))
 
 
-def test_native_watermark_with_one_batch_per_slice(spark, scratch):
-    drop_files(spark, scratch + "/src", range(6))
-    start_native_candle_stream(streams.log_stream(spark, scratch + "/src", 1), scratch + "/sink", scratch + "/ck",
-                               trigger=DRAIN).awaitTermination()
-    assert candle_set(read_table(spark, scratch + "/sink")) == NATIVE_EXPECTED
+def test_a_new_checkpoint_adds_to_the_table(spark, scratch):
+    for k, start in ((0, 0), (1, 3)):
+        drop_files(spark, f"{scratch}/src{k}", range(start, start + 3))
+        cleaning.start_cleaning(streams.log_stream(spark, f"{scratch}/src{k}"), scratch + "/trades", f"{scratch}/ck{k}",
+                                DRAIN).awaitTermination()
+        run_engine(spark, f"{scratch}/src{k}", scratch, checkpoint=f"/candles{k}")
+    stored = {r["trade_id"] for r in read_table(spark, scratch + "/trades").collect()}
+    assert stored == set(range(1, 12))
+    assert {r["symbol"] for r in read_table(spark, scratch + "/sink").collect()} == {"A", "B"}
+
+
+def test_keyed_table_has_one_row_per_key_after_each_batch(spark, scratch):
+    table = KeyedTable(scratch + "/t", ["k"])
+    for batch, rows in enumerate([[(1, "a"), (2, "b")], [(2, "c")], [(3, "d")], [(3, "e")]]):
+        table.upsert(spark.createDataFrame(rows, "k int, v string"), batch, "q")
+    table.upsert(spark.createDataFrame([(3, "f")], "k int, v string"), 3, "q")
+    assert sorted(map(tuple, table.read(spark).collect())) == [(1, "a"), (2, "c"), (3, "f")]
+    assert sorted(map(tuple, KeyedTable(scratch + "/t", ["k"]).read(spark).collect())) == [(1, "a"), (2, "c"), (3, "f")]
 
 
 def test_cleaning_stream_equals_batch_cleaning(spark, scratch, data_dir):
-    from candlewick.operators import decode as dec
     src = f"{data_dir}/sf0.001/trade_log.parquet*"
     cleaning.start_cleaning(streams.log_stream(spark, src), scratch + "/trades", scratch + "/ck", DRAIN).awaitTermination()
     stored = read_table(spark, scratch + "/trades").drop("processed_at")
@@ -147,11 +168,12 @@ def brute_force_stream(path, delay_ms=10000, width=5000):
                       price=_num(obj.get("price")), qty=_num(obj.get("quantity")), ttm=_int64(obj.get("trade_time_ms")))
         ok = all(fields[k] is not None for k in fields) and 946684800000 <= fields["ttm"] < 4102444800000
         slices[ms // 5000].append((ok, fields, (r["partition"], r["offset"])))
-    prior = None
+    prior = closed = None
     kept = defaultdict(list)
     late = set()
     for s in sorted(slices):
-        wmark = prior - delay_ms if prior is not None else None
+        wmark = closed - delay_ms if closed is not None else None
+        closed = prior
         for ok, f, rid in slices[s]:
             if not ok:
                 continue
@@ -179,7 +201,7 @@ def brute_force_stream(path, delay_ms=10000, width=5000):
     return out, late
 
 
-def test_stream_matches_a_brute_force_reading(spark, data_dir):
+def test_stream_matches_a_brute_force_reading(spark, data_dir, scratch):
     expected, expected_late = brute_force_stream(f"{data_dir}/sf0.001/trade_log.parquet")
     got_df = streams.stream_candles_5s(spark, f"{data_dir}/sf0.001")
     got = {(r["symbol"], int(r["window_start"].timestamp() * 1000)): (
@@ -189,12 +211,12 @@ def test_stream_matches_a_brute_force_reading(spark, data_dir):
     late = {(r["partition"], r["offset"]) for r in streams.stream_late_trades(spark, f"{data_dir}/sf0.001").collect()}
     assert late == expected_late
     log = read_log(spark, f"{data_dir}/sf0.001/trade_log.parquet")
-    sens = {r["delay_s"]: r for r in watermark_sensitivity(log).collect()}
+    limits = slice_limits(log, scratch + "/limits")
+    sens = {r["delay_s"]: r for r in analysis.watermark_sensitivity(log, limits).collect()}
     assert sens[10]["late_dropped"] == len(expected_late) and sens[10]["candles_emitted"] == len(expected)
 
 
 def test_first_copy_stream_across_batches_and_restart(spark, scratch):
-    from candlewick.schemas import LOG_SCHEMA
     src = scratch + "/src"
 
     def drop(payloads, arrivals, first_offset):
@@ -214,7 +236,6 @@ def test_first_copy_stream_across_batches_and_restart(spark, scratch):
 
 
 def test_latest_quote_stream_across_batches(spark, scratch):
-    from candlewick.schemas import LOG_SCHEMA
     src = scratch + "/src"
     for k, payloads in enumerate([[wire(5, "A", 10.0, 1.0, B + 100), wire(1, "B", 1.0, 1.0, B)],
                                   [wire(4, "A", 9.0, 1.0, B + 50), wire(2, "B", 2.0, 1.0, B + 1)]]):
@@ -223,15 +244,14 @@ def test_latest_quote_stream_across_batches(spark, scratch):
     cleaning.start_latest_quotes(streams.log_stream(spark, src, 1), scratch + "/q", scratch + "/ck",
                                  DRAIN).awaitTermination()
     got = sorted((r["symbol"], r["trade_id"], float(r["price"])) for r in
-                 cleaning.read_latest_quotes(spark, scratch + "/q").collect())
+                 cleaning.quote_table(scratch + "/q").read(spark).collect())
     assert got == [("A", 5, 10.0), ("B", 2, 2.0)]
 
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_any_batching_gives_the_same_candles(spark, scratch, data_dir, seed):
     """Cut the arrival-ordered log at random records (also inside a 5 s slice)
-    into micro-batches: candles, late trades and the per-slice report must
-    equal those of a single micro-batch."""
+    into micro-batches: the candles must equal those of a single micro-batch."""
     import random
     from pyspark.sql import Window
     log = read_log(spark, f"{data_dir}/sf0.001/trade_log.parquet")
@@ -244,29 +264,17 @@ def test_any_batching_gives_the_same_candles(spark, scratch, data_dir, seed):
         ordered.filter((F.col("_i") >= lo) & (F.col("_i") < hi)).drop("_i").coalesce(1).write.mode("append").parquet(
             scratch + "/src")
         lo = hi
-    run_engine(spark, scratch + "/src", scratch, files_per_batch=1)
+    run_engine(spark, scratch + "/src", scratch, files_per_batch=1, limits=slice_limits(log, scratch + "/limits"))
     split = read_table(spark, scratch + "/sink").drop("processed_at")
     whole = streams.stream_candles_5s(spark, f"{data_dir}/sf0.001").drop("processed_at")
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
-    late_split = read_table(spark, scratch + "/ck/late").select("partition", "offset", "watermark_ms", "batch_index")
-    late_whole = streams.stream_late_trades(spark, f"{data_dir}/sf0.001").select(
-        "partition", "offset", "watermark_ms", "batch_index")
-    assert late_split.exceptAll(late_whole).count() == 0 and late_whole.exceptAll(late_split).count() == 0
-    rep_split = streams.batch_report(spark, scratch + "/ck")
-    rep_whole = streams.stream_batch_report(spark, f"{data_dir}/sf0.001")
-    assert rep_split.exceptAll(rep_whole).count() == 0 and rep_whole.exceptAll(rep_split).count() == 0
-
-
-def test_cleaning_batch_interrupted_mid_write_is_replaced(spark, scratch, data_dir):
-    from candlewick.operators import decode as dec
-    from candlewick.streaming.sinks import overwrite_batch
-    src = f"{data_dir}/sf0.001/trade_log.parquet*"
-    # Leftovers of a first attempt at batch 0 that died before its commit.
-    batch = dec.clean_rows(dec.decode_wire_records(read_log(spark, f"{data_dir}/sf0.001/trade_log.parquet"))).limit(5)
-    overwrite_batch(batch.select(*[c for c in batch.columns]), scratch + "/trades", 0)
-    cleaning.start_cleaning(streams.log_stream(spark, src), scratch + "/trades", scratch + "/ck", DRAIN).awaitTermination()
+
+
+def test_a_cleaning_batch_that_runs_again_is_replaced(spark, scratch, data_dir):
+    batch = read_log(spark, f"{data_dir}/sf0.001/trade_log.parquet")
+    writer = cleaning.CleaningBatchWriter(scratch + "/trades", scratch + "/ck")
+    writer(batch.limit(5), 0)
+    writer(batch, 0)
+    expected = dec.clean_rows(dec.decode_wire_records(batch)).drop("processed_at")
     stored = read_table(spark, scratch + "/trades").drop("processed_at")
-    expected = dec.clean_rows(dec.decode_wire_records(read_log(spark, f"{data_dir}/sf0.001/trade_log.parquet"))).drop(
-        "processed_at")
-    assert stored.count() == expected.count()
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
