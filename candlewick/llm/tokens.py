@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Pieces kept per worker process; the cache starts anew beyond it.
-CACHED_PIECES = 800_000
+CACHED_PIECES = 600_000
 #: Pieces given to the library in one call.
 PIECES_PER_CALL = 2_000
 #: Bytes of text encoded at once, which bounds the memory of the arrays involved.
