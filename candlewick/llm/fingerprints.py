@@ -9,7 +9,7 @@ being the finest that yields at most `LONGEST_SIGNATURE` chunks:
     <block size>:<signature>:<signature at twice the size>:<signature at four times>
 
 Two fingerprints are compared at the finest block size they share, by the edit distance
-of their signatures. They are `null`-free and equal for equal texts.
+of their signatures. Equal texts have equal fingerprints.
 """
 
 from __future__ import annotations
