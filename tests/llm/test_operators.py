@@ -236,3 +236,15 @@ def test_fingerprints_follow_shared_text(spark):
     longest = prose(3, 400_000)
     edited = longest[:1_500_000] + "!" + longest[1_500_000:]
     assert fingerprints.fingerprint_likeness(*map(fingerprints.fingerprint_text, (longest, edited))) > 0.9
+
+
+def test_near_copies_are_found_among_texts_that_share_a_passage(spark):
+    # Made-up words: every text opens with the same passage, and each second one copies the text before it.
+    passage = " ".join(f"common{k}" for k in range(60))
+    rows = []
+    for pair in range(40):
+        words = [f"own{pair}x{k}" for k in range(60)]
+        rows.append((2 * pair, f"{passage} {' '.join(words)}"))
+        rows.append((2 * pair + 1, f"{passage} {' '.join([*words[:30], 'edited', *words[31:]])}"))
+    classes = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in classes.collect()} == {k: k - k % 2 for k in range(80)}
