@@ -58,6 +58,24 @@ def id_gaps(ids: DataFrame, key: str = "symbol", id_col: str = "trade_id", range
         "missing", F.col("gap_last") - F.col("gap_first") + 1)
 
 
+def suspect_prices(trades: DataFrame) -> DataFrame:
+    """Trades priced far from their market: at zero or below, or under half or over
+    twice the median of their symbol's positive prices in the same minute. Such
+    trades pass the usability checks but distort candle highs and lows.
+
+    The median is the lower of the two middle prices where their number is even;
+    NaN prices are left out. Keys are (symbol, minute), so a hot symbol spreads.
+    """
+    minute = bucket_start_ms(F.col("trade_time_ms"), 60_000)
+    priced = trades.filter(~F.isnan("price")).withColumn("minute", minute)
+    middle = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)")
+    medians = priced.filter("price > 0").groupBy("symbol", "minute").agg(middle.alias("median_price"))
+    price, median = F.col("price"), F.col("median_price")
+    return (priced.join(medians, ["symbol", "minute"], "left")
+            .filter((price <= 0) | (price < median / 2) | (price > median * 2))
+            .select("partition", "offset", "symbol", "trade_id", "trade_time_ms", "price", "median_price"))
+
+
 def normal_symbol(symbol: Column) -> Column:
     """Leading and trailing Unicode white space removed, then upper case by the
     locale-free Unicode mapping."""

@@ -243,6 +243,10 @@ def price_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return qa.price_quantiles(complete_trades(spark, tables))
 
 
+def suspect_prices(spark: SparkSession, tables: str) -> DataFrame:
+    return qa.suspect_prices(aggregatable_trades(spark, tables))
+
+
 def approx_distinct_trades(spark: SparkSession, tables: str) -> DataFrame:
     return qa.approx_distinct_trades(complete_trades(spark, tables))
 

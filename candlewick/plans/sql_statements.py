@@ -484,7 +484,20 @@ WHERE NOT EXISTS (SELECT 1 FROM settled s WHERE s.symbol = f.symbol AND s.trade_
 """
 
 # Job name -> statement, for the jobs whose result SQL states exactly.
+SUSPECT_PRICES = DECODED_LOG + """
+, priced AS (SELECT *, trade_time_ms // 60000 AS minute FROM flagged WHERE aggregatable AND NOT isnan(price)),
+ranked AS (
+  SELECT symbol, minute, price, row_number() OVER (PARTITION BY symbol, minute ORDER BY price) AS nth,
+         count(*) OVER (PARTITION BY symbol, minute) AS n
+  FROM priced WHERE price > 0),
+medians AS (SELECT symbol, minute, price AS median_price FROM ranked WHERE nth = (n + 1) // 2)
+SELECT "partition", "offset", symbol, trade_id, trade_time_ms, price, median_price
+FROM priced LEFT JOIN medians USING (symbol, minute)
+WHERE price <= 0 OR price < median_price / 2 OR price > median_price * 2
+"""
+
 BY_JOB = {
+    "suspect_prices": SUSPECT_PRICES,
     "candles_5s": CANDLES_5S, "candles_1m": CANDLES_1M, "candles_1h": CANDLES_1H,
     "candles_sliding": CANDLES_SLIDING, "average_price_bars": AVERAGE_PRICE_BARS,
     "symbol_session_summary": SYMBOL_SESSION_SUMMARY, "decode_wire_records": DECODE_WIRE_RECORDS,
