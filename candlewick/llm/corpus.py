@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.plans.work import run_folder
 from candlewick.sources.tables import table_path
@@ -21,3 +22,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_file_order(df: DataFrame) -> DataFrame:
+    """Rows read from one folder of Parquet part files, in partitions that follow the files and their rows.
+
+    A plain scan takes large files first and puts small ones together. Part numbers have five digits or
+    more, so a longer name is a later part.
+    """
+    path = F.col("_metadata.file_path")
+    placed = df.select(F.struct(*df.columns).alias("row"), F.length(path).alias("digits"), path.alias("path"), F.col("_metadata.row_index").alias("nth"))
+    order = ["digits", "path", "nth"]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")

@@ -6,8 +6,9 @@ goes to the cheapest sequence that still has room for it. Only a document that f
 nowhere is cut.
 
 Each task packs the rows of its own input partition in groups of `GROUP_SEQUENCES`
-sequences, so no text is shuffled, and an order laid down in the input files (such
-as a source mix) carries over to the sequences. A group's sequences hold exactly its
+sequences, so no text is shuffled, and the order of the partitions carries over to
+the sequences. Files are not read in their order: where it matters (as after a source
+mix), `corpus.in_file_order` restores it first. A group's sequences hold exactly its
 tokens: all are full but a last few, whose lengths are powers of two, which need no
 padding either.
 """

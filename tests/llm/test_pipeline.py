@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small documents. All texts are made up for the tests."""
 
 import corpus_pipeline
+from candlewick.llm import packing
 from candlewick.llm.corpus import saved
 from tests.llm.test_operators import prose
 
@@ -16,3 +17,15 @@ def test_repeated_passages_go_from_all_documents_but_near_copies_go_whole(spark)
         docs = saved(stage(spark, docs, ""), "stage")
     found = {r["doc_id"]: r["text"].split("\n") for r in docs.collect()}
     assert found == {1: first, 2: second, 4: [own[0]], 5: texts[5][:3]}
+
+
+def test_sequences_follow_the_order_of_part_files(spark, scratch, monkeypatch):
+    # Each text fills a group of its own; the largest files are neither first nor last.
+    monkeypatch.setattr(packing, "GROUP_SEQUENCES", 1)
+    rows = [(k, prose(k, 3000 + 500 * (k * 7 % 12))) for k in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.repartitionByRange(12, "doc_id").write.parquet(f"{scratch}/mixed")
+    docs = spark.read.parquet(f"{scratch}/mixed")
+    assert len(docs.inputFiles()) > 6
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").select("sequence_id", "doc_id").collect()
+    assert [doc for _, doc in sorted(pieces)] == sorted(doc for _, doc in pieces)
