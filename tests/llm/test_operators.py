@@ -248,3 +248,12 @@ def test_near_copies_are_found_among_texts_that_share_a_passage(spark):
         rows.append((2 * pair + 1, f"{passage} {' '.join([*words[:30], 'edited', *words[31:]])}"))
     classes = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r["doc_id"]: r["class_id"] for r in classes.collect()} == {k: k - k % 2 for k in range(80)}
+
+
+def test_the_search_goes_on_after_a_turn_without_links(spark):
+    # Made-up words: 200 texts share a passage, and the only near copies consist of it.
+    passage = " ".join(f"shared1x{k}" for k in range(100))
+    rows = [(k, f"{passage} {' '.join(f'own{k}x{i}' for i in range(60))}") for k in range(200)]
+    rows += [(200, passage), (201, f"{passage} edited")]
+    classes = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in classes.collect()} == {k: min(k, 200) for k in range(202)}
