@@ -49,13 +49,18 @@ def first_write_key() -> Column:
     return F.struct(F.col("processed_at"), *[x for c in rest for x in _nulls_last(c)])
 
 
-def dedup_trades(trades: DataFrame) -> DataFrame:
-    """One row per (symbol, trade_id): the first write."""
-    key = first_write_key()
+def counted_trades(trades: DataFrame, copies: Column | None = None) -> DataFrame:
+    """One row per (symbol, trade_id), the first write, with its number of ``copies``. Each row counts as
+    one, or as many as ``copies`` says."""
     body = [c for c in STORED_TRADE_COLUMNS if c not in TRADE_KEY]
     return (trades.groupBy(*TRADE_KEY)
-            .agg(F.min_by(F.struct(*body), key).alias("k"))
-            .select(*[F.col(c) if c in TRADE_KEY else F.col("k." + c) for c in STORED_TRADE_COLUMNS]))
+            .agg(F.min_by(F.struct(*body), first_write_key()).alias("k"), F.sum(F.lit(1) if copies is None else copies).alias("copies"))
+            .select(*[F.col(c) if c in TRADE_KEY else F.col("k." + c) for c in STORED_TRADE_COLUMNS], "copies"))
+
+
+def dedup_trades(trades: DataFrame) -> DataFrame:
+    """One row per (symbol, trade_id): the first write."""
+    return counted_trades(trades).select(*STORED_TRADE_COLUMNS)
 
 
 def first_write_per_trade(trades: DataFrame) -> DataFrame:

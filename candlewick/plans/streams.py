@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.plans.work import run_folder, use_utc
-from candlewick.schemas import FEED_SCHEMA, LOG_SCHEMA
+from candlewick.schemas import CANDLE_SCHEMA, FEED_SCHEMA, LOG_SCHEMA, PRICE_BAR_SCHEMA, STORED_TRADE_SCHEMA
 from candlewick.sources.logfolder import read_log_folder
 from candlewick.sources.tables import dealt, read_log, table_path
 from candlewick.streaming import analysis, cleaning, fanout
-from candlewick.streaming.candles import CANDLE_TABLE_KEY, CandleSpec, start_candle_stream
-from candlewick.streaming.sinks import KeyedTable, read_table
+from candlewick.streaming.candles import CandleSpec, candle_table, start_candle_stream
+from candlewick.streaming.late import read_late_trades, read_slices, start_late_trades
+from candlewick.streaming.sinks import read_table
 from candlewick.streaming.watermarks import slice_limits
 
 DRAIN = {"availableNow": True}
@@ -45,18 +46,25 @@ def log_limits(spark: SparkSession, tables: str, run: str) -> DataFrame:
 
 
 def candle_sink(spark: SparkSession, run: str, spec: CandleSpec) -> DataFrame:
+    schema = PRICE_BAR_SCHEMA if spec.measures == "average" else CANDLE_SCHEMA
     if spec.mode == "upsert":
-        return KeyedTable(run + "/sink", CANDLE_TABLE_KEY).read(spark)
-    return read_table(spark, run + "/sink")
+        return candle_table(run + "/sink").read(spark, schema)
+    return read_table(spark, run + "/sink", schema)
 
 
-def _candle_query(spark, tables, name, spec):
-    run = run_folder(spark, name)
-    start_candle_stream(log_stream(spark, table_glob(tables, "trade_log")), run + "/sink", run + "/checkpoint", spec,
-                        DRAIN, log_limits(spark, tables, run)).awaitTermination()
+def run_candles(spark: SparkSession, source_glob: str, run: str, spec: CandleSpec = CandleSpec()) -> DataFrame:
+    """Drain a log into candles under ``run`` and return them. The trades that come too late for them are stored
+    first (``<run>/late``), with the arrival slices by which the candle job then replays the log."""
+    start_late_trades(log_stream(spark, source_glob), run + "/late", run + "/checkpoint/late", spec, DRAIN).awaitTermination()
+    start_candle_stream(log_stream(spark, source_glob), run + "/sink", run + "/checkpoint", spec, DRAIN,
+                        read_slices(spark, run + "/late")).awaitTermination()
     return candle_sink(spark, run, spec)
 
 
+def _candle_query(spark, tables, name, spec):
+    return run_candles(spark, table_glob(tables, "trade_log"), run_folder(spark, name), spec)
+
+
 def stream_candles_5s(spark: SparkSession, tables: str) -> DataFrame:
     return _candle_query(spark, tables, "stream_candles_5s", CandleSpec())
 
@@ -78,36 +86,38 @@ def stream_kline_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_batch_report(spark: SparkSession, tables: str) -> DataFrame:
-    """What each micro-batch of the live candle stream does with the stored log."""
-    limits = log_limits(spark, tables, run_folder(spark, "stream_batch_report"))
-    return analysis.batch_report(read_log(spark, table_path(tables, "trade_log")), limits)
+    """What each micro-batch of the candle stream did with the log, from what the stream stored."""
+    run = run_folder(spark, "stream_batch_report")
+    candles = run_candles(spark, table_glob(tables, "trade_log"), run)
+    return analysis.batch_report(read_slices(spark, run + "/late"), read_late_trades(spark, run + "/late"), candles)
 
 
 def stream_late_trades(spark: SparkSession, tables: str) -> DataFrame:
-    """The trades of the stored log that the candle stream drops as late."""
-    limits = log_limits(spark, tables, run_folder(spark, "stream_late_trades"))
-    return analysis.late_trades(read_log(spark, table_path(tables, "trade_log")), limits)
+    """The trades of the log that come too late for the candle stream."""
+    run = run_folder(spark, "stream_late_trades")
+    start_late_trades(log_stream(spark, table_glob(tables, "trade_log")), run + "/late", run + "/checkpoint", trigger=DRAIN).awaitTermination()
+    return read_late_trades(spark, run + "/late").drop("price", "quantity")
 
 
 def stream_clean_trades(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "stream_clean_trades")
     cleaning.start_cleaning(log_stream(spark, table_glob(tables, "trade_log")), run + "/trades",
                             run + "/checkpoint", DRAIN).awaitTermination()
-    return read_table(spark, run + "/trades")
+    return read_table(spark, run + "/trades", STORED_TRADE_SCHEMA)
 
 
 def stream_dedup_trades(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "stream_dedup_trades")
     cleaning.start_first_copy_cleaning(log_stream(spark, table_glob(tables, "trade_log")), run + "/trades",
                                        run + "/checkpoint", DRAIN).awaitTermination()
-    return read_table(spark, run + "/trades")
+    return read_table(spark, run + "/trades", STORED_TRADE_SCHEMA)
 
 
 def stream_latest_quote(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "stream_latest_quote")
     cleaning.start_latest_quotes(log_stream(spark, table_glob(tables, "trade_log")), run + "/quotes",
                                  run + "/checkpoint", DRAIN).awaitTermination()
-    return cleaning.quote_table(run + "/quotes").read(spark).select("symbol", "trade_id", "price", "trade_time_ms")
+    return cleaning.quote_table(run + "/quotes").read(spark, cleaning.QUOTE_SCHEMA).select("symbol", "trade_id", "price", "trade_time_ms")
 
 
 def stream_normalize_feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,8 +134,8 @@ def fan_out(spark: SparkSession, source_glob: str, run: str, limits: DataFrame)
     started = fanout.start_all(lambda: log_stream(spark, source_glob), run + "/trades", run + "/candles",
                                run + "/checkpoints", CandleSpec(), DRAIN, limits)
     fanout.await_all(spark, started)
-    stored = read_table(spark, run + "/trades").groupBy("symbol").agg(F.count(F.lit(1)).alias("stored_trades"))
-    emitted = read_table(spark, run + "/candles").groupBy("symbol").agg(
+    stored = read_table(spark, run + "/trades", STORED_TRADE_SCHEMA).groupBy("symbol").agg(F.count(F.lit(1)).alias("stored_trades"))
+    emitted = read_table(spark, run + "/candles", CANDLE_SCHEMA).groupBy("symbol").agg(
         F.sum("trade_count").cast("bigint").alias("candle_trades"))
     return stored.join(emitted, "symbol", "full_outer").select(
         "symbol", F.coalesce("stored_trades", F.lit(0)).alias("stored_trades"),

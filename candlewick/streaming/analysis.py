@@ -1,5 +1,5 @@
-"""What the candle stream loses to late data, computed in batch over a stored
-log with the same arrival-slice rule the stream applies.
+"""What the candle stream loses to late data: a report per batch from what a run stored, and the losses
+under other watermark delays, computed over a stored log with the same arrival-slice rule.
 
 For each trade the *slack* is the maximum trade time that judges its slice (see
 ``watermarks``) minus its window end: under a delay ``d`` the trade is late exactly when
@@ -27,34 +27,25 @@ def judged_trades(log: DataFrame, limits: DataFrame, interval_s: int = 5) -> Dat
     return trades.join(limits, "slice").withColumns({"end_ms": end, "slack_ms": F.col("closed_ms") - end})
 
 
-def late_trades(log: DataFrame, limits: DataFrame, delay_s: int = 10) -> DataFrame:
-    """Trades the candle stream drops, with the watermark that dropped each and
-    the ordinal of their arrival slice."""
-    delay = F.lit(int(delay_s * 1000))
-    return judged_trades(log, limits).filter(F.col("slack_ms") >= delay).select(
-        "partition", "offset", "symbol", "trade_id", "trade_time_ms", (F.col("closed_ms") - delay).alias("watermark_ms"),
-        "batch_index")
-
+def batch_report(slices: DataFrame, late: DataFrame, candles: DataFrame, delay_s: int = 10) -> DataFrame:
+    """Per arrival slice, and for a last batch without data: records, late trades, watermark and candles emitted,
+    from what a run stored: its slices, late trades and candles.
 
-def batch_report(log: DataFrame, limits: DataFrame, delay_s: int = 10) -> DataFrame:
-    """Per arrival slice, and for a last batch without data: records, late trades,
-    watermark and candles emitted. A candle is emitted by the first batch whose
-    watermark reaches its end. All but the trades is one row per slice or window."""
+    A candle is emitted by the first batch whose watermark reaches its end. All but the late trades is one row per
+    slice or window."""
     delay = F.lit(int(delay_s * 1000))
-    last = limits.agg(F.count(F.lit(1)).alias("batch_index"), F.lit(0).cast("bigint").alias("input_records"),
+    last = slices.agg(F.count(F.lit(1)).alias("batch_index"), F.lit(0).cast("bigint").alias("input_records"),
                       F.max("slice_max_ms").alias("prior_max_ms"))
-    batches = limits.select("batch_index", "input_records", "prior_max_ms").unionByName(last).select(
+    batches = slices.select("batch_index", "input_records", "prior_max_ms").unionByName(last).select(
         "batch_index", "input_records", (F.col("prior_max_ms") - delay).alias("watermark_ms"))
-    trades = judged_trades(log, limits)
-    is_late = F.coalesce(F.col("slack_ms") >= delay, F.lit(False))
-    late = trades.filter(is_late).groupBy("batch_index").agg(F.count(F.lit(1)).alias("late_dropped"))
-    ends = trades.filter(~is_late).select("symbol", "end_ms").distinct().groupBy("end_ms").agg(F.count(F.lit(1)).alias("n"))
+    dropped = late.groupBy("batch_index").agg(F.count(F.lit(1)).alias("late_dropped"))
+    ends = candles.groupBy(F.unix_millis("window_end").alias("at")).agg(F.count(F.lit(1)).alias("n"))
     reached = batches.filter("watermark_ms IS NOT NULL").select(
         F.col("watermark_ms").alias("at"), "batch_index", F.lit(0).cast("bigint").alias("n"))
-    both = reached.unionByName(ends.select(F.col("end_ms").alias("at"), F.lit(None).cast("bigint").alias("batch_index"), "n"))
+    both = reached.unionByName(ends.select("at", F.lit(None).cast("bigint").alias("batch_index"), "n"))
     first = F.min("batch_index").over(Window.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, 0))
     emitted = both.withColumn("batch_index", first).groupBy("batch_index").agg(F.sum("n").alias("candles_written"))
-    counted = batches.join(late, "batch_index", "left").join(emitted, "batch_index", "left").fillna(
+    counted = batches.join(dropped, "batch_index", "left").join(emitted, "batch_index", "left").fillna(
         0, ["late_dropped", "candles_written"])
     return counted.select("batch_index", "input_records", "late_dropped", "watermark_ms", "candles_written",
                           F.when(F.col("candles_written") == 0, "no data").otherwise("written").alias("outcome"))

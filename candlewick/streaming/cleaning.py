@@ -144,6 +144,9 @@ def start_first_copy_cleaning(source: DataFrame, trades_path: str, checkpoint: s
     return writer.start()
 
 
+QUOTE_SCHEMA = "symbol string, trade_id bigint, price decimal(20,8), trade_time_ms bigint"
+
+
 def quote_table(path: str) -> KeyedTable:
     """The live quote table: one row per symbol."""
     return KeyedTable(path, ["symbol"])

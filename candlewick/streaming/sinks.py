@@ -8,8 +8,11 @@ on a new checkpoint counts its batches from 0 again but adds to the table.
 Readers drop both columns.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from candlewick.sources.parts import PartedTables
 
 BATCH_KEYS = ("_query", "_batch")
 
@@ -29,55 +32,42 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int, query: str = "none"
     batch_writer(df, batch_id, query).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A streaming sink table as its readers see it."""
-    return spark.read.parquet(path).drop(*BATCH_KEYS)
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A streaming sink table as its readers see it. With a ``schema``, one that no batch has written to yet is empty."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if schema is not None and not location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+        return spark.createDataFrame([], schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path).drop(*BATCH_KEYS)
 
 
 class KeyedTable:
-    """A table with one row per key, replaced version by version.
-
-    Each batch merges its changes into the newest version and writes the result
-    as a version of its own; a one-row commit then points readers to it. A batch
-    that runs again starts from the version before its own. Of the versions that
-    this object wrote, the last two are kept."""
-
-    def __init__(self, path: str, keys: list[str]):
-        self.path, self.keys, self.written = path.rstrip("/"), keys, []
-
-    def _newest(self, spark: SparkSession, besides: str | None = None):
-        if not self._exists(spark, f"{self.path}/commits"):
-            return None
-        commits = spark.read.parquet(f"{self.path}/commits")
-        return commits.filter(F.col("version") != F.lit(besides or "")).orderBy(F.desc("number")).first()
+    """A table with one row per key, into which each batch merges its changes.
 
-    @staticmethod
-    def _file_system(spark: SparkSession, path: str):
-        location = spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    ``period`` is computed from the keys, for example the day of a candle: a batch then reads and writes the
+    periods that it changes, not the whole table. See ``candlewick.sources.parts`` for batches that
+    run again."""
 
-    def _exists(self, spark: SparkSession, path: str) -> bool:
-        files, location = self._file_system(spark, path)
-        return files.exists(location)
+    def __init__(self, path: str, keys: list[str], period: Column | None = None):
+        self.tables, self.keys = PartedTables(path), keys
+        self.period = F.lit(0).cast("bigint") if period is None else period
 
     def upsert(self, changes: DataFrame, batch_id: int, query: str) -> None:
-        spark, version = changes.sparkSession, f"{query}-{int(batch_id)}"
-        before = self._newest(spark, besides=version)
-        merged = changes
-        if before is not None:
-            held = spark.read.parquet(f"{self.path}/versions/{before['version']}")
-            rows = held.withColumn("_new", F.lit(0)).unionByName(changes.withColumn("_new", F.lit(1)))
-            body = [c for c in changes.columns if c not in self.keys]
-            newest = F.max_by(F.struct(*body), "_new").alias("row")
-            merged = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*").select(*changes.columns)
-        merged.write.mode("overwrite").parquet(f"{self.path}/versions/{version}")
-        number = (before["number"] if before is not None else 0) + 1
-        commit = spark.createDataFrame([(version, number)], "version string, number bigint")
-        overwrite_batch(commit, f"{self.path}/commits", batch_id, query)
-        self.written = [v for v in self.written if v != version] + [version]
-        while len(self.written) > 2:
-            files, location = self._file_system(spark, f"{self.path}/versions/{self.written.pop(0)}")
-            files.delete(location, True)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/versions/{self._newest(spark)['version']}")
+        spark, schema = changes.sparkSession, changes.schema
+        # Written first: the batch is computed once and its periods are known.
+        new = self.tables.write(changes, "changes", self.period)
+        if not new:
+            return
+        state, touched = self.tables.newest(spark, query, batch_id), {p.period for p in new}
+        held = self.tables.load(spark, state.of("rows", touched), schema).withColumn("_new", F.lit(0))
+        rows = held.unionByName(self.tables.load(spark, new, schema).withColumn("_new", F.lit(1)))
+        body = [c for c in changes.columns if c not in self.keys]
+        merged = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*body), "_new").alias("row"))
+        parts = self.tables.write(merged.select(*self.keys, "row.*").select(*changes.columns), "rows", self.period)
+        self.tables.commit(spark, state.without("rows", touched).plus(parts), query, batch_id)
+
+    def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
+        parts = self.tables.newest(spark).of("rows")
+        if schema is None and parts:
+            schema = spark.read.parquet(f"{self.tables.path}/{parts[0].folder}").schema
+        return self.tables.load(spark, parts, schema or StructType())

@@ -13,6 +13,7 @@ from candlewick.schemas import LOG_SCHEMA
 from candlewick.streaming import analysis, cleaning
 from candlewick.streaming.candles import CandleSpec, start_candle_stream
 from candlewick.sources.tables import read_log
+from candlewick.streaming.late import read_late_trades, read_slices, start_late_trades
 from candlewick.streaming.sinks import KeyedTable, read_table
 from candlewick.streaming.watermarks import slice_limits
 from tests.helpers import B, log_rows, wire
@@ -75,11 +76,17 @@ def test_live_run_with_one_slice_per_micro_batch(spark, scratch):
     assert candle_set(read_table(spark, scratch + "/sink")) == EXPECTED
 
 
-def test_late_trades_and_report_per_slice(spark, scratch):
-    limits = scenario_limits(spark, scratch)
-    log = spark.read.parquet(scratch + "/whole")
-    assert {r["trade_id"] for r in analysis.late_trades(log, limits).collect()} == {6, 9}
-    report = {r["batch_index"]: r for r in analysis.batch_report(log, limits).collect()}
+@pytest.mark.parametrize("files_per_batch", [1, 4, 100])
+def test_late_trades_and_report_per_slice(spark, scratch, files_per_batch):
+    drop_files(spark, scratch + "/src", range(6))
+    start_late_trades(streams.log_stream(spark, scratch + "/src", files_per_batch), scratch + "/late", scratch + "/ck_late",
+                      trigger=DRAIN).awaitTermination()
+    late, slices = read_late_trades(spark, scratch + "/late"), read_slices(spark, scratch + "/late")
+    assert {(r["trade_id"], float(r["price"])) for r in late.collect()} == {(6, 99.0), (9, 77.0)}
+    run_engine(spark, scratch + "/src", scratch, limits=slices)
+    candles = read_table(spark, scratch + "/sink")
+    assert candle_set(candles) == EXPECTED
+    report = {r["batch_index"]: r for r in analysis.batch_report(slices, late, candles).collect()}
     assert [report[i]["watermark_ms"] for i in range(7)] == [
         None, B - 4000, B + 5000, B + 5000, B + 5000, B + 17000, B + 50000]
     assert [report[i]["late_dropped"] for i in range(7)] == [0, 0, 0, 1, 0, 1, 0]
@@ -87,6 +94,14 @@ def test_late_trades_and_report_per_slice(spark, scratch):
     assert report[6]["input_records"] == 0 and report[2]["outcome"] == "written" and report[0]["outcome"] == "no data"
 
 
+def test_streams_of_an_empty_log_have_no_rows(spark, scratch):
+    spark.createDataFrame([], LOG_SCHEMA).write.parquet(scratch + "/trade_log.parquet")
+    for job in (streams.stream_candles_5s, streams.stream_kline_upsert, streams.stream_average_price_bars, streams.stream_clean_trades,
+                streams.stream_dedup_trades, streams.stream_late_trades, streams.stream_fan_out, streams.stream_latest_quote):
+        assert job(spark, scratch).count() == 0, job.__name__
+    assert [r["outcome"] for r in streams.stream_batch_report(spark, scratch).collect()] == ["no data"]
+
+
 def test_restart_resumes_state_and_watermark(spark, scratch):
     src, limits = scratch + "/src", scenario_limits(spark, scratch)
     drop_files(spark, src, range(4))
