@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.operators import candles as cdl
 from candlewick.operators import decode as dec
 from candlewick.operators import normalize as nrm
+from candlewick.operators import orders
 from candlewick.operators import quality as qa
 from candlewick.operators import serving as srv
-from candlewick.operators import settle
+from candlewick.operators import settle, trend
 from candlewick.plans import jobs
+from candlewick.plans.archive import TradeArchive
 from candlewick.plans.dashboard import snapshot
 from candlewick.plans.work import run_folder, use_utc
 from candlewick.sources import tables as tb
@@ -162,6 +164,24 @@ def candle_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     return settle.reconcile_candles(stored, rebuilt)
 
 
+def taker_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """The orders behind the stored trades, each with its fills, size and prices."""
+    return orders.taker_orders(_trades(spark, tables))
+
+
+def candle_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Every symbol's candles as a series without gaps, with one- and five-minute moving averages."""
+    return trend.candle_trend(settle.compact_candles(_candles(spark, tables)))
+
+
+def trade_store_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Move all but the newest hour of stored trades to an archive and report what each archived hour holds."""
+    archive = TradeArchive(spark, run_folder(spark, "trade_archive"))
+    archive.append(_trades(spark, tables))
+    archive.move()
+    return archive.report()
+
+
 # Dashboard.
 
 def latest_trades(spark: SparkSession, tables: str) -> DataFrame:

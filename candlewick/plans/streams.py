@@ -6,13 +6,20 @@ In production the same ``start_*`` functions take a Kafka stream
 (``candlewick.sources.kafka``) and a processing-time trigger.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.functions.timecols import bucket_start_ms
+from candlewick.operators.candles import candles
+from candlewick.operators.decode import aggregatable_trades, conform_storage_types, decode_wire_records
+from candlewick.operators.layers import layered_candles, stored_until
+from candlewick.operators.settle import first_write_per_trade
 from candlewick.plans.work import run_folder, use_utc
 from candlewick.schemas import CANDLE_SCHEMA, FEED_SCHEMA, LOG_SCHEMA, PRICE_BAR_SCHEMA, STORED_TRADE_SCHEMA
-from candlewick.sources.logfolder import read_log_folder
-from candlewick.sources.tables import dealt, read_log, table_path
+from candlewick.sources.logfolder import read_log_folder, read_log_folder_stream
+from candlewick.sources.tables import dealt, read_log, read_trades, table_path
 from candlewick.streaming import analysis, cleaning, fanout
 from candlewick.streaming.candles import CandleSpec, candle_table, start_candle_stream
 from candlewick.streaming.late import read_late_trades, read_slices, start_late_trades
@@ -127,21 +134,67 @@ def stream_normalize_feed(spark: SparkSession, tables: str) -> DataFrame:
     return read_log_folder(spark, run + "/log")
 
 
-def fan_out(spark: SparkSession, source_glob: str, run: str, limits: DataFrame) -> DataFrame:
-    """Start the cleaning and candle streams together on one log, each with its
-    own checkpoint and sink, wait until both have drained it, and reconcile
-    per symbol what each stored."""
-    started = fanout.start_all(lambda: log_stream(spark, source_glob), run + "/trades", run + "/candles",
-                               run + "/checkpoints", CandleSpec(), DRAIN, limits)
+def fan_out(spark: SparkSession, source, run: str, limits: DataFrame) -> None:
+    """Start the cleaning and candle streams together on one log (``source()`` opens it), each with its
+    own checkpoint and sink, and wait until both have drained it."""
+    started = fanout.start_all(source, run + "/trades", run + "/candles", run + "/checkpoints", CandleSpec(), DRAIN, limits)
     fanout.await_all(spark, started)
-    stored = read_table(spark, run + "/trades", STORED_TRADE_SCHEMA).groupBy("symbol").agg(F.count(F.lit(1)).alias("stored_trades"))
-    emitted = read_table(spark, run + "/candles", CANDLE_SCHEMA).groupBy("symbol").agg(
-        F.sum("trade_count").cast("bigint").alias("candle_trades"))
-    return stored.join(emitted, "symbol", "full_outer").select(
-        "symbol", F.coalesce("stored_trades", F.lit(0)).alias("stored_trades"),
-        F.coalesce("candle_trades", F.lit(0)).alias("candle_trades"))
+
+
+def per_symbol(counts: dict[str, DataFrame]) -> DataFrame:
+    """Per symbol the counts that several tables hold (each symbol, n), 0 where a table has none."""
+    marked = [df.select("symbol", *[(F.col("n") if c == name else F.lit(0)).cast("bigint").alias(c) for c in counts])
+              for name, df in counts.items()]
+    return reduce(DataFrame.unionByName, marked).groupBy("symbol").agg(*[F.sum(c).alias(c) for c in counts])
+
+
+def stored_and_emitted(spark: SparkSession, run: str) -> dict[str, DataFrame]:
+    """What the two streams of ``fan_out`` stored per symbol: trades, and trades in emitted candles."""
+    trades, candles = read_table(spark, run + "/trades", STORED_TRADE_SCHEMA), read_table(spark, run + "/candles", CANDLE_SCHEMA)
+    return {"stored_trades": trades.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")),
+            "candle_trades": candles.groupBy("symbol").agg(F.sum("trade_count").alias("n"))}
 
 
 def stream_fan_out(spark: SparkSession, tables: str) -> DataFrame:
-    run = run_folder(spark, "stream_fan_out")
-    return fan_out(spark, table_glob(tables, "trade_log"), run, log_limits(spark, tables, run))
+    """Run cleaning and candles together over one log and reconcile per symbol what each stored."""
+    run, source = run_folder(spark, "stream_fan_out"), table_glob(tables, "trade_log")
+    fan_out(spark, lambda: log_stream(spark, source), run, log_limits(spark, tables, run))
+    return per_symbol(stored_and_emitted(spark, run))
+
+
+def feed_to_tables(spark: SparkSession, source_glob: str, run: str) -> DataFrame:
+    """Take a raw feed through the whole project and account per symbol for every message that it accepts.
+
+    The producer publishes accepted messages to a log folder. The cleaning, candle and late-trade streams read that log,
+    each with a checkpoint of its own under ``<run>/checkpoints``. A trade in a window that ends after the last
+    watermark is still open in the candle job's state.
+    """
+    cleaning.start_feed_producer(feed_stream(spark, source_glob), run + "/log", run + "/checkpoints/producer", DRAIN).awaitTermination()
+    folder = run + "/log/*/*"
+
+    def source() -> DataFrame:
+        return read_log_folder_stream(spark, folder, maxBytesPerTrigger=str(BATCH_BYTES))
+
+    spec = CandleSpec()
+    start_late_trades(source(), run + "/late", run + "/checkpoints/late", spec, DRAIN).awaitTermination()
+    slices = read_slices(spark, run + "/late")
+    fan_out(spark, source, run, slices)
+    published = decode_wire_records(read_log_folder(spark, run + "/log"), keep=())
+    end = bucket_start_ms(F.col("trade_time_ms"), spec.interval_s * 1000) + spec.interval_s * 1000
+    newest = slices.agg(F.max("slice_max_ms").alias("ms")).first()["ms"]
+    is_open = end > F.lit(newest).cast("bigint") - spec.delay_s * 1000
+    counts = {name: df.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")) for name, df in {
+        "published": published, "late_dropped": read_late_trades(spark, run + "/late"),
+        "open_trades": conform_storage_types(aggregatable_trades(published)).filter(is_open)}.items()}
+    accounted = per_symbol({"published": counts["published"]} | stored_and_emitted(spark, run) | counts)
+    return accounted.select("symbol", "published", "stored_trades", "candle_trades", "late_dropped", "open_trades")
+
+
+def stream_feed_to_tables(spark: SparkSession, tables: str) -> DataFrame:
+    return feed_to_tables(spark, table_glob(tables, "feed_messages"), run_folder(spark, "stream_feed_to_tables"))
+
+
+def lambda_candles(spark: SparkSession, tables: str) -> DataFrame:
+    """One candle history: recomputed from stored trades as far as they go, continued by the candle stream."""
+    trades = read_trades(use_utc(spark), table_path(tables, "trade_store"))
+    return layered_candles(candles(first_write_per_trade(trades)), stream_candles_5s(spark, tables), stored_until(trades))

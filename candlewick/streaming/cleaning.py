@@ -110,7 +110,8 @@ class FeedBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         verdict = read_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        accepted = verdict.filter(F.col("reason").isNull()).select("recv_id", encode_wire().alias("value"))
+        accepted = verdict.filter(F.col("reason").isNull()).select(
+            "recv_id", F.unix_millis("received_at").alias("timestamp_ms"), encode_wire().alias("value"))
         batch_writer(accepted, batch_id, query_id(batch)).json(self.log_folder)
         overwrite_batch(verdict.filter(F.col("reason").isNotNull()).select("recv_id", "reason", "missing", "value"),
                         f"{self.root}/quarantine", batch_id, query_id(batch))
