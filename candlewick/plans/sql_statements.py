@@ -496,7 +496,62 @@ FROM priced LEFT JOIN medians USING (symbol, minute)
 WHERE price <= 0 OR price < median_price / 2 OR price > median_price * 2
 """
 
+# Runs of consecutive trade ids at one time.
+TAKER_ORDERS = "WITH settled AS (" + TRADE_STORE_DEDUP + """),
+marked AS (SELECT *, CASE WHEN lag(trade_id) OVER w = trade_id - 1 AND lag(trade_time_ms) OVER w = trade_time_ms THEN 0 ELSE 1 END AS starts
+           FROM settled WINDOW w AS (PARTITION BY symbol ORDER BY trade_id)),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY symbol ORDER BY trade_id) AS run FROM marked)
+SELECT symbol, min(trade_id) AS first_trade_id, min(trade_time_ms) AS trade_time_ms, count(*) AS fills, sum(quantity) AS total_quantity,
+       arg_min_null(price, trade_id) AS first_price, arg_max_null(price, trade_id) AS last_price
+FROM runs GROUP BY symbol, run
+"""
+
+# Every step of each symbol's candles, with the last close carried over steps without one.
+CANDLE_TREND = "WITH settled AS (" + KLINE_STORE_COMPACTION + """),
+held AS (SELECT *, epoch_us(window_start) // 5000000 AS step FROM settled WHERE epoch_us(window_start) % 5000000 = 0),
+steps AS (SELECT symbol, unnest(range(min(step), max(step) + 1)) AS step FROM held GROUP BY symbol),
+series AS (SELECT s.symbol, s.step, h.symbol IS NOT NULL AS traded, h.total_volume, h.trade_count,
+                  last_value(h.close_price IGNORE NULLS) OVER (PARTITION BY s.symbol ORDER BY s.step) AS close_price
+           FROM steps s LEFT JOIN held h USING (symbol, step))
+SELECT symbol, make_timestamp(step * 5000000) AS window_start, traded, close_price, coalesce(total_volume, 0) AS total_volume,
+       coalesce(trade_count, 0) AS trade_count,
+       CAST(sum(close_price) OVER (PARTITION BY symbol ORDER BY step ROWS 11 PRECEDING) AS DOUBLE)
+         / nullif(count(close_price) OVER (PARTITION BY symbol ORDER BY step ROWS 11 PRECEDING), 0) AS avg_1m,
+       CAST(sum(close_price) OVER (PARTITION BY symbol ORDER BY step ROWS 59 PRECEDING) AS DOUBLE)
+         / nullif(count(close_price) OVER (PARTITION BY symbol ORDER BY step ROWS 59 PRECEDING), 0) AS avg_5m
+FROM series
+"""
+
+# Hours before the newest one, with the repeated rows that settling leaves out.
+TRADE_STORE_ARCHIVE = "WITH settled AS (" + TRADE_STORE_DEDUP + """),
+counted AS (SELECT s.*, c.copies, s.trade_time_ms // 3600000 AS hour
+            FROM settled s JOIN (SELECT symbol, trade_id, count(*) AS copies FROM trade_store GROUP BY ALL) c USING (symbol, trade_id))
+SELECT make_timestamp(hour * 3600000000) AS hour_start, count(*) AS trades, count(DISTINCT symbol) AS symbols,
+       min(trade_time_ms) AS first_trade_ms, max(trade_time_ms) AS last_trade_ms, CAST(sum(copies) - count(*) AS BIGINT) AS copies_removed
+FROM counted WHERE hour < (SELECT max(hour) FROM counted) GROUP BY hour
+"""
+
+# Candles of stored trades before the newest trade's window, those of the stream from there on.
+LAMBDA_CANDLES = "WITH batch AS (" + CANDLES_FROM_TRADE_STORE + "), speed AS (" + STREAM_CANDLES_5S_MEASURES + """),
+horizon AS (SELECT make_timestamp((max(trade_time_ms) - max(trade_time_ms) % 5000) * 1000) AS h FROM trade_store)
+SELECT *, 'batch' AS layer FROM batch b WHERE window_start < (SELECT h FROM horizon)
+   OR NOT EXISTS (SELECT 1 FROM speed s WHERE s.symbol = b.symbol AND s.window_start = b.window_start)
+UNION ALL SELECT *, 'speed' FROM speed WHERE (SELECT h FROM horizon) IS NULL OR window_start >= (SELECT h FROM horizon)
+"""
+
+# Whole candles of the windows in which the stream dropped trades, beside what it had kept.
+LATE_TRADE_CORRECTIONS = "WITH whole AS (" + CANDLES_5S + "), kept AS (" + STREAM_CANDLES_5S_MEASURES + "), late AS (" + STREAM_LATE_TRADES + """),
+windows AS (SELECT symbol, make_timestamp((trade_time_ms - trade_time_ms % 5000) * 1000) AS window_start, count(*) AS late_trades
+            FROM late GROUP BY ALL)
+SELECT w.*, coalesce(k.trade_count, 0) AS kept_trades, l.late_trades,
+       k.symbol IS NULL OR (w.open_price, w.high_price, w.low_price, w.close_price)
+         IS DISTINCT FROM (k.open_price, k.high_price, k.low_price, k.close_price) AS prices_changed
+FROM whole w JOIN windows l USING (symbol, window_start) LEFT JOIN kept k USING (symbol, window_start)
+"""
+
 BY_JOB = {
+    "taker_orders": TAKER_ORDERS, "candle_trend": CANDLE_TREND, "trade_store_archive": TRADE_STORE_ARCHIVE,
+    "lambda_candles": LAMBDA_CANDLES, "late_trade_corrections": LATE_TRADE_CORRECTIONS,
     "suspect_prices": SUSPECT_PRICES,
     "candles_5s": CANDLES_5S, "candles_1m": CANDLES_1M, "candles_1h": CANDLES_1H,
     "candles_sliding": CANDLES_SLIDING, "average_price_bars": AVERAGE_PRICE_BARS,

@@ -16,6 +16,7 @@ from candlewick.operators.candles import candles
 from candlewick.operators.decode import aggregatable_trades, conform_storage_types, decode_wire_records
 from candlewick.operators.layers import layered_candles, stored_until
 from candlewick.operators.settle import first_write_per_trade
+from candlewick.plans.corrections import correct_candles
 from candlewick.plans.work import run_folder, use_utc
 from candlewick.schemas import CANDLE_SCHEMA, FEED_SCHEMA, LOG_SCHEMA, PRICE_BAR_SCHEMA, STORED_TRADE_SCHEMA
 from candlewick.sources.logfolder import read_log_folder, read_log_folder_stream
@@ -54,7 +55,7 @@ def log_limits(spark: SparkSession, tables: str, run: str) -> DataFrame:
 
 def candle_sink(spark: SparkSession, run: str, spec: CandleSpec) -> DataFrame:
     schema = PRICE_BAR_SCHEMA if spec.measures == "average" else CANDLE_SCHEMA
-    if spec.mode == "upsert":
+    if spec.mode != "append":
         return candle_table(run + "/sink").read(spark, schema)
     return read_table(spark, run + "/sink", schema)
 
@@ -198,3 +199,11 @@ def lambda_candles(spark: SparkSession, tables: str) -> DataFrame:
     """One candle history: recomputed from stored trades as far as they go, continued by the candle stream."""
     trades = read_trades(use_utc(spark), table_path(tables, "trade_store"))
     return layered_candles(candles(first_write_per_trade(trades)), stream_candles_5s(spark, tables), stored_until(trades))
+
+
+def late_trade_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Correct the candles that the candle stream closed before all their trades had come."""
+    run = run_folder(spark, "late_trade_corrections")
+    run_candles(spark, table_glob(tables, "trade_log"), run, CandleSpec(mode="keyed"))
+    log = read_log(spark, table_path(tables, "trade_log"))
+    return correct_candles(spark, log, read_late_trades(spark, run + "/late"), candle_table(run + "/sink"), run + "/corrections")

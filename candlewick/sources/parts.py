@@ -5,13 +5,14 @@ file, then lists the folders that make up the tables from now on. Readers follow
 change as a whole or not at all, and a job that breaks off before its commit leaves the tables as they
 were. Periods that a change doesn't touch are neither read nor written.
 
-Each batch of a stream commits under its query and number. A batch that runs again starts from the
-newest commit without it, which makes the second attempt replace the first. One job at a time may change a folder's tables.
+Each batch of a stream commits under its query and number (see ``PartedTables.before``), so a batch that
+runs again never repeats rows. One job at a time may change a folder's tables.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,15 +79,24 @@ class PartedTables:
         found = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
         return [status.getPath().toString() for status in found or []]
 
-    def newest(self, spark: SparkSession, query: str | None = None, batch_id: int = 0) -> Commit:
-        """The newest commit; given a batch of a stream, the newest without that batch."""
-        # A commit's only file appears when it is complete.
+    def _commits(self, spark: SparkSession) -> Iterator[Commit]:
+        """All commits that are left, newest first. A commit's only file appears when it is complete."""
         for path in sorted(self._files(spark, "commits/*/*.parquet"), reverse=True):
             row = spark.read.schema(COMMIT).parquet(path).first()
-            if query is None or row["batches"].get(query, -1) < batch_id:
-                parts = tuple(Part(*p) for p in row["parts"])
-                return Commit(int(path.split("/")[-2]), parts, row["batches"])
-        return Commit()
+            yield Commit(int(path.split("/")[-2]), tuple(Part(*p) for p in row["parts"]), row["batches"])
+
+    def newest(self, spark: SparkSession) -> Commit:
+        return next(self._commits(spark), Commit())
+
+    def before(self, spark: SparkSession, query: str | None, batch_id: int) -> Commit | None:
+        """The commit that a stream's batch builds on: the newest, or the one before if the newest is this batch's
+        first attempt, which is then replaced. None if others have built on that attempt, so that it has to stay."""
+        commits = self._commits(spark)
+        for _ in range(2):
+            state = next(commits, Commit())
+            if query is None or state.batches.get(query, -1) < batch_id:
+                return state
+        return None
 
     def write(self, df: DataFrame, name: str, period: Column, rows: dict[int, int] | None = None) -> list[Part]:
         """Write rows as new parts, which no reader sees before they are committed.

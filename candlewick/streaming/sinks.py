@@ -52,13 +52,14 @@ class KeyedTable:
         self.tables, self.keys = PartedTables(path), keys
         self.period = F.lit(0).cast("bigint") if period is None else period
 
-    def upsert(self, changes: DataFrame, batch_id: int, query: str) -> None:
+    def upsert(self, changes: DataFrame, batch_id: int = 0, query: str | None = None) -> None:
+        """Merge changes in, for a batch of a stream or, without ``query``, for any other job."""
         spark, schema = changes.sparkSession, changes.schema
         # Written first: the batch is computed once and its periods are known.
         new = self.tables.write(changes, "changes", self.period)
-        if not new:
+        state, touched = self.tables.before(spark, query, batch_id), {p.period for p in new}
+        if not new or state is None:
             return
-        state, touched = self.tables.newest(spark, query, batch_id), {p.period for p in new}
         held = self.tables.load(spark, state.of("rows", touched), schema).withColumn("_new", F.lit(0))
         rows = held.unionByName(self.tables.load(spark, new, schema).withColumn("_new", F.lit(1)))
         body = [c for c in changes.columns if c not in self.keys]
