@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.operators.serving import latest_trades
 from candlewick.operators.settle import counted_trades
 from candlewick.schemas import STORED_TRADE_COLUMNS, STORED_TRADE_SCHEMA
 from candlewick.sources.parts import HOUR_MS, PartedTables, period_of, rows_by_period
@@ -56,6 +57,10 @@ class TradeArchive:
             state = state.without(name, {p.period for p in state.of(name)})
         self.tables.commit(self.spark, state.without(ARCHIVE, hours).plus(parts))
 
+    def latest(self, n: int = 50) -> DataFrame:
+        """The ``n`` newest trades of both tables, read from the newest hours alone."""
+        return latest_trades(self.tables.newest_rows(self.spark, [NEW, SERVING, ARCHIVE], STORED_TRADE_SCHEMA, n), n)
+
     def report(self) -> DataFrame:
         """What every archived hour holds, and how many repeated rows settling removed from it."""
         return self.read(ARCHIVE).groupBy(F.timestamp_millis(self.hour * HOUR_MS).alias("hour_start")).agg(

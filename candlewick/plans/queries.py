@@ -174,12 +174,21 @@ def candle_trend(spark: SparkSession, tables: str) -> DataFrame:
     return trend.candle_trend(settle.compact_candles(_candles(spark, tables)))
 
 
-def trade_store_archive(spark: SparkSession, tables: str) -> DataFrame:
-    """Move all but the newest hour of stored trades to an archive and report what each archived hour holds."""
+def _archive(spark, tables):
     archive = TradeArchive(spark, run_folder(spark, "trade_archive"))
     archive.append(_trades(spark, tables))
     archive.move()
-    return archive.report()
+    return archive
+
+
+def trade_store_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Move all but the newest hour of stored trades to an archive and report what each archived hour holds."""
+    return _archive(spark, tables).report()
+
+
+def latest_trades_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 newest distinct trades, found by reading only the newest hours of a table split by hour."""
+    return _archive(spark, tables).latest(50)
 
 
 # Dashboard.

@@ -549,7 +549,11 @@ SELECT w.*, coalesce(k.trade_count, 0) AS kept_trades, l.late_trades,
 FROM whole w JOIN windows l USING (symbol, window_start) LEFT JOIN kept k USING (symbol, window_start)
 """
 
+# The newest trades, each once.
+LATEST_TRADES_BY_HOUR = LATEST_TRADES.replace("FROM trade_store", "FROM (" + TRADE_STORE_DEDUP + ")")
+
 BY_JOB = {
+    "latest_trades_by_hour": LATEST_TRADES_BY_HOUR,
     "taker_orders": TAKER_ORDERS, "candle_trend": CANDLE_TREND, "trade_store_archive": TRADE_STORE_ARCHIVE,
     "lambda_candles": LAMBDA_CANDLES, "late_trade_corrections": LATE_TRADE_CORRECTIONS,
     "suspect_prices": SUSPECT_PRICES,

@@ -67,6 +67,17 @@ def rows_by_period(parts: list[Part]) -> dict[int, int]:
     return rows
 
 
+def mergeable(parts: list[Part], most: int) -> list[Part]:
+    """Which parts of one period to merge."""
+    parts = sorted(parts, key=lambda p: p.rows)
+    if len(parts) <= most or most == 1:
+        return parts if len(parts) > most else []
+    upto, rows = 2, parts[0].rows + parts[1].rows
+    while upto < len(parts) and parts[upto].rows <= rows:
+        upto, rows = upto + 1, rows + parts[upto].rows
+    return parts[:upto]
+
+
 class PartedTables:
     """The tables under ``path``. Only folders that this object wrote are ever removed, once no kept commit lists them."""
 
@@ -146,18 +157,20 @@ class PartedTables:
         return self.load(spark, self.newest(spark).of(name), schema)
 
     def merge(self, spark: SparkSession, state: Commit, name: str, schema: StructType | str, period: Column, most: int = 1) -> Commit:
-        """``state`` with every period of a table that lies in more than ``most`` parts written anew as one."""
-        held = state.of(name)
-        split = {p: n for p, n in rows_by_period(held).items() if sum(q.period == p for q in held) > most}
-        if not split:
+        """``state`` with parts of a table written anew as one, for every period that has more than ``most``.
+
+        Except for a ``most`` of 1, parts larger than all smaller ones together are left for later, so a row is
+        written again a few times only while its period grows."""
+        chosen = [p for n in {p.period for p in state.of(name)} for p in mergeable(state.of(name, {n}), most)]
+        if not chosen:
             return state
-        merged = self.write(self.load(spark, state.of(name, set(split)), schema), name, period, split)
-        return state.without(name, set(split)).plus(merged)
+        merged = self.write(self.load(spark, chosen, schema), name, period, rows_by_period(chosen))
+        return replace(state, parts=tuple(p for p in state.parts if p not in chosen)).plus(merged)
 
-    def newest_rows(self, spark: SparkSession, name: str, schema: StructType | str, n: int) -> DataFrame:
+    def newest_rows(self, spark: SparkSession, names: list[str], schema: StructType | str, n: int) -> DataFrame:
         """The rows of the newest periods, as many periods as hold ``n`` rows: older ones can't have any of the ``n`` newest."""
         held, chosen = 0, []
-        for part in sorted(self.newest(spark).of(name), key=lambda p: -p.period):
+        for part in sorted([p for p in self.newest(spark).parts if p.name in names], key=lambda p: -p.period):
             if held >= n and part.period < chosen[-1].period:
                 break
             held, chosen = held + part.rows, [*chosen, part]

@@ -10,18 +10,26 @@ their offsets in a caller-given checkpoint.
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.wire import encode_wire
 from candlewick.operators import decode as dec
 from candlewick.operators.normalize import read_messages
 from candlewick.plans.work import write_stamp
-from candlewick.schemas import STORED_TRADE_COLUMNS
+from candlewick.schemas import STORED_TRADE_COLUMNS, STORED_TRADE_SCHEMA
+from candlewick.sources.parts import HOUR_MS, PartedTables, period_of
 from candlewick.streaming.sinks import KeyedTable, batch_writer, overwrite_batch, query_id
 
 log = logging.getLogger(__name__)
 
+#: Name of the trades in a table split by hour.
+TRADES = "trades"
+
+
+def trade_hour() -> Column:
+    return period_of(F.col("trade_time_ms"), HOUR_MS)
+
 
 class CleaningBatchWriter:
     """Cleaning: decode, keep complete storable trades, add timestamps and one
@@ -46,7 +54,7 @@ class CleaningBatchWriter:
         if counts["records"]:
             clean = dec.clean_rows(tagged.filter(F.col("reason").isNull()), write_stamp())
             if counts["trades"]:
-                overwrite_batch(clean.select(*STORED_TRADE_COLUMNS), self.trades_path, batch_id, query)
+                self.store(clean.select(*STORED_TRADE_COLUMNS), batch_id, query)
             rejects = tagged.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
             overwrite_batch(rejects, f"{self.root}/quarantine", batch_id, query)
         outcome = "written" if counts["trades"] else "no data"
@@ -56,6 +64,46 @@ class CleaningBatchWriter:
         overwrite_batch(report, f"{self.root}/report", batch_id, query)
         tagged.unpersist()
 
+    def store(self, trades: DataFrame, batch_id: int, query: str) -> None:
+        overwrite_batch(trades, self.trades_path, batch_id, query)
+
+
+class MergingBatchWriter(CleaningBatchWriter):
+    """Cleaning into a trades table split by hour of trade time, whose small files are merged as the stream goes on.
+
+    A batch adds one file per hour and, in the same commit, merges hours that have come to more than
+    ``most_parts`` of them. Readers see the table before or after a batch, never in between."""
+
+    def __init__(self, trades_path: str, checkpoint: str, most_parts: int = 8):
+        super().__init__(trades_path, checkpoint)
+        self.tables, self.most_parts = PartedTables(trades_path), most_parts
+
+    def store(self, trades: DataFrame, batch_id: int, query: str) -> None:
+        spark, state = trades.sparkSession, self.tables.before(trades.sparkSession, query, batch_id)
+        if state is not None:
+            state = state.plus(self.tables.write(trades, TRADES, trade_hour(), rows={}))
+            self.tables.commit(spark, self.tables.merge(spark, state, TRADES, STORED_TRADE_SCHEMA, trade_hour(), self.most_parts), query, batch_id)
+
+
+def merge_trades_table(spark: SparkSession, trades_path: str) -> None:
+    """Merge what is left of small files, after the stream has stopped. Without any, nothing is written."""
+    tables = PartedTables(trades_path)
+    state = tables.newest(spark)
+    merged = tables.merge(spark, state, TRADES, STORED_TRADE_SCHEMA, trade_hour())
+    if merged is not state:
+        tables.commit(spark, merged)
+
+
+def hourly_files(spark: SparkSession, trades_path: str) -> DataFrame:
+    """Per hour of trade time: rows, quantity and files of a trades table that is split by hour."""
+    rows = PartedTables(trades_path).read(spark, TRADES, STORED_TRADE_SCHEMA)
+    # An empty table is not read from files.
+    path = F.col("_metadata.file_path") if rows.inputFiles() else F.lit("")
+    hour = F.timestamp_millis(trade_hour() * HOUR_MS).alias("hour_start")
+    files = rows.groupBy(hour, path.alias("path")).agg(F.count(F.lit(1)).alias("trades"), F.sum("quantity").alias("quantity"))
+    return files.groupBy("hour_start").agg(F.sum("trades").alias("trades"), F.sum("quantity").cast("decimal(30,8)").alias("total_quantity"),
+                                           F.count(F.lit(1)).alias("files"))
+
 
 def first_copies(log_stream: DataFrame) -> DataFrame:
     """Per trade (symbol, trade_id): the earliest-arriving clean copy
@@ -134,6 +182,11 @@ def start_cleaning(source: DataFrame, trades_path: str, checkpoint: str, trigger
     return start(source, CleaningBatchWriter(trades_path, checkpoint), checkpoint, trigger, "clean_trades")
 
 
+def start_merging_cleaning(source: DataFrame, trades_path: str, checkpoint: str, trigger: dict | None = None, most_parts: int = 8):
+    """The cleaning job on a trades table that stays in few files."""
+    return start(source, MergingBatchWriter(trades_path, checkpoint, most_parts), checkpoint, trigger, "clean_trades")
+
+
 def start_first_copy_cleaning(source: DataFrame, trades_path: str, checkpoint: str, trigger: dict | None = None):
     """Cleaning that stores each trade once (first arrival), with the seen keys
     in the state store under ``checkpoint``."""
