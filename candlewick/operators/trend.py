@@ -69,14 +69,12 @@ def span_starts(candles: DataFrame, span: Column, before: int, span_steps: int)
     spans = closes.select(
         "symbol", "span", "close", F.coalesce("head_close", known).alias("until_tail"), F.last("close", ignorenulls=True).over(order).alias("until_end"),
         F.lead("span").over(order).alias("next_span"), F.min("lo").over(symbol).alias("first_step"), F.max("hi").over(symbol).alias("last_step"))
-    # Each span hands its last close to those after it, up to the next one with candles.
-    following = F.sequence(F.col("span") + 1, F.coalesce("next_span", F.col("span") + 1))
-    handed = spans.filter("next_span IS NOT NULL").select(
-        "symbol", F.explode(following).alias("to"), "span", "until_tail", "until_end", "first_step", "last_step")
-    handed = handed.select("symbol", F.col("to").alias("span"), F.when(F.col("to") == F.col("span") + 1, F.col("until_tail")).otherwise(
-        F.col("until_end")).alias("close_price"), "first_step", "last_step")
-    first = spans.filter(F.col("span") == F.floor(F.col("first_step") / span_steps)).select(
-        "symbol", "span", F.lit(None).cast(STORAGE_DECIMAL).alias("close_price"), "first_step", "last_step")
-    return handed.unionByName(first).select(
+    # Each span hands its last close to those after it, up to the next one with candles. The first also begins its own.
+    is_first = F.col("span") == F.floor(F.col("first_step") / span_steps)
+    targets = F.filter(F.sequence("span", F.coalesce("next_span", "span")), lambda to: is_first | (to > F.col("span")))
+    handed = spans.select("*", F.explode(targets).alias("to"))
+    close = F.when(F.col("to") == F.col("span") + 1, F.col("until_tail")).when(F.col("to") > F.col("span"), F.col("until_end"))
+    begun = handed.select("symbol", F.col("to").alias("span"), close.alias("close_price"), "first_step", "last_step")
+    return begun.select(
         "symbol", "span", "close_price", F.greatest("first_step", F.col("span") * span_steps - before).alias("step"),
         F.least("last_step", (F.col("span") + 1) * span_steps - 1).alias("last_step"))
