@@ -257,3 +257,33 @@ def test_the_search_goes_on_after_a_turn_without_links(spark):
     rows += [(200, passage), (201, f"{passage} edited")]
     classes = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r["doc_id"]: r["class_id"] for r in classes.collect()} == {k: min(k, 200) for k in range(202)}
+
+
+def test_near_copies_are_found_in_large_buckets(spark):
+    # Made-up words: each pair of near copies consists mostly of a passage that 1,500 longer texts also hold.
+    passage = " ".join(f"shared{k}" for k in range(100))
+    rows = [(k, f"{passage} {' '.join(f'own{k}x{i}' for i in range(60))}") for k in range(1500)]
+    for pair in range(20):
+        own = " ".join(f"pair{pair}x{i}" for i in range(30))
+        rows += [(2000 + 2 * pair, f"{passage} {own}"), (2001 + 2 * pair, f"{passage} edited {own}")]
+    classes = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r["doc_id"]: r["class_id"] for r in classes.collect()}
+    assert found == {k: k - k % 2 if k >= 2000 else k for k in found} and len(found) == 1540
+
+
+def test_near_copies_equal_a_comparison_of_all_pairs(spark):
+    draw, words = random.Random(8), prose(9, 300).split()
+    texts = []
+    for k in range(60):
+        own = words[3 * k : 3 * k + 60] if k % 3 else texts[draw.randrange(len(texts))].split() if texts else words[:40]
+        texts.append(" ".join([w for w in own if draw.random() > 0.03] + (["extra"] if k % 2 else [])))
+    classes = {r["doc_id"]: r["class_id"] for r in near_copies.near_copy_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+
+    def shingles(text):
+        parts = text.split()
+        return {tuple(parts[k : k + 5]) for k in range(len(parts) - 4)}
+
+    for a in range(60):
+        for b in range(a):
+            x, y = shingles(texts[a]), shingles(texts[b])
+            assert classes[a] == classes[b] or len(x & y) < 0.8 * len(x | y)
