@@ -65,14 +65,19 @@ class TokenRollup:
     def commit(self, batch: int, changes: DataFrame) -> bool:
         """Apply a batch of changes (change, doc_id, source, lang, text); False if it had been committed.
 
+        Batches are committed in ascending order: one older than the newest is refused, as it would undo later changes.
+
         A document that a batch names more than once takes a row with a text before a withdrawal,
         and of several the one that sorts last by change, source, language and token count.
         Inserting a live document revises it; revising an absent one inserts it; deleting an absent
         one changes nothing. Null texts count no token, null sources and languages form groups of
         their own, rows without doc_id or with another change are ignored.
         """
-        if self.committed().filter(F.col("batch") == batch).count():
+        known, newest = self.committed().agg(F.max(F.col("batch") == batch), F.max("batch")).first()
+        if known:
             return False
+        if newest is not None and batch < newest:
+            raise ValueError(f"batch {batch} is older than batch {newest}, which is committed")
         rows = changes.filter(F.col("doc_id").isNotNull() & F.col("change").isin(*CHANGES)).select(
             "doc_id", "change", "source", "lang", F.when(F.col("change") != "delete", F.col("text")).alias("text")
         )

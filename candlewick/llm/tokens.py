@@ -7,8 +7,7 @@ each distinct piece to the library once, and gathers the ids back per text. The
 result equals `Tokenizer.encode(text, add_special_tokens=False).ids`.
 
 Supported are tokenizers whose pre-tokenizer ends a word at white space, as
-byte-level and word-end BPE do. Texts that spell a special token are encoded as
-ordinary text. Null texts count as empty.
+byte-level and word-end BPE do. Null texts count as empty.
 """
 
 from __future__ import annotations
@@ -81,13 +80,11 @@ class TokenEncoder:
         if special:
             kept = set(special)
             pieces = [p for p in pieces if p not in kept]
-        self.tokenizer.encode_special_tokens = False
         for at in range(0, len(pieces), PIECES_PER_CALL):
             some = pieces[at : at + PIECES_PER_CALL]
             joined = np.array(self.library_ids(self.separator.join(some)), dtype=np.uint32)
             ends = np.flatnonzero(joined == self.separator_id)
             self.keep(some, joined[joined != self.separator_id], np.diff(ends, prepend=-1, append=len(joined)) - 1)
-        self.tokenizer.encode_special_tokens = True
         for piece in special:
             ids = np.array(self.library_ids(piece), dtype=np.uint32)
             self.keep([piece], ids, np.array([len(ids)]))

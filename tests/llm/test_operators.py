@@ -25,7 +25,7 @@ def prose(seed, words, letters="abcdefghij"):
 
 
 ODD = [
-    (1, None, "en", "a"), (2, "", None, None), (3, "  \n\n 5 　x é \n", "en", "b"), (4, "<|endoftext|> a b", "en", "a"),
+    (1, None, "en", "a"), (2, "", None, None), (3, "  \n\n 5 　x é \n", "en", "b"), (4, "<|endoftext|> a b <|endoftext|>\n<|endoftext|>c", "en", "a"),
     (5, prose(5, 9000), "en", "a"), (5, prose(5, 9000), "en", "a"), (6, "a", "en", "c"), (None, "no id", "en", "a"),
 ]
 
@@ -42,7 +42,6 @@ def none(spark):
 
 def library_ids(text, name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
 
 
@@ -104,6 +103,16 @@ def test_totals_follow_inserts_revisions_deletes_and_repeats(spark, scratch):
     assert found == {("a", None): (1, 0), ("b", "en"): (1, len(library_ids("one two three", BYTES)) - 1)}
 
 
+def test_a_batch_older_than_the_newest_is_refused(spark, scratch):
+    schema = "change string, doc_id long, source string, lang string, text string"
+    rollup = TokenRollup(spark, scratch + "/r", tokenizer_path(BYTES), "v1")
+    rollup.commit(7, spark.createDataFrame([("insert", 1, "a", "en", "one two three")], schema))
+    with pytest.raises(ValueError):
+        rollup.commit(5, spark.createDataFrame([("revise", 1, "a", "en", "one")], schema))
+    rollup.commit(8, spark.createDataFrame([("delete", 1, "a", "en", None)], schema))
+    assert rollup.totals().count() == 0
+
+
 def test_rules_by_host_and_path(spark):
     urls = {
         "http://WWW.Example.com/en/x": ("www.example.com/en/", "allow"), "https://a.example.com/en/": ("example.com/en/", "block"),
