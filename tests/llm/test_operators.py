@@ -151,7 +151,8 @@ def test_near_copies_share_a_class_and_others_do_not(spark, odd, none):
     found = {r["doc_id"]: r["class_id"] for r in near_copies.near_copy_classes(docs).collect()}
     assert found == {10: 10, 11: 10, 12: 10, 13: 13, 14: 14}
     assert sorted(r["doc_id"] for r in near_copies.without_near_copies(docs).collect()) == [10, 13, 14]
-    kept = near_copies.without_near_copies(odd).collect()
+    kept = near_copies.without_near_copies(odd.withColumns({"kept_key": F.lit(1), "key": F.lit(2), "node": F.lit(3)})).collect()
+    assert {(r["kept_key"], r["key"], r["node"]) for r in kept} == {(1, 2, 3)}
     assert Counter(r["doc_id"] for r in kept) == Counter([1, 3, 4, 5, 6, None])
     assert near_copies.near_copy_classes(none).count() == 0
 
