@@ -22,9 +22,28 @@ def candle_trend(settled: DataFrame, interval_s: int = 5, averages: dict[str, in
     ``settled`` has one candle per symbol and window; candles that do not start on a step are left out.
     """
     averages = averages or {"avg_1m": 60 // interval_s, "avg_5m": 300 // interval_s}
-    before = max(averages.values()) - 1
+    rows = gapless(settled, interval_s, max(averages.values()) - 1, span_steps)
+    latest = Window.partitionBy("symbol", "span").orderBy("at")
+    means = {name: mean_of(latest.rowsBetween(1 - steps, 0)) for name, steps in averages.items()}
+    series = rows.withColumns(means).filter(in_own_span(span_steps))
+    return series.select("symbol", F.timestamp_micros(F.col("at") * interval_s * 1_000_000).alias("window_start"), "traded", "close_price",
+                         "total_volume", "trade_count", *averages)
+
+
+def in_own_span(span_steps: int) -> Column:
+    """False for the rows of ``gapless`` that only lead up to their span."""
+    return F.col("at") >= F.col("span") * span_steps
+
+
+def gapless(settled: DataFrame, interval_s: int, before: int, span_steps: int = SPAN_STEPS) -> DataFrame:
+    """Every step ``at`` (in intervals since the epoch) of each symbol from its first to its last candle, ``first_step``
+    being the first, with the close carried over steps without one.
+
+    Rows are spread by ``symbol`` and ``span``. Each span begins with the ``before`` steps that lead up to it, so windows over
+    (symbol, span) may look back as far; ``in_own_span`` then keeps each step once.
+    """
     if span_steps <= before:
-        raise ValueError("a span must be longer than the longest average")
+        raise ValueError("a span must be longer than the steps that lead up to it")
     step_us, start_us = interval_s * 1_000_000, F.unix_micros("window_start")
     candles = settled.filter(F.pmod(start_us, F.lit(step_us)) == 0).select(
         "symbol", F.expr(f"unix_micros(window_start) DIV {step_us}").alias("step"), "close_price", "total_volume", "trade_count")
@@ -36,18 +55,16 @@ def candle_trend(settled: DataFrame, interval_s: int = 5, averages: dict[str, in
 
     # A start comes before a candle at the same step, which then leaves no step to it.
     order = Window.partitionBy("symbol", "span").orderBy("step", F.col("traded").isNotNull())
-    last = F.max("last_step").over(Window.partitionBy("symbol", "span"))
-    rows = rows.withColumns({"next_step": F.coalesce(F.lead("step").over(order), last + 1),
+    whole = Window.partitionBy("symbol", "span")
+    rows = rows.withColumns({"next_step": F.coalesce(F.lead("step").over(order), F.max("last_step").over(whole) + 1),
+                             "first_step": F.max("first_step").over(whole),
                              "close_price": F.last("close_price", ignorenulls=True).over(order)}).filter("next_step > step")
     rows = rows.select("*", F.posexplode(F.sequence("step", F.col("next_step") - 1)).alias("nth", "at"))
     traded = F.coalesce(F.col("traded") & (F.col("nth") == 0), F.lit(False))
-    latest = Window.partitionBy("symbol", "span").orderBy("at")
-    means = {name: mean_of(latest.rowsBetween(1 - steps, 0)) for name, steps in averages.items()}
-    series = rows.withColumns(means).filter(F.col("at") >= F.col("span") * span_steps)
-    return series.select(
-        "symbol", F.timestamp_micros(F.col("at") * step_us).alias("window_start"), traded.alias("traded"), "close_price",
+    return rows.select(
+        "symbol", "span", "at", "first_step", traded.alias("traded"), "close_price",
         F.coalesce(F.when(traded, F.col("total_volume")), F.lit(0).cast(STORAGE_DECIMAL)).alias("total_volume"),
-        F.coalesce(F.when(traded, F.col("trade_count")), F.lit(0)).alias("trade_count"), *averages)
+        F.coalesce(F.when(traded, F.col("trade_count")), F.lit(0)).alias("trade_count"))
 
 
 def mean_of(window) -> Column:
@@ -76,5 +93,5 @@ def span_starts(candles: DataFrame, span: Column, before: int, span_steps: int)
     close = F.when(F.col("to") == F.col("span") + 1, F.col("until_tail")).when(F.col("to") > F.col("span"), F.col("until_end"))
     begun = handed.select("symbol", F.col("to").alias("span"), close.alias("close_price"), "first_step", "last_step")
     return begun.select(
-        "symbol", "span", "close_price", F.greatest("first_step", F.col("span") * span_steps - before).alias("step"),
+        "symbol", "span", "close_price", "first_step", F.greatest("first_step", F.col("span") * span_steps - before).alias("step"),
         F.least("last_step", (F.col("span") + 1) * span_steps - 1).alias("last_step"))

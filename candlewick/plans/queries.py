@@ -7,7 +7,9 @@ their tables in a fresh run folder under ``spark.checkpoint.dir``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from candlewick.operators import backtest, correlation, forecast, impact
 from candlewick.operators import candles as cdl
 from candlewick.operators import decode as dec
 from candlewick.operators import normalize as nrm
@@ -174,6 +176,30 @@ def candle_trend(spark: SparkSession, tables: str) -> DataFrame:
     return trend.candle_trend(settle.compact_candles(_candles(spark, tables)))
 
 
+def strategy_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """How a moving-average crossover would have done on every symbol's candles, against simply holding."""
+    return backtest.backtest(settle.compact_candles(_candles(spark, tables)))
+
+
+def market_correlation(spark: SparkSession, tables: str) -> DataFrame:
+    """Correlation of one-minute returns for every pair of symbols."""
+    candles = _candles(spark, tables)
+    symbols = candles.agg(F.approx_count_distinct("symbol")).first()[0]
+    return correlation.market_correlation(settle.compact_candles(candles), symbols)
+
+
+def price_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """The price before every taker order and 10 and 60 seconds after it."""
+    return impact.price_impact(_trades(spark, tables))
+
+
+def trade_rate_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Forecast trades per symbol and minute for the last fifth of the stored minutes."""
+    path = run_folder(spark, "trade_rate_forecast") + "/counts"
+    forecast.minute_counts(settle.first_write_per_trade(_trades(spark, tables))).write.parquet(path)
+    return forecast.trade_rate_forecast(spark.read.parquet(path))
+
+
 def _archive(spark, tables):
     archive = TradeArchive(spark, run_folder(spark, "trade_archive"))
     archive.append(_trades(spark, tables))

@@ -552,7 +552,66 @@ FROM whole w JOIN windows l USING (symbol, window_start) LEFT JOIN kept k USING
 # The newest trades, each once.
 LATEST_TRADES_BY_HOUR = LATEST_TRADES.replace("FROM trade_store", "FROM (" + TRADE_STORE_DEDUP + ")")
 
+# The price before every taker order and 10 and 60 seconds after it.
+PRICE_IMPACT = "WITH settled AS (" + TRADE_STORE_DEDUP + "), orders AS (" + TAKER_ORDERS + """),
+quotes AS (SELECT symbol, trade_time_ms AS ms, arg_max(price, trade_id) AS price FROM settled WHERE price IS NOT NULL GROUP BY ALL),
+ends AS (SELECT symbol, max(ms) AS newest FROM quotes GROUP BY symbol),
+asked AS (SELECT *, trade_time_ms - 1 AS m0, trade_time_ms + 10000 AS m10, trade_time_ms + 60000 AS m60 FROM orders)
+SELECT o.symbol, o.first_trade_id, o.trade_time_ms, o.total_quantity, a.price AS price_before,
+       CASE WHEN m10 <= newest THEN b.price END AS price_10s, CASE WHEN m60 <= newest THEN c.price END AS price_60s
+FROM asked o LEFT JOIN ends USING (symbol) ASOF LEFT JOIN quotes a ON o.symbol = a.symbol AND m0 >= a.ms
+ASOF LEFT JOIN quotes b ON o.symbol = b.symbol AND m10 >= b.ms ASOF LEFT JOIN quotes c ON o.symbol = c.symbol AND m60 >= c.ms
+"""
+
+# Correlation of one-minute log returns for every pair of symbols.
+MARKET_CORRELATION = "WITH settled AS (" + KLINE_STORE_COMPACTION + """),
+closes AS (SELECT symbol, epoch_us(window_start) // 60000000 + 1 AS m, arg_max(close_price, window_start) AS price
+           FROM settled WHERE close_price > 0 GROUP BY ALL),
+minutes AS (SELECT symbol, unnest(range(min(m), max(m) + 1)) AS m FROM closes GROUP BY symbol),
+prices AS (SELECT s.symbol, s.m, CAST(last_value(price IGNORE NULLS) OVER (PARTITION BY s.symbol ORDER BY s.m) AS DOUBLE) AS price
+           FROM minutes s LEFT JOIN closes USING (symbol, m)),
+returns AS (SELECT symbol, m, ln(price / lag(price) OVER (PARTITION BY symbol ORDER BY m)) AS r FROM prices QUALIFY r IS NOT NULL)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS minutes,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN CAST(round(corr(a.r, b.r), 6) AS DECIMAL(7,6)) END AS correlation
+FROM returns a JOIN returns b ON a.m = b.m AND a.symbol < b.symbol GROUP BY ALL HAVING count(*) >= 2
+"""
+
+# What a moving-average crossover enters and holds; its values are products of doubles and compared in tests.
+STRATEGY_BACKTEST_STEPS = "WITH settled AS (" + KLINE_STORE_COMPACTION + """),
+held AS (SELECT symbol, epoch_us(window_start) // 5000000 AS step, CASE WHEN close_price > 0 THEN close_price END AS close
+         FROM settled WHERE epoch_us(window_start) % 5000000 = 0),
+steps AS (SELECT symbol, unnest(range(min(step), max(step) + 1)) AS step FROM held GROUP BY symbol),
+carried AS (SELECT s.symbol, s.step, last_value(close IGNORE NULLS) OVER (PARTITION BY s.symbol ORDER BY s.step) AS price
+            FROM steps s LEFT JOIN held USING (symbol, step)),
+prices AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY step) AS nth, count(*) OVER (PARTITION BY symbol) AS n FROM carried WHERE price IS NOT NULL),
+pairs AS (SELECT * FROM (VALUES (12), (24), (60)) f(fast_steps), (VALUES (120), (360), (720)) s(slow_steps)),
+totals AS (SELECT *, sum(price) OVER (PARTITION BY symbol ORDER BY step) AS total FROM prices),
+sums AS (SELECT t.*, p.*, t.total - coalesce(f.total, 0) AS fast, t.total - coalesce(s.total, 0) AS slow
+         FROM totals t CROSS JOIN pairs p LEFT JOIN totals f ON f.symbol = t.symbol AND f.nth = t.nth - fast_steps
+         LEFT JOIN totals s ON s.symbol = t.symbol AND s.nth = t.nth - slow_steps WHERE t.nth >= slow_steps AND t.n > slow_steps),
+calls AS (SELECT *, nth < n AND fast * slow_steps > slow * fast_steps AS is_long FROM sums),
+entered AS (SELECT *, is_long AND NOT coalesce(lag(is_long) OVER w, false) AS enters, lead(price) OVER w AS next
+            FROM calls WINDOW w AS (PARTITION BY symbol, fast_steps, slow_steps ORDER BY nth)),
+valued AS (SELECT *, coalesce(sum(CASE WHEN is_long THEN ln(next::DOUBLE / price::DOUBLE) ELSE 0 END) OVER (
+             PARTITION BY symbol, fast_steps, slow_steps ORDER BY nth ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS v FROM entered),
+fallen AS (SELECT *, v - max(v) OVER (PARTITION BY symbol, fast_steps, slow_steps ORDER BY nth) AS fall FROM valued)
+SELECT symbol, fast_steps, slow_steps, CAST(count_if(enters) AS BIGINT) AS entries, CAST(count_if(is_long) AS BIGINT) AS long_steps,
+       round(exp(arg_max(v, nth)), 9) AS final_value, round(arg_max(price, nth)::DOUBLE / arg_min(price, nth)::DOUBLE, 9) AS hold_value,
+       round(exp(min(fall)), 9) AS worst_fall
+FROM fallen GROUP BY ALL
+"""
+
+# Trades per symbol in each forecast minute and the one before it.
+TRADE_RATES = "WITH settled AS (" + TRADE_STORE_DEDUP + """),
+counts AS (SELECT symbol, trade_time_ms // 60000 AS m, count(*) AS n FROM settled GROUP BY ALL),
+bounds AS (SELECT max(m) + 1 - (max(m) - min(m) + 1) // 5 AS first_test, max(m) AS last FROM counts),
+asked AS (SELECT symbol, unnest(range(first_test, last + 1)) AS m FROM (SELECT symbol, min(m) AS since FROM counts GROUP BY symbol), bounds WHERE since < first_test)
+SELECT make_timestamp(m * 60000000) AS minute_start, symbol, coalesce(a.n, 0) AS actual_trades, coalesce(b.n, 0) AS previous_trades
+FROM asked LEFT JOIN counts a USING (symbol, m) LEFT JOIN (SELECT symbol, m + 1 AS m, n FROM counts) b USING (symbol, m)
+"""
+
 BY_JOB = {
+    "price_impact": PRICE_IMPACT, "market_correlation": MARKET_CORRELATION,
     "latest_trades_by_hour": LATEST_TRADES_BY_HOUR,
     "taker_orders": TAKER_ORDERS, "candle_trend": CANDLE_TREND, "trade_store_archive": TRADE_STORE_ARCHIVE,
     "lambda_candles": LAMBDA_CANDLES, "late_trade_corrections": LATE_TRADE_CORRECTIONS,

@@ -22,6 +22,7 @@ from candlewick.schemas import CANDLE_SCHEMA, FEED_SCHEMA, LOG_SCHEMA, PRICE_BAR
 from candlewick.sources.logfolder import read_log_folder, read_log_folder_stream
 from candlewick.sources.tables import dealt, read_log, read_trades, table_path
 from candlewick.streaming import analysis, cleaning, fanout
+from candlewick.streaming.alerts import read_alerts, start_price_alerts
 from candlewick.streaming.candles import CandleSpec, candle_table, start_candle_stream
 from candlewick.streaming.late import read_late_trades, read_slices, start_late_trades
 from candlewick.streaming.sinks import read_table
@@ -128,6 +129,13 @@ def stream_latest_quote(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.quote_table(run + "/quotes").read(spark, cleaning.QUOTE_SCHEMA).select("symbol", "trade_id", "price", "trade_time_ms")
 
 
+def stream_price_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """An alert each time a symbol's price has moved one percent since its last alert."""
+    run = run_folder(spark, "stream_price_alerts")
+    start_price_alerts(log_stream(spark, table_glob(tables, "trade_log")), run + "/alerts", run + "/checkpoint", DRAIN).awaitTermination()
+    return read_alerts(spark, run + "/alerts")
+
+
 def stream_normalize_feed(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "stream_normalize_feed")
     cleaning.start_feed_producer(feed_stream(spark, table_glob(tables, "feed_messages")), run + "/log",
