@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from tokenizers import Tokenizer
 CACHED_PIECES = 600_000
 #: Pieces given to the library in one call.
 PIECES_PER_CALL = 2_000
+#: Keeps joined pieces apart.
+MARKER = " 0"
 #: Bytes of text encoded at once, which bounds the memory of the arrays involved.
 BYTES_PER_SLICE = 16 << 20
 
@@ -62,9 +65,8 @@ class TokenEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        added = self.tokenizer.get_added_tokens_decoder()
-        self.specials = [token.content for token in added.values()]
-        self.separator_id, self.separator = max((i, token.content) for i, token in added.items())
+        marker = self.tokenizer.encode(MARKER, add_special_tokens=False).ids
+        self.marker_id = marker[0] if len(marker) == 1 else None
         self.forget()
 
     def forget(self) -> None:
@@ -75,22 +77,20 @@ class TokenEncoder:
         self.lengths = np.zeros(1 << 14, dtype=np.int64)
 
     def learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, many in one call: a special token between two keeps them apart."""
-        special = [p for p in pieces if any(s in p for s in self.specials)]
-        if special:
-            kept = set(special)
-            pieces = [p for p in pieces if p not in kept]
-        for at in range(0, len(pieces), PIECES_PER_CALL):
-            some = pieces[at : at + PIECES_PER_CALL]
-            joined = np.array(self.library_ids(self.separator.join(some)), dtype=np.uint32)
-            ends = np.flatnonzero(joined == self.separator_id)
-            self.keep(some, joined[joined != self.separator_id], np.diff(ends, prepend=-1, append=len(joined)) - 1)
-        for piece in special:
-            ids = np.array(self.library_ids(piece), dtype=np.uint32)
-            self.keep([piece], ids, np.array([len(ids)]))
-
-    def library_ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        """Encode new pieces. A call with one long text costs about half of one with many short texts, so pieces that begin
+        with a space are joined by ``MARKER``, a word of one id that no such piece has."""
+        joinable = [p for p in pieces if p[:1] == " " and "0" not in p] if self.marker_id is not None else []
+        for at in range(0, len(joinable), PIECES_PER_CALL):
+            some = joinable[at : at + PIECES_PER_CALL]
+            ids = np.array(self.tokenizer.encode_batch_fast([MARKER.join(some)], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            marks = np.flatnonzero(ids == self.marker_id)
+            self.keep(some, ids[ids != self.marker_id], np.diff(marks, prepend=-1, append=len(ids)) - 1)
+        alone = [p for p in pieces if p not in self.known] if joinable else pieces
+        for at in range(0, len(alone), PIECES_PER_CALL):
+            some = alone[at : at + PIECES_PER_CALL]
+            ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+            self.keep(some, np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=lengths.sum()), lengths)
 
     def keep(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         first, last = len(self.known), len(self.known) + len(pieces)
