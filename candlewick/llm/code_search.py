@@ -1,23 +1,26 @@
 """Exact nearest neighbours of binary codes by multi-index hashing.
 
-Codes are cut into segments, each with an index of its own. A code within distance r of a
+Codes are cut into four segments, each with an index of its own. A code within distance r of a
 query agrees with it in at least one of m segments up to r // m bits, so looking up all
 segment values within radius s finds every code closer than m * (s + 1). The search grows s
 from 0 and lets a query go as soon as its k-th verified distance is below that bound.
 
-Equal codes are one entry, which lists the `k` smallest ids that carry it; a code shared by a
+Rows and queries are dealt into blocks of bounded size. Each pair of blocks is searched by itself, with
+its index in the task's memory, and the best of all blocks are merged. So the values that are looked up never
+become rows of a table, and neither the driver nor a task holds more than a block of each.
+
+A code shared by many rows is listed with its `k` smallest ids only; a code shared by a
 third of all rows costs no more than any other. Queries with equal codes are one query.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import lru_cache
 from itertools import combinations
-from math import log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.corpus import read_table, saved
@@ -25,6 +28,11 @@ from candlewick.llm.corpus import read_table, saved
 NEIGHBOURS = 10
 CODE_BITS = 64
 SEED = 5
+SEGMENT_BITS, SEGMENTS = 16, 4
+#: Rows and queries searched together; they bound a task's memory.
+BLOCK_ROWS, BLOCK_QUERIES = 1 << 19, 1 << 16
+#: Segment values looked up at once.
+LOOKUPS_PER_STEP = 1 << 16
 
 
 def binary_codes(vectors: DataFrame, name: str, vector: str) -> DataFrame:
@@ -52,22 +60,67 @@ def binary_codes(vectors: DataFrame, name: str, vector: str) -> DataFrame:
     return usable.select(F.col(name).cast("long"), vector).mapInArrow(encode, "id long, code long")
 
 
-def segment_value(code: str, bits: int) -> Column:
-    """The value of the code's segment whose number is in column `segment`."""
-    return F.expr(f"shiftrightunsigned({code}, segment * {bits}) & {(1 << bits) - 1}L")
-
-
-def flips(bits: int, radius: int) -> list[int]:
+@lru_cache(maxsize=SEGMENT_BITS + 1)
+def flips(radius: int) -> np.ndarray:
     """All ways to flip `radius` of a segment's bits, as masks."""
-    return [sum(1 << bit for bit in chosen) for chosen in combinations(range(bits), radius)]
-
-
-def within_reach(found: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
-    """The distance at which each query has its k-th neighbour so far; null while it has fewer."""
-    closer = Window.partitionBy("query").orderBy("distance").rowsBetween(Window.unboundedPreceding, 0)
-    ids = found.join(sizes, "code").groupBy("query", "distance").agg(F.sum("ids").alias("ids"))
-    enough = F.when(F.sum("ids").over(closer) >= k, F.col("distance"))
-    return ids.withColumn("enough", enough).groupBy("query").agg(F.min("enough").alias("reach"))
+    return np.array([sum(1 << bit for bit in chosen) for chosen in combinations(range(SEGMENT_BITS), radius)], dtype=np.uint64)
+
+
+def segment(codes: np.ndarray, number: int) -> np.ndarray:
+    return codes >> np.uint64(SEGMENT_BITS * number) & np.uint64((1 << SEGMENT_BITS) - 1)
+
+
+def best_of(query: np.ndarray, row: np.ndarray, distance: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k nearest (query, row, distance) of each query, of equally distant ones those with the lower row."""
+    order = np.lexsort((row, distance, query))
+    query, row, distance = query[order], row[order], distance[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[kept], row[kept], distance[kept]
+
+
+def search(queries: np.ndarray, codes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, row, distance) of the k nearest codes of each query, by their places in both arrays."""
+    orders = [np.argsort(segment(codes, j), kind="stable") for j in range(SEGMENTS)]
+    sorted_codes = [codes[order] for order in orders]
+    starts = [np.searchsorted(segment(sorted_codes[j], j), np.arange((1 << SEGMENT_BITS) + 1)) for j in range(SEGMENTS)]
+    found = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint8)
+    # The distance at which a query has its k-th neighbour so far.
+    reach, active = np.full(len(queries), CODE_BITS, dtype=np.uint8), np.arange(len(queries))
+    for radius in range(SEGMENT_BITS + 1):
+        masks = flips(radius)
+        some = max(1, LOOKUPS_PER_STEP // len(masks))
+        for at in range(0, len(active), some):
+            asked, parts = active[at : at + some], [found]
+            for j in range(SEGMENTS):
+                values = (segment(queries[asked], j)[:, None] ^ masks).ravel().astype(np.int64)
+                first, size = starts[j][values], starts[j][values + 1] - starts[j][values]
+                ends = np.cumsum(size)
+                # Values are taken in runs that meet about as many codes as are looked up at once.
+                cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1], LOOKUPS_PER_STEP)), len(ends)))
+                for a, b in zip(np.append(0, cuts), cuts):
+                    n, owner = size[a:b], asked[np.arange(a, b) // len(masks)]
+                    place = np.arange(n.sum()) + np.repeat(first[a:b] - np.cumsum(n) + n, n)
+                    differing = np.repeat(queries[owner], n) ^ sorted_codes[j][place]
+                    distance = np.bitwise_count(differing)
+                    near = np.flatnonzero(distance <= np.repeat(reach[owner], n))
+                    row, query = orders[j][place[near]], np.repeat(owner, n)[near]
+                    distance, differing = distance[near], differing[near]
+                    # Each code is taken once: by the first of the segments that differ least.
+                    once = np.ones(len(near), dtype=bool)
+                    for i in range(SEGMENTS):
+                        if i != j:
+                            once &= np.bitwise_count(segment(differing, i)) >= radius + (i < j)
+                    parts.append((query[once], row[once], distance[once]))
+            found = tuple(np.concatenate(column) for column in zip(*parts))
+        found = best_of(*found, k)
+        full = np.flatnonzero(np.bincount(found[0], minlength=len(queries)) == k)
+        reach[full] = found[2][np.searchsorted(found[0], full, side="right") - 1]
+        done = np.zeros(len(queries), dtype=bool)
+        done[full] = reach[full] < SEGMENTS * (radius + 1)
+        active = active[~done[active]]
+        if not len(active):
+            break
+    return found
 
 
 def nearest(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -79,39 +132,25 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
     """
     by_id = Window.partitionBy("code").orderBy("id")
     rows = codes.filter("id IS NOT NULL AND code IS NOT NULL").select("id", "code").distinct()
-    entries = saved(rows.withColumn("nth", F.row_number().over(by_id)).filter(F.col("nth") <= k), "code_entries")
-    total, distinct = entries.agg(F.count("*"), F.count_if(F.col("nth") == 1)).first()
-    bits = max(8, min(32, round(log2(max(2, distinct)))))
-    segments = -(-CODE_BITS // bits)
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(segments - 1))).alias("segment")
-    k_here = min(k, total)
-
-    index = entries.filter("nth = 1").select("code", numbers).withColumn("value", segment_value("code", bits))
-    index = saved(index, "code_index")
-    sizes = saved(entries.groupBy("code").agg(F.count("*").alias("ids")), "code_sizes")
+    entries = saved(rows.withColumn("nth", F.row_number().over(by_id)).filter(F.col("nth") <= k).select("id", "code"), "code_entries")
     asked = queries.filter("id IS NOT NULL AND code IS NOT NULL").select(F.col("id").alias("query_id"), F.col("code").alias("query")).distinct()
-    active = saved(asked.select("query").distinct(), "code_queries")
+    distinct = saved(asked.select("query").distinct(), "code_queries")
+    row_blocks, query_blocks = -(-entries.count() // BLOCK_ROWS) or 1, -(-distinct.count() // BLOCK_QUERIES) or 1
 
-    finished = []
-    found = active.select("query", F.lit(0).cast("long").alias("code"), F.lit(0).alias("distance")).limit(0)
-    for radius in range(bits + 1):
-        if not total or not active.count():
-            break
-        probes = active.select("query", numbers).withColumn("flip", F.explode(F.lit(flips(bits, radius))))
-        probes = probes.select("query", "segment", segment_value("query", bits).bitwiseXOR(F.col("flip")).alias("value"))
-        met = probes.join(index, ["segment", "value"]).select("query", "code").distinct()
-        met = met.withColumn("distance", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))))
-        candidates = saved(found.unionByName(met).distinct(), "code_candidates")
-        reach = saved(active.join(within_reach(candidates, sizes, k_here), "query", "left"), "code_reach")
-        kept = candidates.join(reach, "query").filter("reach IS NULL OR distance <= reach")
-        covered = F.coalesce(F.col("reach") < segments * (radius + 1), F.lit(False))
-        finished.append(kept.filter(covered).select("query", "code", "distance"))
-        found = kept.filter(~covered).select("query", "code", "distance")
-        active = reach.filter(~covered).select("query")
+    def blocks(number: int, name: str):
+        return F.explode(F.sequence(F.lit(0), F.lit(number - 1))).alias(name)
+
+    def search_blocks(some: pa.Table, block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        asked, codes = some["query"].to_numpy(), block["code"].to_numpy()
+        query, row, distance = search(asked.view(np.uint64), codes.view(np.uint64), k)
+        return pa.table({"query": asked[query], "id": block["id"].to_numpy()[row], "distance": distance.astype(np.int32)})
 
+    dealt = entries.select("id", "code", F.pmod(F.xxhash64("code", "id"), F.lit(row_blocks)).cast("int").alias("rows"), blocks(query_blocks, "some"))
+    spread = distinct.select("query", F.pmod(F.xxhash64("query"), F.lit(query_blocks)).cast("int").alias("some"), blocks(row_blocks, "rows"))
+    found = spread.groupBy("rows", "some").cogroup(dealt.groupBy("rows", "some")).applyInArrow(search_blocks, "query long, id long, distance int")
     order = Window.partitionBy("query").orderBy("distance", "id")
-    best = reduce(DataFrame.unionByName, finished, found.limit(0)).join(entries.select("id", "code"), "code")
-    best = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    best = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return asked.join(best, "query").select("query_id", F.col("id").alias("neighbour_id"), "distance", "rank")
 
 

@@ -230,6 +230,19 @@ def test_nearest_codes_equal_brute_force(spark):
     assert code_search.nearest(frame.filter("id < 3"), frame.filter("id = 1")).count() == 3
 
 
+def test_nearest_codes_are_merged_from_all_blocks(spark, monkeypatch):
+    # Made-up codes in one cluster, and queries far away from all of them.
+    monkeypatch.setattr(code_search, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(code_search, "BLOCK_QUERIES", 4)
+    draw = random.Random(7)
+    codes = {k: draw.getrandbits(20) for k in range(400)}
+    queries = {k: (1 << 62) - 1 - draw.getrandbits(12) for k in range(10)}
+    frames = [spark.createDataFrame(list(x.items()), "id long, code long") for x in (codes, queries)]
+    found = {(r["query_id"], r["rank"]): (r["distance"], r["neighbour_id"]) for r in code_search.nearest(*frames, 3).collect()}
+    want = {q: sorted(((c ^ code).bit_count(), i) for i, c in codes.items())[:3] for q, code in queries.items()}
+    assert found == {(q, n + 1): best for q, nearest in want.items() for n, best in enumerate(nearest)}
+
+
 def test_vectors_without_numbers_have_no_code(spark):
     rows = [(1, [1.0, -1.0]), (2, [2.0, -2.0]), (3, None), (4, []), (5, [None, 1.0]), (6, [1.0])]
     found = {r["id"]: r["code"] for r in code_search.binary_codes(spark.createDataFrame(rows, "v long, e array<float>"), "v", "e").collect()}
