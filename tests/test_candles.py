@@ -74,6 +74,11 @@ def test_candle_laws(spark, data_dir):
     assert minute.exceptAll(rolled).count() == 0 and rolled.exceptAll(minute).count() == 0
 
 
+def test_trades_are_aggregated_before_they_are_paired_with_intervals(spark):
+    plan = cdl.multi_interval_candles(f3_trades(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Generate explode"):]
+
+
 def test_multi_interval_rows_equal_single_interval_jobs(spark, data_dir):
     from candlewick.sources.tables import read_log
     trades = cdl.candle_input(read_log(spark, f"{data_dir}/sf0.001/trade_log.parquet"))
