@@ -71,7 +71,7 @@ class CleaningBatchWriter:
 class MergingBatchWriter(CleaningBatchWriter):
     """Cleaning into a trades table split by hour of trade time, whose small files are merged as the stream goes on.
 
-    A batch adds one file per hour and, in the same commit, merges hours that have come to more than
+    A batch adds one file per hour, or several of about a million rows, and, in the same commit, merges hours that have come to more than
     ``most_parts`` of them. Readers see the table before or after a batch, never in between."""
 
     def __init__(self, trades_path: str, checkpoint: str, most_parts: int = 8):
@@ -81,7 +81,9 @@ class MergingBatchWriter(CleaningBatchWriter):
     def store(self, trades: DataFrame, batch_id: int, query: str) -> None:
         spark, state = trades.sparkSession, self.tables.before(trades.sparkSession, query, batch_id)
         if state is not None:
-            state = state.plus(self.tables.write(trades, TRADES, trade_hour(), rows={}))
+            # A large batch can lie in a single hour, whose rows are then written by several tasks.
+            rows = dict(trades.groupBy(trade_hour()).count().collect())
+            state = state.plus(self.tables.write(trades, TRADES, trade_hour(), rows))
             self.tables.commit(spark, self.tables.merge(spark, state, TRADES, STORED_TRADE_SCHEMA, trade_hour(), self.most_parts), query, batch_id)
 
 

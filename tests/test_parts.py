@@ -9,6 +9,7 @@ from candlewick.operators.settle import dedup_trades
 from candlewick.plans import archive as arc
 from candlewick.plans import streams
 from candlewick.schemas import LOG_SCHEMA, STORED_TRADE_SCHEMA
+from candlewick.sources import parts
 from candlewick.sources.parts import HOUR_MS, Part, PartedTables, mergeable, period_of
 from candlewick.sources.tables import read_trades
 from candlewick.streaming import cleaning
@@ -124,3 +125,15 @@ def test_a_merged_stream_table_stays_small_and_whole(spark, scratch):
     rows = PartedTables(scratch + "/t").read(spark, cleaning.TRADES, STORED_TRADE_SCHEMA).limit(2)
     cleaning.MergingBatchWriter(scratch + "/t", scratch + "/ck").store(rows, batch, query)
     assert stored() == sorted(ids)
+
+
+def test_a_large_batch_of_one_hour_is_written_in_several_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(parts, "FILE_ROWS", 10)
+    # Else Spark puts so few rows together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    payloads = [wire(i, "A", 1.0, 1.0, B + i) for i in range(60)]
+    spark.createDataFrame(log_rows(payloads, [B] * 60), LOG_SCHEMA).coalesce(1).write.parquet(scratch + "/src")
+    cleaning.start_merging_cleaning(streams.log_stream(spark, scratch + "/src", 1), scratch + "/t", scratch + "/ck", {"availableNow": True}).awaitTermination()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    hour, = cleaning.hourly_files(spark, scratch + "/t").collect()
+    assert hour["trades"] == 60 and 1 < hour["files"] <= 6
