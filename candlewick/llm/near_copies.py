@@ -9,10 +9,10 @@ align with the other's, in order and within the band that this similarity allows
 
 Equal texts are one node from the start. Small buckets are compared in full. In a larger one each
 text is compared with one other, which is enough for a group of copies, whose class is then
-settled. If several classes are left, as among texts that share a passage, the bucket is split: its
-texts have to share further sketches and a range of lengths, which near copies do far more often
-than others. So the cost grows with the members of a bucket, not with their pairs. What can't be
-split any more is compared in full. Classes are the connected components of what was confirmed.
+settled. If several classes are left, as among texts that share a passage, their texts are searched by
+their rarest pairs of words instead: two texts that have at least a share s of the longer one's word pairs in common
+also have one in common among the 1 - s rarest of each. So all such texts meet again, while those with no more than a
+passage in common seldom do. Classes are the connected components of what was confirmed.
 Two texts whose shingle sets overlap by 0.5 share no sketch with a chance of 1 in 10,000.
 """
 
@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.corpus import read_table, saved
@@ -34,8 +34,8 @@ from candlewick.llm.components import connected
 SHINGLE_WORDS = 5
 SKETCHES = 32
 SIMILARITY = 0.8
-#: Consecutive sketches that the texts of a bucket share, turn by turn.
-DEPTHS = (1, 3, 6)
+#: Near copies share this much less of their word pairs than of their words, as an edited word changes two.
+PAIR_MARGIN = 0.1
 #: Buckets of so many texts are compared in full, in the first turn and how many times more with each further one.
 SMALL_BUCKET, GROWTH = 6, 4
 #: Bytes of text sketched at once.
@@ -50,9 +50,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def labelled_shingles(words: np.ndarray) -> np.ndarray:
+def labelled_shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Hashes of a text's shingles, each with the number of equal ones before it. Short texts are one shingle."""
-    width = min(SHINGLE_WORDS, len(words))
+    width = min(size, len(words))
     shingles = np.zeros(len(words) - width + 1, dtype=np.uint64)
     for k in range(width):
         shingles = mixed(shingles + words[k : k + len(shingles)])
@@ -154,19 +154,33 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     return joined.mapInArrow(align, "a string, b string")
 
 
-def bucketed(nodes: DataFrame, depth: int, similarity: float) -> DataFrame:
-    """Every text (node, words, sketches, root) once for each bucket that it belongs to.
+def by_sketch(sketches: DataFrame) -> DataFrame:
+    """Every text (node, words) once for each of its sketches, as `bucket`."""
+    keys = F.transform("sketches", lambda sketch, at: F.xxhash64(at, sketch))
+    return sketches.filter(F.size("sketches") > 0).select("node", "words", F.explode(keys).alias("bucket"))
 
-    A bucket's texts share `depth` consecutive sketches. Beyond the first, they also share a range of lengths: each text
-    is in its own and in the next one, so two texts whose lengths allow for `similarity` meet in one of them.
+
+def by_rare_pair(sketches: DataFrame, texts: DataFrame, overlap: float) -> DataFrame:
+    """Every text (node, words) once for each of its rarest pairs of adjacent words, as `bucket`.
+
+    Any two that share at least `overlap` of the longer one's word pairs have a bucket in common.
     """
-    circle, number = F.concat("sketches", "sketches"), F.sequence(F.lit(1), F.size("sketches"))
-    keys = F.transform(number, lambda at: F.xxhash64(at, F.slice(circle, at, F.lit(depth))))
-    rows = nodes.filter(F.size("sketches") > 0).select("node", "words", "root", F.explode(keys).alias("key"))
-    if depth == 1:
-        return rows.withColumnRenamed("key", "bucket")
-    span = F.floor(F.log("words") / -np.log(similarity))
-    return rows.withColumn("span", F.explode(F.array(span, span + 1))).withColumn("bucket", F.xxhash64("key", "span")).drop("key", "span")
+
+    def word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                words, _ = word_hashes(batch.column(1).slice(at, 1))
+                found = labelled_shingles(words, 2).view(np.int64) if len(words) else np.zeros(0, dtype=np.int64)
+                columns = [pa.repeat(batch.column(0)[at], len(found)), pa.repeat(len(words), len(found)), pa.array(found)]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "words", "bucket"])
+
+    chosen = texts.join(sketches.select("node"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    rows = saved(chosen.mapInArrow(word_pairs, "node string, words long, bucket long"), "word_pairs")
+    repeated = rows.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1")
+    # Pairs of a single text come first in its order and lead to no other text.
+    total = F.greatest(F.col("words") - 1, F.lit(1))
+    common = rows.join(repeated, "bucket").withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), "bucket")))
+    return common.filter(F.col("place") >= F.ceil(total * overlap)).select("node", "words", "bucket")
 
 
 def candidates(buckets: DataFrame, turn: int, in_full: int, similarity: float) -> DataFrame:
@@ -187,15 +201,14 @@ def candidates(buckets: DataFrame, turn: int, in_full: int, similarity: float) -
 def linked_classes(sketches: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Each linked text (node) with the least name of its class (root).
 
-    Each turn compares texts in buckets of several classes and leaves those in large ones to the next, where
-    buckets are deeper. The number of texts compared in full grows with each turn, until no bucket is left over.
+    The first turn's buckets are sketches. Texts in large ones with several classes are then searched by their
+    rarest word pairs. The number of texts compared in full grows with each turn, until no bucket is left over.
     """
     roots = sketches.select("node", F.col("node").alias("root")).limit(0)
-    left, compared, turn = sketches, None, 0
+    members, compared, turn = by_sketch(sketches), None, 0
     while True:
-        depth, in_full = DEPTHS[min(turn, len(DEPTHS) - 1)], SMALL_BUCKET * GROWTH**turn
-        placed = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        rows = saved(bucketed(placed, depth, similarity), "buckets")
+        in_full = SMALL_BUCKET * GROWTH**turn
+        rows = saved(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets")
         several = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("least"), F.max("root").alias("last")).filter("least != last")
         buckets = saved(rows.join(several.select("bucket", "size"), "bucket"), "open_buckets")
         pairs = candidates(buckets, turn, in_full, similarity)
@@ -203,9 +216,13 @@ def linked_classes(sketches: DataFrame, texts: DataFrame, similarity: float) ->
         compared = pairs if compared is None else compared.unionByName(pairs)
         links = pairs if pairs.isEmpty() else saved(confirmed(pairs, texts, similarity), "links")
         roots = merged_classes(roots, links)
-        left = saved(sketches.join(buckets.filter(F.col("size") > in_full).select("node").distinct(), "node", "left_semi"), "undecided")
-        if left.isEmpty():
+        large = buckets.filter(F.col("size") > in_full)
+        if large.isEmpty():
             return roots
+        if turn == 0:
+            members = saved(by_rare_pair(large.select("node").distinct(), texts, similarity - PAIR_MARGIN), "rare_pairs")
+        else:
+            members = large.select("node", "words", "bucket")
         turn += 1
 
 

@@ -294,6 +294,19 @@ def test_near_copies_are_found_in_large_buckets(spark):
     assert found == {k: k - k % 2 if k >= 2000 else k for k in found} and len(found) == 1540
 
 
+def test_no_near_copy_is_lost_in_a_large_bucket(spark):
+    # Made-up words: the copies of each passage differ in single words all over it, so they share few sketches, each with many longer texts.
+    rows = []
+    for k in range(16):
+        passage = [f"shared{k}x{i}" for i in range(100)]
+        edited = [f"edit{k}x{i}" if i % 18 == k else word for i, word in enumerate(passage)]
+        texts = [passage, edited, *([*passage, *(f"own{k}x{n}x{i}" for i in range(60))] for n in range(60))]
+        rows += [(100 * k + n, " ".join(words)) for n, words in enumerate(texts)]
+    classes = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r["doc_id"]: r["class_id"] for r in classes.collect()}
+    assert found == {k: k - 1 if k % 100 == 1 else k for k in found} and len(found) == len(rows)
+
+
 def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     draw, words = random.Random(8), prose(9, 300).split()
     texts = []
