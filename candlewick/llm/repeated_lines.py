@@ -38,12 +38,11 @@ def document_key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64("text").alias("digest")]
 
 
-def text_lines(docs: DataFrame, within: bool = False) -> DataFrame:
-    """All lines with a word: their document, line number, id and number of words. With `within`, no two documents share ids."""
+def text_lines(docs: DataFrame) -> DataFrame:
+    """All lines with a word: their document, line number, id and number of words."""
     exploded = docs.select(*document_key(), F.posexplode(F.split("text", "\n")).alias("line", "content"))
     words = F.regexp_count(F.col("content"), F.lit(r"\S+"))
-    named = [*DOCUMENT, "content"] if within else ["content"]
-    lines = exploded.select(*DOCUMENT, "line", F.xxhash64(*named).alias("id"), F.xxhash64(F.lit(1), *named).alias("check"), words.alias("words"))
+    lines = exploded.select(*DOCUMENT, "line", F.xxhash64("content").alias("id"), F.xxhash64(F.lit(1), "content").alias("check"), words.alias("words"))
     # A row repeated with the same id and text is one document here.
     return lines.filter("words > 0").repartition(*DOCUMENT).dropDuplicates([*DOCUMENT, "line"])
 
@@ -113,9 +112,9 @@ def later_runs(lines: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found, empty)
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, within: bool = False) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The lines to delete (their numbers, as `gone`) of each document that has any, and their share of its words."""
-    lines = saved(with_runs(text_lines(docs, within), min_words), "lines")
+    lines = saved(with_runs(text_lines(docs), min_words), "lines")
     repeated = saved(shared(lines, ["id", "check"]).drop("id", "check"), "repeated_lines")
     covered = later_runs(repeated).select(*DOCUMENT, F.explode(F.expr("sequence(seq, seq + length - 1)")).alias("seq")).distinct()
     return covered.join(repeated, [*DOCUMENT, "seq"]).groupBy(*DOCUMENT).agg(
@@ -123,16 +122,16 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, within: bool = F
     )
 
 
-def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, copies_from: float | None = None, within: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, copies_from: float | None = None) -> DataFrame:
     """Delete from documents (doc_id, text) the passages that an earlier document, or an earlier part of the same, has.
 
     Returns the documents' columns with the shortened `text` and `removed_lines`. With `copies_from`,
     a document of which at least this share of the words would go is left whole, as a copy to be judged as
-    such. With `within`, only passages go that the same document has earlier. Null texts stay null, blank lines are kept and neither make nor break a run, a document that
+    such. Null texts stay null, blank lines are kept and neither make nor break a run, a document that
     repeats others entirely keeps its blank lines alone, and rows equal in doc_id and text are treated
     alike, as one document. Documents without doc_id come first.
     """
-    found = repeated_lines(docs, min_words, within)
+    found = repeated_lines(docs, min_words)
     if copies_from is not None:
         found = found.filter(F.col("share") < copies_from)
     # For each line up to the last that goes: whether it goes.

@@ -24,25 +24,20 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     return certain.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
-def without_passages(docs: DataFrame, within: bool) -> DataFrame:
-    """Delete passages that come up earlier, in the same document or in any; documents with nothing left go."""
-    shortened = repeated_lines.without_repeats(docs, within=within)
-    left = shortened.filter("removed_lines = 0 OR text RLIKE '\\\\S'")
-    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
-
-
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Delete passages that a document repeats itself.
+    """Delete passages that come up earlier, in the same document or in any; documents with nothing left go.
 
-    Those it shares with others stay until near copies are gone: without them, a copy would no longer be
-    found as one, and its changed lines would be left over.
+    Near copies go whole first: without the passages that they share with their original, they would no longer be found as
+    copies, and their changed lines would be left over.
     """
-    return without_passages(docs, within=True)
+    shortened = repeated_lines.without_repeats(saved(near_copies.without_near_copies(docs), "single_copies"))
+    left = shortened.filter("removed_lines = 0 OR text RLIKE '\\\\S'")
+    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the least id of each class of near copies, then delete passages that earlier ones have."""
-    return without_passages(saved(near_copies.without_near_copies(docs), "single_copies"), within=False)
+    """Keep the document with the least id of each class of near copies, also of those alike only since they were shortened."""
+    return near_copies.without_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -19,6 +19,14 @@ def test_repeated_passages_go_from_all_documents_but_near_copies_go_whole(spark)
     assert found == {1: first, 2: second, 4: [own[0]], 5: texts[5][:3]}
 
 
+def test_passages_that_documents_share_go_with_the_repeated_lines(spark):
+    shared, own = [prose(k, 20) for k in range(5)], [[prose(20 * k + i, 20) for i in range(6)] for k in (1, 2, 3)]
+    rows = [(k, "\n".join([*lines, *shared]), 0) for k, lines in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    found = {r["doc_id"]: r["text"].split("\n") for r in corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()}
+    assert found == {0: [*own[0], *shared], 1: own[1], 2: own[2]}
+
+
 def test_sequences_follow_the_order_of_part_files(spark, scratch, monkeypatch):
     # Each text fills a group of its own; the largest files are neither first nor last.
     monkeypatch.setattr(packing, "GROUP_SEQUENCES", 1)
