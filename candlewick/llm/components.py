@@ -27,8 +27,8 @@ def connected(links: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("root"))
         # Larger neighbours go to the least name around a node, then smaller ones as well.
-        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        large = both.join(least.hint("merge"), "a").filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("root"))
-        small = large.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b"))
+        small = large.join(lowest.hint("merge"), "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b"))
         links = saved(small.filter("a != b").distinct(), "components")
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

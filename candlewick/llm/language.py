@@ -28,7 +28,7 @@ SAMPLE_PER_LANGUAGE = 1_500
 #: Every fifth sampled text sets the temperature instead.
 CALIBRATION_SHARE = 5
 #: Characters whose n-grams are held at once.
-CHARS_PER_STEP = 1 << 20
+CHARS_PER_STEP = 1 << 18
 #: The answer for texts without a letter.
 UNDETERMINED = "und"
 

@@ -147,10 +147,10 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
             yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(keep, type=pa.bool_()))
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = saved(texts.join(involved, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "compared_texts")
+    texts = saved(texts.join(involved.hint("merge"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "compared_texts")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
-    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+    joined = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").select("a", "b", "left", "right")
     return joined.mapInArrow(align, "a string, b string")
 
 
@@ -174,12 +174,12 @@ def by_rare_pair(sketches: DataFrame, texts: DataFrame, overlap: float) -> DataF
                 columns = [pa.repeat(batch.column(0)[at], len(found)), pa.repeat(len(words), len(found)), pa.array(found)]
                 yield pa.RecordBatch.from_arrays(columns, ["node", "words", "bucket"])
 
-    chosen = texts.join(sketches.select("node"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    chosen = texts.join(sketches.select("node").hint("merge"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     rows = saved(chosen.mapInArrow(word_pairs, "node string, words long, bucket long"), "word_pairs")
     repeated = rows.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1")
     # Pairs of a single text come first in its order and lead to no other text.
     total = F.greatest(F.col("words") - 1, F.lit(1))
-    common = rows.join(repeated, "bucket").withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), "bucket")))
+    common = rows.join(repeated.hint("merge"), "bucket").withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), "bucket")))
     return common.filter(F.col("place") >= F.ceil(total * overlap)).select("node", "words", "bucket")
 
 
@@ -194,7 +194,7 @@ def candidates(buckets: DataFrame, turn: int, in_full: int, similarity: float) -
     ones = ones.select("bucket", F.struct("node", "words", "root").alias("one"))
     alike = F.least("words", "one.words") >= similarity * F.greatest("words", "one.words")
     once = (F.col("size") > in_full) | (F.col("node") > F.col("one.node"))
-    met = buckets.join(ones, "bucket").filter((F.col("root") != F.col("one.root")) & alike & once)
+    met = buckets.join(ones.hint("merge"), "bucket").filter((F.col("root") != F.col("one.root")) & alike & once)
     return met.select(F.greatest("node", "one.node").alias("a"), F.least("node", "one.node").alias("b")).distinct()
 
 
@@ -208,11 +208,11 @@ def linked_classes(sketches: DataFrame, texts: DataFrame, similarity: float) ->
     members, compared, turn = by_sketch(sketches), None, 0
     while True:
         in_full = SMALL_BUCKET * GROWTH**turn
-        rows = saved(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets")
+        rows = saved(members.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets")
         several = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("least"), F.max("root").alias("last")).filter("least != last")
-        buckets = saved(rows.join(several.select("bucket", "size"), "bucket"), "open_buckets")
+        buckets = saved(rows.join(several.select("bucket", "size").hint("merge"), "bucket"), "open_buckets")
         pairs = candidates(buckets, turn, in_full, similarity)
-        pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        pairs = saved(pairs if compared is None else pairs.join(compared.hint("merge"), ["a", "b"], "left_anti"), "pairs")
         compared = pairs if compared is None else compared.unionByName(pairs)
         links = pairs if pairs.isEmpty() else saved(confirmed(pairs, texts, similarity), "links")
         roots = merged_classes(roots, links)
@@ -232,12 +232,12 @@ def merged_classes(roots: DataFrame, links: DataFrame) -> DataFrame:
         return roots
     # Only the classes that the links join are worked on: after the first turn, they are few.
     ends = [roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")) for end in ("a", "b")]
-    between = links.join(ends[0], "a", "left").join(ends[1], "b", "left").select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b"))
+    between = links.join(ends[0].hint("merge"), "a", "left").join(ends[1].hint("merge"), "b", "left").select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b"))
     joined = connected(between)
     higher = joined.select(F.col("node").alias("root"), F.col("root").alias("top"))
-    moved = roots.join(higher, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+    moved = roots.join(higher.hint("merge"), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
     # Texts that had no link before.
-    return saved(moved.unionByName(joined.join(roots, "node", "left_anti")), "classes")
+    return saved(moved.unionByName(joined.join(roots.hint("merge"), "node", "left_anti")), "classes")
 
 
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -253,9 +253,9 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     sketches = saved(sketched(texts), "sketches").groupBy("node").agg(F.first("words").alias("words"), F.first("sketches").alias("sketches"))
     roots = linked_classes(saved(sketches, "sketches"), texts, similarity)
     placed = docs.select("doc_id", F.md5(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("node"))
-    placed = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = placed.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return placed.join(least, "root").select("doc_id", "node", "root", "class_id")
+    return placed.join(least.hint("merge"), "root").select("doc_id", "node", "root", "class_id")
 
 
 def without_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -269,7 +269,7 @@ def without_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     node = F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")))
     # The row as one column, so that no name of its own can clash.
     rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", node.alias("node")).alias("key"))
-    return rows.join(kept, F.col("key") == F.col("kept_key"), "left_semi").dropDuplicates(["key"]).select("row.*")
+    return rows.join(kept.hint("merge"), F.col("key") == F.col("kept_key"), "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:

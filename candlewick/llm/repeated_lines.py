@@ -78,7 +78,7 @@ def with_runs(lines: DataFrame, min_words: int) -> DataFrame:
 def shared(members: DataFrame, key: list[str]) -> DataFrame:
     """Members of classes with more than one, the first of which names the class."""
     classes = members.groupBy(*key).agg(F.min(place()).alias("name"), F.count("*").alias("size")).filter("size > 1")
-    return members.join(classes.drop("size"), key)
+    return members.join(classes.drop("size").hint("merge"), key)
 
 
 def later_runs(lines: DataFrame) -> DataFrame:
@@ -95,12 +95,12 @@ def later_runs(lines: DataFrame) -> DataFrame:
         end = classes.withColumn("seq", F.col("seq") + width).withColumnRenamed("name", "end_name")
         fitting = runs.filter(F.col("length").between(width, 2 * width - 1))
         placed = (
-            fitting.join(classes, [*DOCUMENT, "seq"])
+            fitting.join(classes.hint("merge"), [*DOCUMENT, "seq"])
             .withColumn("end", F.col("seq") + F.col("length")).withColumnRenamed("name", "start_name")
-            .join(end.withColumnRenamed("seq", "end"), [*DOCUMENT, "end"])
+            .join(end.withColumnRenamed("seq", "end").hint("merge"), [*DOCUMENT, "end"])
         )
         copies = shared(placed, ["length", "start_name", "end_name"])
-        found.append(copies.filter(place() > F.col("name")).select(*DOCUMENT, "seq", "length"))
+        found.append(saved(copies.filter(place() > F.col("name")).select(*DOCUMENT, "seq", "length"), "later_runs"))
         if 2 * width > longest:
             break
         # The class `width` lines on, of suffixes that still share theirs.
@@ -117,7 +117,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     lines = saved(with_runs(text_lines(docs), min_words), "lines")
     repeated = saved(shared(lines, ["id", "check"]).drop("id", "check"), "repeated_lines")
     covered = later_runs(repeated).select(*DOCUMENT, F.explode(F.expr("sequence(seq, seq + length - 1)")).alias("seq")).distinct()
-    return covered.join(repeated, [*DOCUMENT, "seq"]).groupBy(*DOCUMENT).agg(
+    return covered.join(repeated.hint("merge"), [*DOCUMENT, "seq"]).groupBy(*DOCUMENT).agg(
         F.sort_array(F.collect_list("line")).alias("gone"), (F.sum("words") / F.max("doc_words")).alias("share")
     )
 
@@ -143,7 +143,7 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, copies_from: fl
     kept = F.filter(F.split("text", "\n"), lambda line, k: ~F.coalesce(F.get("marks", k), F.lit(False)))
     shortened = F.when(F.col("marks").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     columns = [shortened.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"]
-    return docs.join(found, F.struct(*document_key()) == F.col("found_key"), "left").select(
+    return docs.join(found.hint("merge"), F.struct(*document_key()) == F.col("found_key"), "left").select(
         *columns, F.coalesce("removed", F.lit(0)).alias("removed_lines")
     )
 

@@ -307,6 +307,11 @@ def test_no_near_copy_is_lost_in_a_large_bucket(spark):
     assert found == {k: k - 1 if k % 100 == 1 else k for k in found} and len(found) == len(rows)
 
 
+def test_joins_that_grow_with_the_corpus_are_not_broadcast(spark, odd):
+    for found in (repeated_lines.without_repeats(odd), near_copies.near_copy_classes(odd), near_copies.without_near_copies(odd)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     draw, words = random.Random(8), prose(9, 300).split()
     texts = []
