@@ -10,9 +10,10 @@ align with the other's, in order and within the band that this similarity allows
 Equal texts are one node from the start. Small buckets are compared in full. In a larger one each
 text is compared with one other, which is enough for a group of copies, whose class is then
 settled. If several classes are left, as among texts that share a passage, their texts are searched by
-their rarest pairs of words instead: two texts that have at least a share s of the longer one's word pairs in common
-also have one in common among the 1 - s rarest of each. So all such texts meet again, while those with no more than a
-passage in common seldom do. Classes are the connected components of what was confirmed.
+their rarest words instead: two texts that have at least a share s of the longer one's words in common
+also have one in common among the 1 - s rarest of each. So all near copies meet again, while texts with no more than a
+passage in common seldom do. Those that meet are compared if a digest of their words shows no more differences than near
+copies can have. Classes are the connected components of what was confirmed.
 Two texts whose shingle sets overlap by 0.5 share no sketch with a chance of 1 in 10,000.
 """
 
@@ -25,17 +26,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.corpus import read_table, saved
+from candlewick.llm.corpus import passing_tables, read_table, saved
 from candlewick.llm.components import connected
 
 SHINGLE_WORDS = 5
 SKETCHES = 32
 SIMILARITY = 0.8
-#: Near copies share this much less of their word pairs than of their words, as an edited word changes two.
-PAIR_MARGIN = 0.1
+#: Longs in the bitmap of a text's words.
+BITMAP_LONGS = 8
 #: Buckets of so many texts are compared in full, in the first turn and how many times more with each further one.
 SMALL_BUCKET, GROWTH = 6, 4
 #: Bytes of text sketched at once.
@@ -60,7 +61,7 @@ def labelled_shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarra
     ranked = shingles[order]
     first = np.append(True, ranked[1:] != ranked[:-1])
     if first.all():
-        return shingles
+        return mixed(shingles)
     place = np.arange(len(ranked))
     before = np.zeros_like(shingles)
     before[order] = place - np.maximum.accumulate(np.where(first, place, 0))
@@ -160,27 +161,41 @@ def by_sketch(sketches: DataFrame) -> DataFrame:
     return sketches.filter(F.size("sketches") > 0).select("node", "words", F.explode(keys).alias("bucket"))
 
 
-def by_rare_pair(sketches: DataFrame, texts: DataFrame, overlap: float) -> DataFrame:
-    """Every text (node, words) once for each of its rarest pairs of adjacent words, as `bucket`.
+def word_bitmap(words: np.ndarray) -> np.ndarray:
+    """A bitmap in which each labelled word sets one bit."""
+    bits = np.zeros(64 * BITMAP_LONGS, dtype=bool)
+    bits[words % np.uint64(len(bits))] = True
+    return np.packbits(bits).view(np.int64)
 
-    Any two that share at least `overlap` of the longer one's word pairs have a bucket in common.
+
+def by_rare_word(sketches: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Every text (node, words, bitmap) once for each of its rarest words, as `bucket`, with the word's `place` among the text's own.
+
+    Equal words of a text are told apart by their number. Any two texts that have at least `similarity` of the longer
+    one's words in common have a bucket in common.
     """
 
-    def word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
                 words, _ = word_hashes(batch.column(1).slice(at, 1))
-                found = labelled_shingles(words, 2).view(np.int64) if len(words) else np.zeros(0, dtype=np.int64)
-                columns = [pa.repeat(batch.column(0)[at], len(found)), pa.repeat(len(words), len(found)), pa.array(found)]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "words", "bucket"])
+                found = labelled_shingles(words, 1)
+                columns = [pa.array([batch.column(0)[at].as_py()]), pa.array([word_bitmap(found)]), pa.array([found.view(np.int64)])]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "bitmap", "found"])
 
     chosen = texts.join(sketches.select("node").hint("merge"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    rows = saved(chosen.mapInArrow(word_pairs, "node string, words long, bucket long"), "word_pairs")
+    labelled = saved(chosen.mapInArrow(labelled_words, "node string, bitmap array<long>, found array<long>"), "labelled_words")
+    rows = labelled.select("node", F.size("found").cast("long").alias("words"), F.explode("found").alias("bucket"))
     repeated = rows.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1")
-    # Pairs of a single text come first in its order and lead to no other text.
-    total = F.greatest(F.col("words") - 1, F.lit(1))
+    # Words of a single text come last in this order and lead to no other text.
     common = rows.join(repeated.hint("merge"), "bucket").withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), "bucket")))
-    return common.filter(F.col("place") >= F.ceil(total * overlap)).select("node", "words", "bucket")
+    rarest = common.filter(F.col("place") >= F.ceil(F.col("words") * similarity - 1e-6)).select("node", "words", "bucket", "place")
+    return rarest.join(labelled.select("node", "bitmap").hint("merge"), "node")
+
+
+def missing(a: str, b: str) -> Column:
+    """The least number of words of one text that the other lacks, from their bitmaps; null without them."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda total, n: total + n)
 
 
 def candidates(buckets: DataFrame, turn: int, in_full: int, similarity: float) -> DataFrame:
@@ -188,13 +203,18 @@ def candidates(buckets: DataFrame, turn: int, in_full: int, similarity: float) -
 
     The hash doesn't depend on the bucket, so a group of copies that shares many has one text to be compared with.
     """
-    chosen = buckets.filter(F.col("size") > in_full).groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "words", "root")).alias("one"))
-    ones = chosen.select("bucket", "one.node", "one.words", "one.root")
-    ones = ones.unionByName(buckets.filter(F.col("size") <= in_full).select(*ones.columns))
-    ones = ones.select("bucket", F.struct("node", "words", "root").alias("one"))
-    alike = F.least("words", "one.words") >= similarity * F.greatest("words", "one.words")
-    once = (F.col("size") > in_full) | (F.col("node") > F.col("one.node"))
-    met = buckets.join(ones.hint("merge"), "bucket").filter((F.col("root") != F.col("one.root")) & alike & once)
+    chosen = buckets.filter(F.col("size") > in_full).groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "words", "root", "place", "bitmap")).alias("one"))
+    ones = chosen.select("bucket", *(f"one.{c}" for c in ("node", "words", "root", "place", "bitmap")))
+    # Two classes differ in at least one from the main one, so its texts needn't stand on this side.
+    ones = ones.unionByName(buckets.filter((F.col("size") <= in_full) & (F.col("root") != F.col("main"))).select(*ones.columns))
+    ones = ones.select("bucket", F.struct("node", "words", "root", "place", "bitmap").alias("one"))
+    shared = similarity * F.greatest("words", "one.words") - 1e-6
+    alike = F.least("words", "one.words") >= shared
+    # In the bucket of their rarest common word, all others that two texts have in common stand before it.
+    alike &= F.coalesce(F.least("place", "one.place") >= shared, F.lit(True))
+    alike &= F.coalesce((F.col("words") - missing("bitmap", "one.bitmap") >= shared) & (F.col("one.words") - missing("one.bitmap", "bitmap") >= shared), F.lit(True))
+    once = (F.col("size") > in_full) | (F.col("root") == F.col("main")) | (F.col("node") > F.col("one.node"))
+    met = buckets.join(ones.hint("merge"), "bucket").filter((F.col("root") != F.col("one.root")) & once & alike)
     return met.select(F.greatest("node", "one.node").alias("a"), F.least("node", "one.node").alias("b")).distinct()
 
 
@@ -202,27 +222,31 @@ def linked_classes(sketches: DataFrame, texts: DataFrame, similarity: float) ->
     """Each linked text (node) with the least name of its class (root).
 
     The first turn's buckets are sketches. Texts in large ones with several classes are then searched by their
-    rarest word pairs. The number of texts compared in full grows with each turn, until no bucket is left over.
+    rarest words. The number of texts compared in full grows with each turn, until no bucket is left over.
     """
     roots = sketches.select("node", F.col("node").alias("root")).limit(0)
-    members, compared, turn = by_sketch(sketches), None, 0
+    members = by_sketch(sketches).withColumns({"place": F.lit(None).cast("int"), "bitmap": F.lit(None).cast("array<long>")})
+    compared, turn = None, 0
     while True:
         in_full = SMALL_BUCKET * GROWTH**turn
-        rows = saved(members.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets")
-        several = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("least"), F.max("root").alias("last")).filter("least != last")
-        buckets = saved(rows.join(several.select("bucket", "size").hint("merge"), "bucket"), "open_buckets")
-        pairs = candidates(buckets, turn, in_full, similarity)
-        pairs = saved(pairs if compared is None else pairs.join(compared.hint("merge"), ["a", "b"], "left_anti"), "pairs")
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        links = pairs if pairs.isEmpty() else saved(confirmed(pairs, texts, similarity), "links")
-        roots = merged_classes(roots, links)
-        large = buckets.filter(F.col("size") > in_full)
-        if large.isEmpty():
-            return roots
-        if turn == 0:
-            members = saved(by_rare_pair(large.select("node").distinct(), texts, similarity - PAIR_MARGIN), "rare_pairs")
-        else:
-            members = large.select("node", "words", "bucket")
+        with passing_tables(sketches.sparkSession):
+            rows = saved(members.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets")
+            # A text chosen by a hash is most likely one of the largest class.
+            classes = rows.groupBy("bucket").agg(
+                F.count("*").alias("size"), F.min("root").alias("least"), F.max("root").alias("last"), F.min_by("root", F.xxhash64("node")).alias("main")
+            )
+            several = classes.filter("least != last").select("bucket", "size", "main")
+            buckets = saved(rows.join(several.hint("merge"), "bucket"), "open_buckets")
+            pairs = candidates(buckets, turn, in_full, similarity)
+            pairs = saved(pairs if compared is None else pairs.join(compared.hint("merge"), ["a", "b"], "left_anti"), "pairs", keep=True)
+            compared = pairs if compared is None else compared.unionByName(pairs)
+            links = pairs if pairs.isEmpty() else saved(confirmed(pairs, texts, similarity), "links")
+            roots = merged_classes(roots, links)
+            large = buckets.filter(F.col("size") > in_full)
+            if large.isEmpty():
+                return roots
+            members = by_rare_word(large.select("node").distinct(), texts, similarity) if turn == 0 else large.select(*members.columns)
+            members = saved(members, "members", keep=True)
         turn += 1
 
 
@@ -237,7 +261,7 @@ def merged_classes(roots: DataFrame, links: DataFrame) -> DataFrame:
     higher = joined.select(F.col("node").alias("root"), F.col("root").alias("top"))
     moved = roots.join(higher.hint("merge"), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
     # Texts that had no link before.
-    return saved(moved.unionByName(joined.join(roots.hint("merge"), "node", "left_anti")), "classes")
+    return saved(moved.unionByName(joined.join(roots.hint("merge"), "node", "left_anti")), "classes", keep=True)
 
 
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -250,8 +274,9 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("node", F.md5("text"))
-    sketches = saved(sketched(texts), "sketches").groupBy("node").agg(F.first("words").alias("words"), F.first("sketches").alias("sketches"))
-    roots = linked_classes(saved(sketches, "sketches"), texts, similarity)
+    with passing_tables(docs.sparkSession):
+        sketches = saved(sketched(texts), "sketches").groupBy("node").agg(F.first("words").alias("words"), F.first("sketches").alias("sketches"))
+        roots = saved(linked_classes(saved(sketches, "sketches"), texts, similarity), "classes", keep=True)
     placed = docs.select("doc_id", F.md5(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("node"))
     placed = placed.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"))

@@ -307,6 +307,21 @@ def test_no_near_copy_is_lost_in_a_large_bucket(spark):
     assert found == {k: k - 1 if k % 100 == 1 else k for k in found} and len(found) == len(rows)
 
 
+def test_texts_with_no_more_than_a_passage_in_common_are_not_all_compared(spark, monkeypatch):
+    # Made-up words: the passage is just too short to make near copies of the texts that share it.
+    passage = " ".join(f"shared{k}" for k in range(90))
+    rows = [(k, f"{passage} {' '.join(f'own{k}x{i}' for i in range(25))}") for k in range(300)]
+    compared, confirmed = [], near_copies.confirmed
+    monkeypatch.setattr(near_copies, "confirmed", lambda pairs, *more: compared.append(pairs.count()) or confirmed(pairs, *more))
+    classes = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert all(r["doc_id"] == r["class_id"] for r in classes.collect()) and sum(compared) < 20 * len(rows)
+
+
+def test_a_repeated_word_leaves_the_labels_of_others_alone():
+    words = np.arange(1, 30, dtype=np.uint64)
+    assert set(near_copies.labelled_shingles(words, 1)) < set(near_copies.labelled_shingles(np.append(words, words[:1]), 1))
+
+
 def test_joins_that_grow_with_the_corpus_are_not_broadcast(spark, odd):
     for found in (repeated_lines.without_repeats(odd), near_copies.near_copy_classes(odd), near_copies.without_near_copies(odd)):
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
