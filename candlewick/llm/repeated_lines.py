@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.corpus import read_table, saved
+from candlewick.llm.corpus import passing_tables, read_table, saved
 
 MIN_WORDS = 50
 
@@ -82,7 +82,10 @@ def shared(members: DataFrame, key: list[str]) -> DataFrame:
 
 
 def later_runs(lines: DataFrame) -> DataFrame:
-    """Runs (document, seq, length) of which the corpus has an earlier copy, from its repeated lines."""
+    """Runs (document, seq, length) of which the corpus has an earlier copy, from its repeated lines.
+
+    `first` is the document with the first copy; `again` says whether the run comes up earlier in its own document.
+    """
     level = lines
     forwards = lines.filter("ahead IS NOT NULL").select(*DOCUMENT, "seq", F.col("ahead").alias("length"))
     backwards = lines.filter("back IS NOT NULL").select(*DOCUMENT, (F.col("seq") - F.col("back") + 1).alias("seq"), F.col("back").alias("length"))
@@ -99,8 +102,10 @@ def later_runs(lines: DataFrame) -> DataFrame:
             .withColumn("end", F.col("seq") + F.col("length")).withColumnRenamed("name", "start_name")
             .join(end.withColumnRenamed("seq", "end").hint("merge"), [*DOCUMENT, "end"])
         )
-        copies = shared(placed, ["length", "start_name", "end_name"])
-        found.append(saved(copies.filter(place() > F.col("name")).select(*DOCUMENT, "seq", "length"), "later_runs"))
+        run = ["length", "start_name", "end_name"]
+        again = F.col("seq") > F.min("seq").over(Window.partitionBy(*run, *DOCUMENT))
+        copies = shared(placed, run).withColumns({"again": again, "first": F.struct(*(f"name.{c}" for c in DOCUMENT))})
+        found.append(saved(copies.filter(place() > F.col("name")).select(*DOCUMENT, "seq", "length", "first", "again"), "later_runs"))
         if 2 * width > longest:
             break
         # The class `width` lines on, of suffixes that still share theirs.
@@ -108,30 +113,64 @@ def later_runs(lines: DataFrame) -> DataFrame:
         doubled = classes.withColumn("next_name", F.max("name").over(on)).filter("next_name IS NOT NULL").withColumnRenamed("name", "first_name")
         level = saved(shared(doubled, ["first_name", "next_name"]).select(*DOCUMENT, "seq", "name"), "repeated_runs")
         width *= 2
-    empty = runs.filter(F.lit(False))
+    empty = runs.filter(F.lit(False)).select("*", F.struct(*DOCUMENT).alias("first"), F.lit(False).alias("again"))
     return reduce(DataFrame.unionByName, found, empty)
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def likely_copies(docs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a document and `first`, one that has the first copy of a run of it, which may have `similarity` of the longer one's words in common."""
+    pairs = runs.filter("NOT again").select(F.struct(*DOCUMENT).alias("later"), "first").distinct()
+    split = F.split(F.lower("text"), r"\s+")
+    words = docs.select(F.struct(*document_key()).alias("key"), F.size(split).alias("n"), F.array_distinct(F.transform(split, lambda word: F.hash(word))).alias("words"))
+    words = words.dropDuplicates(["key"])
+    for end in ("later", "first"):
+        own = words.select(F.col("key").alias(end), F.struct("n", "words").alias(f"{end}_text"))
+        pairs = pairs.join(own.hint("merge"), end)
+    shared = similarity * F.greatest("later_text.n", "first_text.n")
+    for one, other in (("later_text", "first_text"), ("first_text", "later_text")):
+        pairs = pairs.filter(F.col(f"{one}.n") - F.size(F.array_except(f"{one}.words", f"{other}.words")) >= shared)
+    return pairs.select("later", "first")
+
+
+def without_likely_copies(docs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """The runs to delete while near copies are still among the documents.
+
+    What a likely copy shares with its original stays, or it could not be recognised any more. So does what others share with a
+    likely copy, as that may go whole.
+    """
+    copies = saved(likely_copies(docs, runs, similarity), "likely_copies")
+    runs = runs.withColumn("later", F.struct(*DOCUMENT))
+    own = runs.filter("again").select(*DOCUMENT, "seq", "length")
+    others = runs.filter("NOT again").join(copies.hint("merge"), ["later", "first"], "left_anti")
+    others = others.join(copies.select(F.col("later").alias("first")).distinct().hint("merge"), "first", "left_anti")
+    return own.unionByName(others.select(*own.columns))
+
+
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, spare_copies: float | None = None) -> DataFrame:
     """The lines to delete (their numbers, as `gone`) of each document that has any, and their share of its words."""
     lines = saved(with_runs(text_lines(docs), min_words), "lines")
     repeated = saved(shared(lines, ["id", "check"]).drop("id", "check"), "repeated_lines")
-    covered = later_runs(repeated).select(*DOCUMENT, F.explode(F.expr("sequence(seq, seq + length - 1)")).alias("seq")).distinct()
+    runs = later_runs(repeated)
+    if spare_copies is not None:
+        runs = without_likely_copies(docs, runs, spare_copies)
+    covered = runs.select(*DOCUMENT, F.explode(F.expr("sequence(seq, seq + length - 1)")).alias("seq")).distinct()
     return covered.join(repeated.hint("merge"), [*DOCUMENT, "seq"]).groupBy(*DOCUMENT).agg(
         F.sort_array(F.collect_list("line")).alias("gone"), (F.sum("words") / F.max("doc_words")).alias("share")
     )
 
 
-def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, copies_from: float | None = None) -> DataFrame:
+def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, copies_from: float | None = None, spare_copies: float | None = None) -> DataFrame:
     """Delete from documents (doc_id, text) the passages that an earlier document, or an earlier part of the same, has.
 
     Returns the documents' columns with the shortened `text` and `removed_lines`. With `copies_from`,
     a document of which at least this share of the words would go is left whole, as a copy to be judged as
-    such. Null texts stay null, blank lines are kept and neither make nor break a run, a document that
+    such. With `spare_copies`, passages stay that a document shares with one that may have this share of its words, so that near
+    copies can still be found; call this again without it once they are gone. Null texts stay null, blank lines are kept and neither make nor break a run, a document that
     repeats others entirely keeps its blank lines alone, and rows equal in doc_id and text are treated
     alike, as one document. Documents without doc_id come first.
     """
-    found = repeated_lines(docs, min_words)
+    with passing_tables(docs.sparkSession):
+        found = saved(repeated_lines(docs, min_words, spare_copies), "gone_lines", keep=True)
     if copies_from is not None:
         found = found.filter(F.col("share") < copies_from)
     # For each line up to the last that goes: whether it goes.

@@ -27,6 +27,19 @@ def test_passages_that_documents_share_go_with_the_repeated_lines(spark):
     assert found == {0: [*own[0], *shared], 1: own[1], 2: own[2]}
 
 
+def test_repeated_lines_are_found_without_python_and_near_copies_stay_findable(spark, monkeypatch):
+    # The near copy holds a passage first that a later document also has; it must not be lost with the copy.
+    lines, passage, own = [prose(k, 20) for k in range(16)], [prose(k, 20) for k in (30, 31, 32)], [prose(k, 20) for k in range(40, 48)]
+    texts = {1: lines, 2: [*lines, *passage], 3: [*own, *passage], 4: [lines[0] + " edited", *lines[1:8], lines[8] + " edited", *lines[9:]]}
+    rows = [(k, "\n".join(t), 0) for k, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    with monkeypatch.context() as patched:
+        patched.setattr(type(docs), "mapInArrow", None)
+        docs = saved(corpus_pipeline.remove_repeated_lines(spark, docs, ""), "stage")
+    found = {r["doc_id"]: r["text"].split("\n") for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()}
+    assert found == {1: lines, 3: texts[3]}
+
+
 def test_sequences_follow_the_order_of_part_files(spark, scratch, monkeypatch):
     # Each text fills a group of its own; the largest files are neither first nor last.
     monkeypatch.setattr(packing, "GROUP_SEQUENCES", 1)
