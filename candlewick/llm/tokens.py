@@ -16,6 +16,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from tokenizers import Tokenizer
 
 #: Pieces kept per worker process; the cache starts anew beyond it.
 CACHED_PIECES = 600_000
+#: Seconds without work after which a worker process gives up its encoders, as Spark keeps it for other tasks.
+IDLE_SECONDS = 1.5
 #: Pieces given to the library in one call.
 PIECES_PER_CALL = 2_000
 #: Keeps joined pieces apart.
@@ -134,13 +137,21 @@ def encoded(path: str, texts: pa.Array, end_id: int | None = None) -> Iterator[t
 
     With `end_id`, every text is followed by that id.
     """
+    idle.cancel()
+    try:
+        yield from encoded_slices(encoder(path), texts, end_id)
+    finally:
+        forget_when_idle()
+
+
+def encoded_slices(tokenizer: TokenEncoder, texts: pa.Array, end_id: int | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     texts = texts.cast(pa.large_string()).fill_null("")
     sizes = np.cumsum(np.asarray(pc.binary_length(texts)))
     at = 0
     while at < len(texts):
         before = sizes[at - 1] if at else 0
         upto = max(at + 1, int(np.searchsorted(sizes, before + BYTES_PER_SLICE, side="right")))
-        ids, bounds = encoder(path).encode(texts.slice(at, upto - at))
+        ids, bounds = tokenizer.encode(texts.slice(at, upto - at))
         if end_id is not None:
             ids = np.insert(ids, bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))
@@ -159,3 +170,15 @@ def grown(array: np.ndarray, size: int) -> np.ndarray:
 def encoder(path: str) -> TokenEncoder:
     """The worker process's encoder for a tokenizer file."""
     return TokenEncoder(path)
+
+
+idle = Timer(IDLE_SECONDS, encoder.cache_clear)
+
+
+def forget_when_idle() -> None:
+    """Start to wait for further work. An encoder still in use stays with its user."""
+    global idle
+    idle.cancel()
+    idle = Timer(IDLE_SECONDS, encoder.cache_clear)
+    idle.daemon = True
+    idle.start()

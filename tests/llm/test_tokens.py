@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from candlewick.llm import tokens
 from candlewick.llm.tokens import encoded, tokenizer_path
 
 # Made up for the test: digits, marks, white space of all kinds and special tokens, in any order.
@@ -24,3 +25,11 @@ def test_odd_texts_get_the_library_ids(name):
             assert ids[bounds[row] : bounds[row + 1]].tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
             seen += 1
     assert seen == len(texts)
+
+
+def test_an_idle_process_gives_up_its_encoders():
+    for text in ("one two", "three"):
+        assert [len(ids) for _, ids, _ in encoded(tokenizer_path("word_bpe_49k.json"), pa.array([text]))]
+    assert tokens.encoder.cache_info().currsize
+    tokens.idle.join(30)
+    assert not tokens.encoder.cache_info().currsize
