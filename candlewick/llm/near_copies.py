@@ -12,7 +12,7 @@ text is compared with one other, which is enough for a group of copies, whose cl
 settled. If several classes are left, as among texts that share a passage, their texts are searched by
 their rarest words instead: two texts that have at least a share s of the longer one's words in common
 also have one in common among the 1 - s rarest of each. So all near copies meet again, while texts with no more than a
-passage in common seldom do. Those that meet are compared if a digest of their words shows no more differences than near
+passage in common seldom do. Texts with several such words in common meet at the rarest of them. Those that meet are compared if a digest of their words shows no more differences than near
 copies can have. Classes are the connected components of what was confirmed.
 Two texts whose shingle sets overlap by 0.5 share no sketch with a chance of 1 in 10,000.
 """
@@ -37,6 +37,8 @@ SKETCHES = 32
 SIMILARITY = 0.8
 #: Longs in the bitmap of a text's words.
 BITMAP_LONGS = 8
+#: How many of a text's next rarer words each of its rarest words lists.
+RARER_WORDS = 32
 #: Buckets of so many texts are compared in full, in the first turn and how many times more with each further one.
 SMALL_BUCKET, GROWTH = 6, 4
 #: Bytes of text sketched at once.
@@ -171,8 +173,9 @@ def word_bitmap(words: np.ndarray) -> np.ndarray:
 def by_rare_word(sketches: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Every text (node, words, bitmap) once for each of its rarest words, as `bucket`, with the word's `place` among the text's own.
 
-    Equal words of a text are told apart by their number. Any two texts that have at least `similarity` of the longer
-    one's words in common have a bucket in common.
+    `rarer` are the next words after it, which tell whether two texts also meet at a rarer one. Equal words of a text
+    are told apart by their number. Any two texts that have at least `similarity` of the longer one's words in common
+    have a bucket in common.
     """
 
     def labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,8 +191,10 @@ def by_rare_word(sketches: DataFrame, texts: DataFrame, similarity: float) -> Da
     rows = labelled.select("node", F.size("found").cast("long").alias("words"), F.explode("found").alias("bucket"))
     repeated = rows.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1")
     # Words of a single text come last in this order and lead to no other text.
-    common = rows.join(repeated.hint("merge"), "bucket").withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), "bucket")))
-    rarest = common.filter(F.col("place") >= F.ceil(F.col("words") * similarity - 1e-6)).select("node", "words", "bucket", "place")
+    order = Window.partitionBy("node").orderBy(F.desc("texts"), "bucket")
+    common = rows.join(repeated.hint("merge"), "bucket").withColumn("place", F.row_number().over(order))
+    rarest = common.filter(F.col("place") >= F.ceil(F.col("words") * similarity - 1e-6))
+    rarest = rarest.select("node", "words", "bucket", "place", F.collect_list("bucket").over(order.rowsBetween(1, RARER_WORDS)).alias("rarer"))
     return rarest.join(labelled.select("node", "bitmap").hint("merge"), "node")
 
 
@@ -201,21 +206,25 @@ def missing(a: str, b: str) -> Column:
 def candidates(buckets: DataFrame, turn: int, in_full: int, similarity: float) -> DataFrame:
     """Pairs (a, b) to compare in buckets of several classes: all of up to `in_full` texts, else each with one chosen by a hash.
 
+    A pair may come up in several buckets of sketches, but in few of rare words.
     The hash doesn't depend on the bucket, so a group of copies that shares many has one text to be compared with.
     """
-    chosen = buckets.filter(F.col("size") > in_full).groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "words", "root", "place", "bitmap")).alias("one"))
-    ones = chosen.select("bucket", *(f"one.{c}" for c in ("node", "words", "root", "place", "bitmap")))
+    text = ["node", "words", "root", "place", "bitmap", "rarer"]
+    chosen = buckets.filter(F.col("size") > in_full).groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), *text)).alias("one"))
+    ones = chosen.select("bucket", *(f"one.{c}" for c in text))
     # Two classes differ in at least one from the main one, so its texts needn't stand on this side.
     ones = ones.unionByName(buckets.filter((F.col("size") <= in_full) & (F.col("root") != F.col("main"))).select(*ones.columns))
-    ones = ones.select("bucket", F.struct("node", "words", "root", "place", "bitmap").alias("one"))
+    ones = ones.select("bucket", F.struct(*text).alias("one"))
     shared = similarity * F.greatest("words", "one.words") - 1e-6
     alike = F.least("words", "one.words") >= shared
     # In the bucket of their rarest common word, all others that two texts have in common stand before it.
     alike &= F.coalesce(F.least("place", "one.place") >= shared, F.lit(True))
     alike &= F.coalesce((F.col("words") - missing("bitmap", "one.bitmap") >= shared) & (F.col("one.words") - missing("one.bitmap", "bitmap") >= shared), F.lit(True))
-    once = (F.col("size") > in_full) | (F.col("root") == F.col("main")) | (F.col("node") > F.col("one.node"))
+    once = (F.col("root") == F.col("main")) | (F.col("node") > F.col("one.node"))
+    # Texts that also meet at a rarer word are compared there, in this turn or another.
+    once = (F.col("size") > in_full) | once & ~F.coalesce(F.arrays_overlap("rarer", "one.rarer"), F.lit(False))
     met = buckets.join(ones.hint("merge"), "bucket").filter((F.col("root") != F.col("one.root")) & once & alike)
-    return met.select(F.greatest("node", "one.node").alias("a"), F.least("node", "one.node").alias("b")).distinct()
+    return met.select(F.greatest("node", "one.node").alias("a"), F.least("node", "one.node").alias("b"))
 
 
 def linked_classes(sketches: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -225,7 +234,7 @@ def linked_classes(sketches: DataFrame, texts: DataFrame, similarity: float) ->
     rarest words. The number of texts compared in full grows with each turn, until no bucket is left over.
     """
     roots = sketches.select("node", F.col("node").alias("root")).limit(0)
-    members = by_sketch(sketches).withColumns({"place": F.lit(None).cast("int"), "bitmap": F.lit(None).cast("array<long>")})
+    members = by_sketch(sketches).withColumns({"place": F.lit(None).cast("int"), **{c: F.lit(None).cast("array<long>") for c in ("bitmap", "rarer")}})
     compared, turn = None, 0
     while True:
         in_full = SMALL_BUCKET * GROWTH**turn
@@ -237,7 +246,7 @@ def linked_classes(sketches: DataFrame, texts: DataFrame, similarity: float) ->
             )
             several = classes.filter("least != last").select("bucket", "size", "main")
             buckets = saved(rows.join(several.hint("merge"), "bucket"), "open_buckets")
-            pairs = candidates(buckets, turn, in_full, similarity)
+            pairs = candidates(buckets, turn, in_full, similarity).distinct()
             pairs = saved(pairs if compared is None else pairs.join(compared.hint("merge"), ["a", "b"], "left_anti"), "pairs", keep=True)
             compared = pairs if compared is None else compared.unionByName(pairs)
             links = pairs if pairs.isEmpty() else saved(confirmed(pairs, texts, similarity), "links")

@@ -317,6 +317,24 @@ def test_texts_with_no_more_than_a_passage_in_common_are_not_all_compared(spark,
     assert all(r["doc_id"] == r["class_id"] for r in classes.collect()) and sum(compared) < 20 * len(rows)
 
 
+def test_texts_that_share_many_rare_words_meet_once(spark, monkeypatch):
+    # Made-up words: the texts share a passage of 68 words and several of 32 others, which is just too little for near copies.
+    draw, passage = random.Random(4), " ".join(f"shared{k}" for k in range(68))
+    rows = [(k, f"{passage} {' '.join(f'rare{i}' for i in draw.sample(range(150), 32))}") for k in range(80)]
+    met, candidates = [], near_copies.candidates
+
+    def counted(buckets, turn, *more):
+        pairs = candidates(buckets, turn, *more)
+        if turn:
+            met.append((pairs.count(), pairs.distinct().count()))
+        return pairs
+
+    monkeypatch.setattr(near_copies, "candidates", counted)
+    near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).count()
+    total, distinct = map(sum, zip(*met))
+    assert 0 < total < 1.5 * distinct
+
+
 def test_a_repeated_word_leaves_the_labels_of_others_alone():
     words = np.arange(1, 30, dtype=np.uint64)
     assert set(near_copies.labelled_shingles(words, 1)) < set(near_copies.labelled_shingles(np.append(words, words[:1]), 1))
