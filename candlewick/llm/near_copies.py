@@ -140,8 +140,13 @@ def aligned_share(a: str, b: str, least: float = SIMILARITY) -> float:
     return (len(left) - row.bit_count()) / longest
 
 
+def texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts (node, text) that come up in `rows`, each once."""
+    return texts.join(rows.select("node").distinct().hint("merge"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The candidate pairs (a, b) whose texts (node, text) align."""
+    """The candidate pairs (a, b) whose texts (node, text) align. Each text is listed once."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,8 +154,6 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
             keep = [aligned_share(x.as_py(), y.as_py(), similarity) >= similarity for x, y in zip(left, right)]
             yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(keep, type=pa.bool_()))
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = saved(texts.join(involved.hint("merge"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "compared_texts")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
     joined = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").select("a", "b", "left", "right")
@@ -158,9 +161,11 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 
 
 def by_sketch(sketches: DataFrame) -> DataFrame:
-    """Every text (node, words) once for each of its sketches, as `bucket`."""
+    """Every text (node, words) once for each of its sketches that another text has as well, as `bucket`."""
     keys = F.transform("sketches", lambda sketch, at: F.xxhash64(at, sketch))
-    return sketches.filter(F.size("sketches") > 0).select("node", "words", F.explode(keys).alias("bucket"))
+    rows = sketches.filter(F.size("sketches") > 0).select("node", "words", F.explode(keys).alias("bucket"))
+    repeated = rows.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1").select("bucket")
+    return rows.join(repeated.hint("merge"), "bucket")
 
 
 def word_bitmap(words: np.ndarray) -> np.ndarray:
@@ -170,7 +175,7 @@ def word_bitmap(words: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
-def by_rare_word(sketches: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def by_rare_word(texts: DataFrame, similarity: float) -> DataFrame:
     """Every text (node, words, bitmap) once for each of its rarest words, as `bucket`, with the word's `place` among the text's own.
 
     `rarer` are the next words after it, which tell whether two texts also meet at a rarer one. Equal words of a text
@@ -186,8 +191,7 @@ def by_rare_word(sketches: DataFrame, texts: DataFrame, similarity: float) -> Da
                 columns = [pa.array([batch.column(0)[at].as_py()]), pa.array([word_bitmap(found)]), pa.array([found.view(np.int64)])]
                 yield pa.RecordBatch.from_arrays(columns, ["node", "bitmap", "found"])
 
-    chosen = texts.join(sketches.select("node").hint("merge"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    labelled = saved(chosen.mapInArrow(labelled_words, "node string, bitmap array<long>, found array<long>"), "labelled_words")
+    labelled = saved(texts.mapInArrow(labelled_words, "node string, bitmap array<long>, found array<long>"), "labelled_words")
     rows = labelled.select("node", F.size("found").cast("long").alias("words"), F.explode("found").alias("bucket"))
     repeated = rows.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1")
     # Words of a single text come last in this order and lead to no other text.
@@ -227,6 +231,17 @@ def candidates(buckets: DataFrame, turn: int, in_full: int, similarity: float) -
     return met.select(F.greatest("node", "one.node").alias("a"), F.least("node", "one.node").alias("b"))
 
 
+def open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with their class (root), the bucket's size and its main class."""
+    rows = saved(members.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets")
+    # A text chosen by a hash is most likely one of the largest class.
+    classes = rows.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("root").alias("least"), F.max("root").alias("last"), F.min_by("root", F.xxhash64("node")).alias("main")
+    )
+    several = classes.filter("least != last").select("bucket", "size", "main")
+    return saved(rows.join(several.hint("merge"), "bucket"), "open_buckets")
+
+
 def linked_classes(sketches: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Each linked text (node) with the least name of its class (root).
 
@@ -239,23 +254,24 @@ def linked_classes(sketches: DataFrame, texts: DataFrame, similarity: float) ->
     while True:
         in_full = SMALL_BUCKET * GROWTH**turn
         with passing_tables(sketches.sparkSession):
-            rows = saved(members.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets")
-            # A text chosen by a hash is most likely one of the largest class.
-            classes = rows.groupBy("bucket").agg(
-                F.count("*").alias("size"), F.min("root").alias("least"), F.max("root").alias("last"), F.min_by("root", F.xxhash64("node")).alias("main")
-            )
-            several = classes.filter("least != last").select("bucket", "size", "main")
-            buckets = saved(rows.join(several.hint("merge"), "bucket"), "open_buckets")
+            buckets = open_buckets(members, roots)
+            if turn == 0:
+                # The whole table is searched for texts only here: later turns compare some of these.
+                texts = saved(texts_of(buckets, texts), "open_texts", keep=True)
             pairs = candidates(buckets, turn, in_full, similarity).distinct()
             pairs = saved(pairs if compared is None else pairs.join(compared.hint("merge"), ["a", "b"], "left_anti"), "pairs", keep=True)
             compared = pairs if compared is None else compared.unionByName(pairs)
             links = pairs if pairs.isEmpty() else saved(confirmed(pairs, texts, similarity), "links")
             roots = merged_classes(roots, links)
-            large = buckets.filter(F.col("size") > in_full)
+            large = buckets.filter(F.col("size") > in_full).select(*members.columns)
+            if turn == 0:
+                # Texts whose large buckets have each become one class are settled.
+                large = open_buckets(large, roots)
             if large.isEmpty():
                 return roots
-            members = by_rare_word(large.select("node").distinct(), texts, similarity) if turn == 0 else large.select(*members.columns)
-            members = saved(members, "members", keep=True)
+            if turn == 0:
+                texts = saved(texts_of(large, texts), "open_texts", keep=True)
+            members = saved(by_rare_word(texts, similarity) if turn == 0 else large, "members", keep=True)
         turn += 1
 
 

@@ -335,6 +335,26 @@ def test_texts_that_share_many_rare_words_meet_once(spark, monkeypatch):
     assert 0 < total < 1.5 * distinct
 
 
+def test_only_texts_of_open_buckets_are_passed_on(spark, monkeypatch):
+    # Made-up words: 30 texts share a passage, 300 others have nothing in common.
+    passage = " ".join(f"shared{k}" for k in range(100))
+    rows = [(k, f"{passage if k < 30 else ''} {' '.join(f'own{k}x{i}' for i in range(20))}") for k in range(330)]
+    passed, confirmed = [], near_copies.confirmed
+    monkeypatch.setattr(near_copies, "confirmed", lambda pairs, texts, *more: passed.append(texts.count()) or confirmed(pairs, texts, *more))
+    near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).count()
+    assert passed and max(passed) <= 30
+
+
+def test_copies_of_one_class_are_not_searched_by_rare_words(spark, monkeypatch):
+    # Made-up words: 40 copies of one text, each with a word of its own.
+    words = [f"shared{k}" for k in range(100)]
+    rows = [(k, " ".join([*words[:50], f"own{k}", *words[50:]])) for k in range(40)]
+    searched, by_rare_word = [], near_copies.by_rare_word
+    monkeypatch.setattr(near_copies, "by_rare_word", lambda *given: searched.append(given) or by_rare_word(*given))
+    classes = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["class_id"] for r in classes.collect()} == {0} and not searched
+
+
 def test_a_repeated_word_leaves_the_labels_of_others_alone():
     words = np.arange(1, 30, dtype=np.uint64)
     assert set(near_copies.labelled_shingles(words, 1)) < set(near_copies.labelled_shingles(np.append(words, words[:1]), 1))
